@@ -74,27 +74,34 @@ def parse_requests(requests: DataFrame, secret: str) -> DataFrame:
     )
 
 
-def register_cards(cards: DataFrame, parsed: DataFrame) -> DataFrame:
+def first_sightings(parsed: DataFrame) -> DataFrame:
+    """Per uid of an authentic, decodable request ('accepted' or 'time'): its earliest receive time."""
+    return (parsed.filter(F.col("outcome").isin("accepted", "time"))
+            .groupBy("uid").agg(F.min("received_at").alias("first_seen")))
+
+
+def register_cards(cards: DataFrame, parsed: DataFrame | None = None, sightings: DataFrame | None = None,
+                   base_id=None) -> DataFrame:
     """The card registry plus one unowned card for every uid of an authentic, decodable
     request ('accepted' or 'time': a bad time still registers the card) that no card has.
 
     New cards are created at the earliest receive time of their uid and numbered after
     the current highest card_id in that order."""
-    seen = (parsed.filter(F.col("outcome").isin("accepted", "time"))
-            .groupBy("uid").agg(F.min("received_at").alias("first_seen")))
+    seen = first_sightings(parsed) if sightings is None else sightings
     new = seen.join(cards.select("uid"), "uid", "left_anti")
-    new = assign_ids(new, "card_id", ["first_seen", "uid"], max_id(cards, "card_id"))
+    new = assign_ids(new, "card_id", ["first_seen", "uid"], max_id(cards, "card_id") if base_id is None else base_id)
     new = new.select("card_id", "uid", F.lit(None).cast("long").alias("student_id"),
                      F.col("first_seen").alias("created_at"), F.col("first_seen").alias("updated_at"))
     return cards.select("card_id", "uid", "student_id", "created_at", "updated_at").unionByName(new)
 
 
-def new_taps(taps: DataFrame, parsed: DataFrame) -> DataFrame:
+def new_taps(taps: DataFrame | None, parsed: DataFrame, base_id=None) -> DataFrame:
     """One new tap per accepted request row, retries and repeats included, numbered after
-    the highest existing tap_id in receive order."""
+    the highest existing tap_id (or ``base_id``) in receive order."""
     acc = parsed.filter(F.col("outcome") == "accepted").select(
         "received_at", "uid", "device_id", "tap_ts", "body", "signature")
-    out = assign_ids(acc, "tap_id", ["received_at", "body", "signature"], max_id(taps, "tap_id"))
+    base = max_id(taps, "tap_id") if base_id is None else base_id
+    out = assign_ids(acc, "tap_id", ["received_at", "body", "signature"], base)
     return out.select("tap_id", "uid", "device_id", "tap_ts")
 
 
@@ -103,11 +110,16 @@ def append_taps(taps: DataFrame, parsed: DataFrame) -> DataFrame:
     return taps.select("tap_id", "uid", "device_id", "tap_ts").unionByName(new_taps(taps, parsed))
 
 
-def touch_devices(devices: DataFrame, parsed: DataFrame) -> DataFrame:
+def device_sightings(parsed: DataFrame) -> DataFrame:
+    """Per device_id of accepted requests: the latest receive time."""
+    return (parsed.filter(F.col("outcome") == "accepted")
+            .groupBy("device_id").agg(F.max("received_at").alias("seen_at")))
+
+
+def touch_devices(devices: DataFrame, parsed: DataFrame | None = None, sightings: DataFrame | None = None) -> DataFrame:
     """Upserts each reader's last-seen time with the latest receive time of its accepted
     requests; readers without accepted requests keep their row, new readers get new ids."""
-    seen = (parsed.filter(F.col("outcome") == "accepted")
-            .groupBy("device_id").agg(F.max("received_at").alias("seen_at")))
+    seen = device_sightings(parsed) if sightings is None else sightings
     merged = devices.select("id", "device_id", "last_seen").join(seen, "device_id", "full_outer")
     known = merged.filter(F.col("id").isNotNull()).select(
         "id", "device_id", F.coalesce("seen_at", "last_seen").alias("last_seen"))

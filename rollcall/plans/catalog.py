@@ -13,7 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.operators import daily, grid, ingest, patterns, quality, recap, registry, resolve
+from rollcall.operators import daily, exports, grid, ingest, patterns, quality, recap, registry, resolve
+from rollcall.plans import jobs
+from rollcall.plans.store import store_for
 from rollcall.sources.tables import TableSource
 
 # standing parameters of the school's reports
@@ -308,3 +310,114 @@ def request_reject_report(spark, root, secret=SIGNING_KEY):
 
 def retry_duplicates(spark, root, secret=SIGNING_KEY):
     return ingest.retry_duplicates(_t(spark, root).tap_requests, secret)
+
+
+
+# --- jobs that write to a store -------------------------------------------------------
+# Each job keeps its own store for the data folder (see ``store_for``), so its result
+# depends only on the folder's tables and a rerun returns the same rows.
+
+GRID_AS_OF_INSTANT = jobs.school_instant(GRID_AS_OF)
+
+
+def ingest_tap_requests(spark, root, secret=SIGNING_KEY):
+    store = store_for(spark, root, "ingest_tap_requests")
+    return jobs.ingest_requests(store, store.source_path("tap_requests"), secret)
+
+
+def register_cards(spark, root, secret=SIGNING_KEY):
+    store = store_for(spark, root, "register_cards")
+    jobs.ingest_requests(store, store.source_path("tap_requests"), secret, steps={"cards"})
+    return store.table("cards").select("card_id", "uid", "student_id", "created_at", "updated_at")
+
+
+def append_taps(spark, root, secret=SIGNING_KEY):
+    store = store_for(spark, root, "append_taps")
+    jobs.ingest_requests(store, store.source_path("tap_requests"), secret, steps={"taps"})
+    return store.table("taps")
+
+
+def touch_devices(spark, root, secret=SIGNING_KEY):
+    store = store_for(spark, root, "touch_devices")
+    jobs.ingest_requests(store, store.source_path("tap_requests"), secret, steps={"devices"})
+    return store.table("devices").select("id", "device_id", "last_seen")
+
+
+def materialize_statuses(spark, root):
+    store = store_for(spark, root, "materialize_statuses")
+    return jobs.materialize_statuses_job(store, GRID_AS_OF_INSTANT).select(
+        "status_id", "student_id", "day", "status", "note", "updated_by")
+
+
+def monthly_grid_view(spark, root, month=REPORT_MONTH, as_of=GRID_AS_OF):
+    """The default cohort's month grid.  Like the school's page, showing it also stores the
+    month's tap-derived statuses; the grid itself reads the statuses as they were."""
+    store = store_for(spark, root, "monthly_grid_view")
+    jobs.materialize_statuses_job(store, jobs.school_instant(as_of), month)
+    t = store.table
+    return grid.attendance_grid(t("taps"), t("cards"), t("students"), read_base(spark, root, "statuses"),
+                                t("school_calendar"), month[0], month[1], as_of, "view",
+                                classes=t("classes"), majors=t("majors"))
+
+
+def read_base(spark, root, name):
+    return _t(spark, root)(name)
+
+
+def apply_status_edits(spark, root):
+    store = store_for(spark, root, "apply_status_edits")
+    return jobs.apply_status_edits_job(store, GRID_AS_OF_INSTANT).select("status_id", "student_id", "day", "status")
+
+
+def declare_holidays(spark, root):
+    store = store_for(spark, root, "declare_holidays")
+    return jobs.declare_holidays_job(store, GRID_AS_OF_INSTANT).select("id", "day", "status")
+
+
+def apply_grid_edits(spark, root):
+    store = store_for(spark, root, "apply_grid_edits")
+    return jobs.apply_grid_edits_job(store, GRID_AS_OF_INSTANT).select("seq", "date", "outcome")
+
+
+def upsert_calendar(spark, root):
+    store = store_for(spark, root, "upsert_calendar")
+    return jobs.upsert_calendar_job(store, GRID_AS_OF_INSTANT).select("id", "day", "status")
+
+
+def partition_tap_history(spark, root):
+    store = store_for(spark, root, "partition_tap_history")
+    return jobs.partition_tap_history(spark, _t(spark, root).taps, store)
+
+
+def daily_dashboard(spark, root, day=REPORT_DAY, devices_as_of=DEVICE_AS_OF_UTC):
+    store = store_for(spark, root, "daily_dashboard")
+    return jobs.daily_dashboard_job(store, day, devices_as_of)
+
+
+def nightly_reports(spark, root, month=REPORT_MONTH, as_of=GRID_AS_OF):
+    store = store_for(spark, root, "nightly_reports")
+    return jobs.nightly_reports_job(store, month[0], month[1], as_of)
+
+
+def export_monthly_recap(spark, root, month=RECAP_MONTH):
+    store = store_for(spark, root, "export_monthly_recap")
+    return jobs.export_job(store, "manifest", lambda out: exports.export_monthly_recap(
+        monthly_recap(spark, root, month), month[0], month[1], out))
+
+
+def export_range_recap(spark, root, start=RANGE[0], end=RANGE[1]):
+    store = store_for(spark, root, "export_range_recap")
+    return jobs.export_job(store, "manifest", lambda out: exports.export_range_recap(
+        range_recap(spark, root, start, end), start, end, out))
+
+
+def export_roster(spark, root, month=REPORT_MONTH):
+    store = store_for(spark, root, "export_roster")
+    return jobs.export_job(store, "manifest", lambda out: exports.export_roster(
+        student_roster(spark, root), month[0], month[1], out))
+
+
+def export_matrix(spark, root, month=REPORT_MONTH):
+    store = store_for(spark, root, "export_matrix")
+    return jobs.export_job(store, "manifest", lambda out: exports.export_matrix(
+        attendance_matrix_wide(spark, root), month[0], month[1], out))
