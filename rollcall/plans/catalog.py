@@ -17,6 +17,7 @@ from rollcall.operators import daily, exports, grid, ingest, patterns, quality,
 from rollcall.plans import jobs
 from rollcall.plans.store import store_for
 from rollcall.sources.tables import TableSource
+from rollcall.streaming import live
 
 # standing parameters of the school's reports
 REPORT_DAY = dt.date(2024, 12, 12)
@@ -421,3 +422,51 @@ def export_matrix(spark, root, month=REPORT_MONTH):
     store = store_for(spark, root, "export_matrix")
     return jobs.export_job(store, "manifest", lambda out: exports.export_matrix(
         attendance_matrix_wide(spark, root), month[0], month[1], out))
+
+
+# --- streaming views ------------------------------------------------------------------
+# Each view reads its table as a file stream and runs until everything available is
+# processed; rerunning continues from the stream's checkpoint.
+
+LIVE_DEVICE_AS_OF_UTC = dt.datetime(2024, 12, 20, 9, 0, 0)
+
+
+def live_feed(spark, root, secret=SIGNING_KEY):
+    store = store_for(spark, root, "live_feed")
+    return live.live_feed(store, store.source_path("tap_requests"), secret)
+
+
+def live_presence(spark, root):
+    store = store_for(spark, root, "live_presence")
+    return live.live_presence(store, store.source_path("taps"))
+
+
+def live_presence_watermarked(spark, root):
+    store = store_for(spark, root, "live_presence_watermarked")
+    return live.live_presence_watermarked(store, store.source_path("taps"))
+
+
+def live_latest_taps(spark, root, n=50):
+    store = store_for(spark, root, "live_latest_taps")
+    return live.live_latest_taps(store, store.source_path("taps"), n)
+
+
+def live_statuses(spark, root):
+    store = store_for(spark, root, "live_statuses")
+    return live.live_statuses(store, store.source_path("taps"), GRID_AS_OF_INSTANT).select(
+        "status_id", "student_id", "day", "status")
+
+
+def live_device_last_seen(spark, root, secret=SIGNING_KEY, as_of=LIVE_DEVICE_AS_OF_UTC):
+    store = store_for(spark, root, "live_device_last_seen")
+    return live.live_device_last_seen(store, store.source_path("tap_requests"), secret, as_of)
+
+
+def live_reject_counts(spark, root, secret=SIGNING_KEY):
+    store = store_for(spark, root, "live_reject_counts")
+    return live.live_reject_counts(store, store.source_path("tap_requests"), secret)
+
+
+def live_daily_device_taps(spark, root):
+    store = store_for(spark, root, "live_daily_device_taps")
+    return live.live_daily_device_taps(store, store.source_path("taps"))

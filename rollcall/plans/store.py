@@ -161,5 +161,28 @@ class TableStore:
         paths = state.get("appends", {}).get(name, [])
         return self.spark.read.parquet(*paths) if paths else None
 
+    # --- day-partitioned tables ---------------------------------------------------------
+    def day_table(self, name: str, schema, state: dict | None = None) -> DataFrame:
+        """A table kept as one folder per day; each day's folder is replaced as a whole."""
+        state = self.state() if state is None else state
+        paths = sorted(state.get("days", {}).get(name, {}).values())
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def replace_days(self, name: str, df: DataFrame, state: dict, day_col: str = "day") -> dict:
+        """Writes ``df`` (complete content of every day it contains) as the new folders of those
+        days; the days it does not contain keep their current folder."""
+        version = f"v-{state.get('version', 0) + 1:06d}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.root}/{name}/{version}"
+        out = df.withColumn("_part", F.date_format(F.col(day_col), "yyyy-MM-dd"))
+        out.write.mode("errorifexists").partitionBy("_part").parquet(path)
+        days = [r[0] for r in out.select("_part").distinct().collect()]
+        new = json.loads(json.dumps(state))
+        table = new.setdefault("days", {}).setdefault(name, {})
+        for d in days:
+            table[d] = f"{path}/_part={d}"
+        return new
+
     def source_path(self, name: str) -> str:
         return table_path(self.base_root, name)
