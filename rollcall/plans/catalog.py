@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.operators import daily, exports, grid, ingest, patterns, quality, recap, registry, resolve
+from rollcall.operators import daily, exports, grid, ingest, patterns, quality, recap, registry, resolve, risk
 from rollcall.plans import jobs
 from rollcall.plans.store import store_for
 from rollcall.sources.tables import TableSource
@@ -275,6 +275,14 @@ def double_tap_bursts(spark, root):
     return patterns.double_tap_bursts(_t(spark, root).taps)
 
 
+RISK_CUTOFF = dt.date(2024, 12, 2)
+
+
+def absence_risk_scores(spark, root, term=TERM, cutoff=RISK_CUTOFF):
+    t = _t(spark, root)
+    return risk.absence_risk_scores(spark, t.taps, t.cards, t.students, t.school_calendar, term[0], cutoff, term[1])
+
+
 # --- requests -----------------------------------------------------------------
 
 def verify_signatures(spark, root, secret=SIGNING_KEY):
@@ -385,6 +393,28 @@ def upsert_calendar(spark, root):
     return jobs.upsert_calendar_job(store, GRID_AS_OF_INSTANT).select("id", "day", "status")
 
 
+def apply_student_forms(spark, root):
+    store = store_for(spark, root, "apply_student_forms")
+    return jobs.apply_student_forms_job(store, GRID_AS_OF_INSTANT).select("seq", "action", "outcome")
+
+
+def enroll_students(spark, root):
+    store = store_for(spark, root, "enroll_students")
+    return jobs.enroll_students_job(store, GRID_AS_OF_INSTANT).select("seq", "nis", "outcome")
+
+
+def update_students(spark, root):
+    store = store_for(spark, root, "update_students")
+    return jobs.update_students_job(store, GRID_AS_OF_INSTANT).select(
+        "student_id", "nis", "name", "gender", "address", "guardian", "phone", "status", "class_id", "major_id",
+        "birth_place", "birth_date")
+
+
+def assign_cards(spark, root):
+    store = store_for(spark, root, "assign_cards")
+    return jobs.assign_cards_job(store, GRID_AS_OF_INSTANT)
+
+
 def partition_tap_history(spark, root):
     store = store_for(spark, root, "partition_tap_history")
     return jobs.partition_tap_history(spark, _t(spark, root).taps, store)

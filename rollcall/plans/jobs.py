@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from rollcall.functions.clock import SCHOOL_ZONE, instant_literal, month_bounds
 from rollcall.operators.resolve import taps_between
-from rollcall.operators import daily, exports, grid, ingest, merges, recap, registry
+from rollcall.operators import daily, exports, forms, grid, ingest, merges, recap, registry
 from rollcall.plans.store import TableStore, store_base
 from rollcall.sources.tables import SCHEMAS, read_table, table_path
 
@@ -309,3 +309,81 @@ def nightly_reports_job(store: TableStore, year: int, month: int, as_of: dt.date
 def export_job(store: TableStore, name: str, build) -> DataFrame:
     """Runs one export into a fresh folder and publishes its manifest."""
     return _publish_manifest(store, name, build(export_dir(store)))
+
+
+# --- student forms ----------------------------------------------------------------------
+
+def apply_student_forms_job(store: TableStore, changed_at: dt.datetime) -> DataFrame:
+    """Applies the forms not applied before to students and cards in one commit,
+    quarantining rejected forms with their outcome; returns every form's outcome."""
+    state = store.state()
+    pending = _unapplied(store.table("student_forms", state), state, "student_forms")
+    if pending.limit(1).count() > 0:
+        ts = instant_literal(changed_at)
+        outcomes, students, cards, resolved = forms.apply_forms(
+            store.table("students", state), store.table("cards", state), pending, store.table("classes", state),
+            store.table("majors", state), ts)
+        rejected = resolved.filter(~F.col("outcome").isin("inserted", "updated")).select(
+            *SCHEMAS["student_forms"].fieldNames(), F.col("outcome").alias("reason"))
+        tag = f"v{state.get('version', 0) + 1}"
+        state = store.write_snapshot("students", students, state)
+        state = store.write_snapshot("cards", cards, state)
+        state = store.append_rows("form_outcomes", outcomes, state, tag)
+        state = store.append_rows("form_rejects", rejected, state, tag)
+        store.commit(_mark_applied(state, "student_forms", pending))
+    return store.appended("form_outcomes")
+
+
+def enroll_students_job(store: TableStore, changed_at: dt.datetime) -> DataFrame:
+    """Applies new create forms: new students table, rejected forms quarantined, and the
+    inserted forms' card references kept for the card moves."""
+    state = store.state()
+    pending = _unapplied(store.table("student_forms", state), state, "enroll")
+    pending = pending.filter(F.col("action") == "create")
+    if pending.limit(1).count() > 0:
+        outcomes, students, new = forms.enroll_students(
+            store.table("students", state), pending, store.table("classes", state), store.table("majors", state),
+            instant_literal(changed_at))
+        tag = f"v{state.get('version', 0) + 1}"
+        state = store.write_snapshot("students", students, state)
+        state = store.append_rows("enroll_outcomes", outcomes, state, tag)
+        state = store.append_rows("enroll_rejects", outcomes.filter(F.col("outcome") != "inserted"), state, tag)
+        state = store.append_rows("card_handover", new.select("seq", "student_id", "card_ref"), state, tag)
+        store.commit(_mark_applied(state, "enroll", pending))
+    return store.appended("enroll_outcomes")
+
+
+def update_students_job(store: TableStore, changed_at: dt.datetime) -> DataFrame:
+    """Applies new update forms to the students table, quarantining rejected forms."""
+    state = store.state()
+    pending = _unapplied(store.table("student_forms", state), state, "update")
+    pending = pending.filter(F.col("action") == "update")
+    if pending.limit(1).count() > 0:
+        outcomes, students = forms.update_students(
+            store.table("students", state), pending, store.table("classes", state), store.table("majors", state),
+            instant_literal(changed_at))
+        tag = f"v{state.get('version', 0) + 1}"
+        state = store.write_snapshot("students", students, state)
+        state = store.append_rows("update_rejects", outcomes.filter(F.col("outcome") != "updated"), state, tag)
+        store.commit(_mark_applied(state, "update", pending))
+    return store.table("students")
+
+
+def assign_cards_job(store: TableStore, changed_at: dt.datetime) -> DataFrame:
+    """Moves card ownership as the forms direct; creates link only when enrolled."""
+    state = store.state()
+    pending = _unapplied(store.table("student_forms", state), state, "assign")
+    if pending.limit(1).count() > 0:
+        ts = instant_literal(changed_at)
+        students, classes, majors = (store.table(n, state) for n in ("students", "classes", "majors"))
+        creates = forms.resolve_forms(pending.filter(F.col("action") == "create"), students, classes, majors)
+        new = forms.enrolled_students(creates, students, ts)
+        updates = forms.resolve_forms(pending.filter(F.col("action") == "update"), students, classes, majors)
+        cards = forms.card_moves(store.table("cards", state), updates, new, ts)
+        state = store.write_snapshot("cards", cards, state)
+        state = store.write_snapshot("card_owners_nis", new.select("student_id", "nis").unionByName(
+            students.select("student_id", "nis")), state)
+        store.commit(_mark_applied(state, "assign", pending))
+    owners = store.table("card_owners_nis")
+    return store.table("cards").join(owners, "student_id", "left").select(
+        "card_id", "uid", "student_id", F.col("nis").alias("owner_nis"))
