@@ -6,6 +6,12 @@ partition's offset is the row count of the partitions before it, computed from a
 one-row-per-partition aggregate.  Ids are unique and increase with the sort order;
 rows that compare equal on every sort column are interchangeable, so any order
 among them gives the same table.
+
+The numbered rows are read twice (for the partition sizes and for the ids), and two
+evaluations of a plan may split it into partitions differently (adaptive execution
+coalesces shuffle partitions at run time).  So the numbered rows are checkpointed to
+the session's reliable checkpoint folder first, which pins one partitioning and also
+survives the loss of an executor.
 """
 
 from __future__ import annotations
@@ -25,6 +31,9 @@ def assign_ids(df: DataFrame, id_col: str, order_cols: list, base: Column | int)
     ordered = df.orderBy(*order_cols).withColumn("_mid", F.monotonically_increasing_id())
     ordered = ordered.withColumn("_part", F.shiftright("_mid", _PART_SHIFT)).withColumn(
         "_pos", F.col("_mid") - F.shiftleft(F.col("_part"), _PART_SHIFT))
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        raise RuntimeError("assigning ids needs a checkpoint folder (spark.checkpoint.dir)")
+    ordered = ordered.checkpoint(eager=True)
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # one row per partition: a running sum over a tiny frame
     offsets = sizes.select(
