@@ -6,6 +6,10 @@ row.  Failed changes leave the table as it was.  Because a rename frees a name t
 a later insert may take, a change's success depends on earlier changes; it is found
 by rounds, as for the student forms (``rollcall.operators.forms``): each round
 re-derives every change from the previous round's successes of earlier changes.
+
+Renames and deletes refer to rows that exist before the change table is applied;
+a row inserted by the same change table gets its id only when the table is applied,
+so changes to it belong in a later change table.
 """
 
 from __future__ import annotations
