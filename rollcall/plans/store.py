@@ -46,10 +46,24 @@ def store_base(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def code_release() -> str:
+    """A short fingerprint of this package's source, so stores written by one release of
+    the code are never mistaken for another's."""
+    import pathlib
+
+    h = hashlib.sha1()
+    root = pathlib.Path(__file__).resolve().parent.parent
+    for path in sorted(root.rglob("*.py")):
+        h.update(str(path.relative_to(root)).encode())
+        h.update(path.read_bytes())
+    return h.hexdigest()[:10]
+
+
 def store_for(spark: SparkSession, data_root: str, job: str) -> "TableStore":
-    """The store a named job keeps for one data folder; jobs do not see each other's writes."""
+    """The store a named job keeps for one data folder and code release; jobs do not see
+    each other's writes.  Production runs pass one shared ``TableStore`` to the jobs instead."""
     digest = hashlib.sha1(data_root.rstrip("/").encode()).hexdigest()[:12]
-    return TableStore(spark, f"{store_base(spark)}/rollcall-store/{digest}/{job}", data_root)
+    return TableStore(spark, f"{store_base(spark)}/rollcall-store/{code_release()}/{digest}/{job}", data_root)
 
 
 class TableStore:
