@@ -44,6 +44,48 @@ SELECT day, name, strftime(tin, '%H:%M:%S') AS check_in, strftime(tout, '%H:%M:%
 FROM m
 """
 
+# DuckDB statement of the timesheet per student id
+TIMESHEET_BY_ID_SQL = """
+WITH d AS (
+  SELECT s.student_id, s.name, CAST(t.tap_ts AS DATE) AS day, min(t.tap_ts) AS tin, max(t.tap_ts) AS tout
+  FROM taps t JOIN cards c ON c.uid = t.uid AND c.student_id IS NOT NULL
+  JOIN students s ON s.student_id = c.student_id
+  GROUP BY s.student_id, s.name, CAST(t.tap_ts AS DATE)
+), m AS (
+  SELECT *, epoch_us(tin) - epoch_us(CAST(CAST(tin AS DATE) AS TIMESTAMP)) AS im,
+            epoch_us(tout) - epoch_us(CAST(CAST(tout AS DATE) AS TIMESTAMP)) AS om,
+            epoch_us(tout) - epoch_us(tin) AS wm
+  FROM d
+)
+SELECT student_id, day, name, strftime(tin, '%H:%M:%S') AS check_in, strftime(tout, '%H:%M:%S') AS check_out,
+  CASE WHEN im > 27000000000 THEN printf('%02d:%02d:%02d', (im - 27000000000) // 3600000000,
+       ((im - 27000000000) // 60000000) % 60, ((im - 27000000000) // 1000000) % 60) ELSE '-' END AS late_by,
+  CASE WHEN om < 50400000000 THEN printf('%02d:%02d:%02d', (57600000000 - om) // 3600000000,
+       ((57600000000 - om) // 60000000) % 60, ((57600000000 - om) // 1000000) % 60) ELSE '-' END AS early_leave,
+  CASE WHEN om > 50400000000 THEN printf('%02d:%02d:%02d', (om - 50400000000) // 3600000000,
+       ((om - 50400000000) // 60000000) % 60, ((om - 50400000000) // 1000000) % 60) ELSE '-' END AS overtime,
+  printf('%02d:%02d:%02d', wm // 3600000000, (wm // 60000000) % 60, (wm // 1000000) % 60) AS worked
+FROM m
+"""
+
+# DuckDB statement of November 2024's arrivals of the default cohort per name and day of month
+MONTHLY_ARRIVALS_SQL = """
+SELECT s.name, CAST(day(t.tap_ts) AS INTEGER) AS day_of_month, strftime(min(t.tap_ts), '%H:%M') AS first_time,
+  strftime(max(t.tap_ts), '%H:%M') AS last_time,
+  CASE WHEN CAST(min(t.tap_ts) AS TIME) >= TIME '07:31:00' THEN 'LATE' ELSE 'OK' END AS status
+FROM taps t JOIN cards c ON c.uid = t.uid AND c.student_id IS NOT NULL
+JOIN students s ON s.student_id = c.student_id
+WHERE t.tap_ts >= TIMESTAMP '2024-11-01 00:00:00' AND t.tap_ts < TIMESTAMP '2024-12-01 00:00:00'
+  AND s.class_id = (SELECT min(class_id) FROM classes) AND s.major_id = (SELECT min(major_id) FROM majors)
+GROUP BY s.name, day(t.tap_ts)
+"""
+
+# DuckDB statement of the default class and major
+DEFAULT_COHORT_SQL = """
+SELECT (SELECT min(class_id) FROM classes) AS class_id, (SELECT arg_min(class_name, class_id) FROM classes) AS class_name,
+  (SELECT min(major_id) FROM majors) AS major_id, (SELECT arg_min(major_name, major_id) FROM majors) AS major_name
+"""
+
 # DuckDB statement of the presence board on 2024-12-12 (check-out from 14:00:00)
 PRESENCE_BOARD_SQL = """
 SELECT c.student_id, c.uid, s.name,

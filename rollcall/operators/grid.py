@@ -77,6 +77,143 @@ SELECT student_id, name, day, check_in, status,
 FROM g
 """
 
+# DuckDB building blocks of the December 2024 grids as of 2024-12-13: per-day first taps of owned
+# cards, the students with a tap in the month, the month's days, the stored status shown per key
+# (highest status_id) and the exact 'LIBUR' days
+_GRID_BASE_SQL = """
+WITH arr AS (
+  SELECT c.student_id, CAST(t.tap_ts AS DATE) AS day, min(t.tap_ts) AS check_in
+  FROM taps t JOIN cards c ON c.uid = t.uid AND c.student_id IS NOT NULL
+  JOIN students s ON s.student_id = c.student_id
+  WHERE t.tap_ts >= TIMESTAMP '2024-12-01 00:00:00' AND t.tap_ts < TIMESTAMP '2025-01-01 00:00:00'
+  GROUP BY c.student_id, CAST(t.tap_ts AS DATE)
+), who AS (
+  SELECT DISTINCT a.student_id, s.name, s.class_id, s.major_id FROM arr a JOIN students s USING (student_id)
+), days AS (
+  SELECT CAST(d AS DATE) AS day FROM range(DATE '2024-12-01', DATE '2025-01-01', INTERVAL 1 DAY) r(d)
+), stored AS (
+  SELECT student_id, day, arg_max(status, status_id) AS status FROM statuses
+  WHERE day >= DATE '2024-12-01' AND day < DATE '2025-01-01' GROUP BY student_id, day
+), hol AS (
+  SELECT DISTINCT day FROM school_calendar WHERE status = 'LIBUR'
+), cells AS (
+  SELECT w.student_id, w.name, w.class_id, w.major_id, d.day, h.day IS NOT NULL AS holiday, st.status AS stored,
+    a.check_in AS tap_in,
+    CASE WHEN CAST(a.check_in AS TIME) >= TIME '07:01:00' THEN 'LATE' ELSE 'OK' END AS derived
+  FROM who w CROSS JOIN days d
+  LEFT JOIN arr a ON a.student_id = w.student_id AND a.day = d.day
+  LEFT JOIN stored st ON st.student_id = w.student_id AND st.day = d.day
+  LEFT JOIN hol h ON h.day = d.day
+)
+"""
+
+# DuckDB statement of the editable grid of all cohorts, December 2024 as of 2024-12-13 12:00:00
+MONTHLY_GRID_EDIT_SQL = _GRID_BASE_SQL + """
+, g AS (
+  SELECT student_id, name, day, CASE WHEN holiday THEN NULL ELSE tap_in END AS check_in,
+    CASE WHEN holiday THEN 'LIBUR'
+         WHEN tap_in IS NOT NULL AND (stored IS NULL OR stored IN ('OK', 'LATE')) THEN derived
+         WHEN stored IS NOT NULL THEN stored
+         WHEN day < DATE '2024-12-13' THEN 'ALPA' ELSE '' END AS status
+  FROM cells
+)
+SELECT student_id, name, day, check_in, status, status AS cell FROM g
+"""
+
+# DuckDB statement of the per-class export grid, December 2024 as of 2024-12-13 12:00:00
+MONTHLY_GRID_EXPORT_SQL = _GRID_BASE_SQL + """
+, g AS (
+  SELECT class_id, student_id, name, day, CASE WHEN holiday THEN NULL ELSE tap_in END AS check_in,
+    CASE WHEN holiday THEN 'LIBUR' WHEN stored IS NOT NULL THEN stored WHEN tap_in IS NOT NULL THEN derived
+         WHEN day < DATE '2024-12-13' THEN 'ALPA' ELSE '' END AS status,
+    NOT holiday AND stored IS NULL AND tap_in IS NULL AND day >= DATE '2024-12-13' AS blank
+  FROM cells
+)
+SELECT k.class_name, g.student_id, g.name, g.day, g.check_in, g.status,
+  CASE WHEN g.status IN ('OK', 'LATE') THEN coalesce(strftime(g.check_in, '%H:%M'), '')
+       WHEN g.blank THEN '-' ELSE g.status END AS cell
+FROM g JOIN classes k ON k.class_id = g.class_id
+"""
+
+# DuckDB statement of the default cohort's grid (lowest class and major id), December 2024
+MONTHLY_GRID_VIEW_SQL = _GRID_BASE_SQL + """
+, g AS (
+  SELECT student_id, name, day, CASE WHEN holiday THEN NULL ELSE tap_in END AS check_in,
+    CASE WHEN holiday THEN 'LIBUR'
+         WHEN tap_in IS NOT NULL AND (stored IS NULL OR stored IN ('OK', 'LATE')) THEN derived
+         WHEN stored IS NOT NULL THEN stored
+         WHEN day < DATE '2024-12-13' THEN 'ALPA' ELSE '' END AS status,
+    NOT holiday AND stored IS NULL AND tap_in IS NULL AND day >= DATE '2024-12-13' AS blank
+  FROM cells
+  WHERE class_id = (SELECT min(class_id) FROM classes) AND major_id = (SELECT min(major_id) FROM majors)
+)
+SELECT student_id, name, day, check_in, status,
+  CASE WHEN status IN ('OK', 'LATE') THEN coalesce(strftime(check_in, '%H:%M'), '')
+       WHEN status = 'IJIN' THEN 'I' WHEN status = 'SAKIT' THEN 'S' WHEN status = 'ALPA' THEN 'A'
+       WHEN status = 'LIBUR' THEN 'L' WHEN blank THEN '-' ELSE '' END AS cell
+FROM g
+"""
+
+# DuckDB statement of the per-student counts of the December 2024 report grid
+GRID_STATUS_COUNTS_SQL = _GRID_BASE_SQL + """
+, g AS (
+  SELECT student_id, name,
+    CASE WHEN holiday THEN 'LIBUR' WHEN stored IS NOT NULL THEN stored WHEN tap_in IS NOT NULL THEN derived
+         WHEN day <= DATE '2024-12-13' THEN 'ALPA' ELSE '' END AS status
+  FROM cells
+)
+SELECT student_id, name, count(*) FILTER (WHERE status = 'OK') AS ok, count(*) FILTER (WHERE status = 'LATE') AS late,
+  count(*) FILTER (WHERE status = 'SAKIT') AS sick, count(*) FILTER (WHERE status = 'IJIN') AS excused,
+  count(*) FILTER (WHERE status = 'ALPA') AS absent, count(*) FILTER (WHERE status = 'LIBUR') AS holiday,
+  count(*) FILTER (WHERE status = '') AS blank,
+  count(*) FILTER (WHERE status NOT IN ('OK', 'LATE', 'SAKIT', 'IJIN', 'ALPA', 'LIBUR', '')) AS other
+FROM g GROUP BY student_id, name
+"""
+
+# DuckDB statement of the December 2024 export grid as one row per student with a column per day
+ATTENDANCE_MATRIX_WIDE_SQL = "WITH e AS (" + MONTHLY_GRID_EXPORT_SQL + """)
+SELECT class_name, student_id, name,
+  max(CASE WHEN day(day) = 1 THEN cell END) AS d1,
+  max(CASE WHEN day(day) = 2 THEN cell END) AS d2,
+  max(CASE WHEN day(day) = 3 THEN cell END) AS d3,
+  max(CASE WHEN day(day) = 4 THEN cell END) AS d4,
+  max(CASE WHEN day(day) = 5 THEN cell END) AS d5,
+  max(CASE WHEN day(day) = 6 THEN cell END) AS d6,
+  max(CASE WHEN day(day) = 7 THEN cell END) AS d7,
+  max(CASE WHEN day(day) = 8 THEN cell END) AS d8,
+  max(CASE WHEN day(day) = 9 THEN cell END) AS d9,
+  max(CASE WHEN day(day) = 10 THEN cell END) AS d10,
+  max(CASE WHEN day(day) = 11 THEN cell END) AS d11,
+  max(CASE WHEN day(day) = 12 THEN cell END) AS d12,
+  max(CASE WHEN day(day) = 13 THEN cell END) AS d13,
+  max(CASE WHEN day(day) = 14 THEN cell END) AS d14,
+  max(CASE WHEN day(day) = 15 THEN cell END) AS d15,
+  max(CASE WHEN day(day) = 16 THEN cell END) AS d16,
+  max(CASE WHEN day(day) = 17 THEN cell END) AS d17,
+  max(CASE WHEN day(day) = 18 THEN cell END) AS d18,
+  max(CASE WHEN day(day) = 19 THEN cell END) AS d19,
+  max(CASE WHEN day(day) = 20 THEN cell END) AS d20,
+  max(CASE WHEN day(day) = 21 THEN cell END) AS d21,
+  max(CASE WHEN day(day) = 22 THEN cell END) AS d22,
+  max(CASE WHEN day(day) = 23 THEN cell END) AS d23,
+  max(CASE WHEN day(day) = 24 THEN cell END) AS d24,
+  max(CASE WHEN day(day) = 25 THEN cell END) AS d25,
+  max(CASE WHEN day(day) = 26 THEN cell END) AS d26,
+  max(CASE WHEN day(day) = 27 THEN cell END) AS d27,
+  max(CASE WHEN day(day) = 28 THEN cell END) AS d28,
+  max(CASE WHEN day(day) = 29 THEN cell END) AS d29,
+  max(CASE WHEN day(day) = 30 THEN cell END) AS d30,
+  max(CASE WHEN day(day) = 31 THEN cell END) AS d31
+FROM e GROUP BY class_name, student_id, name
+"""
+
+# DuckDB statement of the December 2024 report grid as day-to-cell and day-to-status maps per student
+ATTENDANCE_MATRIX_MAP_SQL = "WITH r AS (" + MONTHLY_GRID_REPORT_SQL + """)
+SELECT student_id, name, map_from_entries(list(struct_pack(k := CAST(day(day) AS INTEGER), v := cell))) AS cells,
+  map_from_entries(list(struct_pack(k := CAST(day(day) AS INTEGER), v := status))) AS statuses
+FROM r GROUP BY student_id, name
+"""
+
 
 def holidays(calendar: DataFrame, year: int | None = None, month: int | None = None) -> DataFrame:
     """Days whose calendar status is exactly 'LIBUR', optionally limited to one month."""

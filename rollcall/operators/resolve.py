@@ -23,6 +23,31 @@ from rollcall.policy import DEFAULT_POLICY, Policy
 
 KEEP_MODES = ("assigned", "registered", "all")
 
+# DuckDB statement of the taps of known cards with the card's current owner
+RESOLVED_TAPS_SQL = """
+SELECT t.tap_id, t.uid, t.device_id, t.tap_ts, CAST(t.tap_ts AS DATE) AS tap_date, c.card_id, c.student_id,
+  s.name, s.class_id, s.major_id
+FROM taps t JOIN cards c ON c.uid = t.uid LEFT JOIN students s ON s.student_id = c.student_id
+"""
+
+# DuckDB statement of the first and last tap per student and day
+DAILY_FIRST_LAST_SQL = """
+SELECT c.student_id, CAST(t.tap_ts AS DATE) AS day, min(t.tap_ts) AS first_tap, max(t.tap_ts) AS last_tap,
+  count(*) AS taps
+FROM taps t JOIN cards c ON c.uid = t.uid AND c.student_id IS NOT NULL
+JOIN students s ON s.student_id = c.student_id
+GROUP BY c.student_id, CAST(t.tap_ts AS DATE)
+"""
+
+# DuckDB statement of each student's first tap per day, on time or late from 07:01:00
+DAILY_ARRIVAL_STATUS_SQL = """
+SELECT c.student_id, CAST(t.tap_ts AS DATE) AS day, min(t.tap_ts) AS check_in,
+  CASE WHEN CAST(min(t.tap_ts) AS TIME) >= TIME '07:01:00' THEN 'LATE' ELSE 'OK' END AS status
+FROM taps t JOIN cards c ON c.uid = t.uid AND c.student_id IS NOT NULL
+JOIN students s ON s.student_id = c.student_id
+GROUP BY c.student_id, CAST(t.tap_ts AS DATE)
+"""
+
 
 def resolve_taps(taps: DataFrame, cards: DataFrame, students: DataFrame, keep: str = "registered") -> DataFrame:
     """Attach card and owner to every tap.

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 import oracle
-from rollcall.operators import daily, grid, patterns, quality, recap, registry
+from rollcall.operators import daily, grid, patterns, quality, recap, registry, resolve
 from rollcall.plans import catalog
 
 PAIRS = {
@@ -26,6 +26,12 @@ PAIRS = {
     "device_silence_gaps": patterns.DEVICE_SILENCE_GAPS_SQL, "double_tap_bursts": patterns.DOUBLE_TAP_BURSTS_SQL,
     "absence_streaks": patterns.ABSENCE_STREAKS_SQL, "arrival_anomalies": patterns.ARRIVAL_ANOMALIES_SQL,
     "late_students_ranking": patterns.LATE_STUDENTS_RANKING_SQL,
+    "timesheet_by_id": daily.TIMESHEET_BY_ID_SQL, "monthly_arrivals": daily.MONTHLY_ARRIVALS_SQL,
+    "default_cohort": daily.DEFAULT_COHORT_SQL, "resolved_taps": resolve.RESOLVED_TAPS_SQL,
+    "daily_first_last": resolve.DAILY_FIRST_LAST_SQL, "daily_arrival_status": resolve.DAILY_ARRIVAL_STATUS_SQL,
+    "monthly_grid_edit": grid.MONTHLY_GRID_EDIT_SQL, "monthly_grid_export": grid.MONTHLY_GRID_EXPORT_SQL,
+    "monthly_grid_view_rows": grid.MONTHLY_GRID_VIEW_SQL, "grid_status_counts": grid.GRID_STATUS_COUNTS_SQL,
+    "attendance_matrix_wide": grid.ATTENDANCE_MATRIX_WIDE_SQL, "attendance_matrix_map": grid.ATTENDANCE_MATRIX_MAP_SQL,
 }
 
 
@@ -38,10 +44,8 @@ def test_report_matches_sql(spark, sf001, name):
 @pytest.mark.parametrize("name", ["timesheet", "monthly_grid_report", "double_tap_bursts", "absence_streaks",
                                   "table_constraint_report", "card_presence"])
 def test_report_matches_sql_on_odd_rows(spark, data_dir, name):
-    root = f"{data_dir}/../odd" if not data_dir.endswith("/") else f"{data_dir}../odd"
     import os
-    root = os.path.normpath(os.path.join(data_dir, "odd")) if os.path.isdir(os.path.join(data_dir, "odd")) \
-        else os.path.normpath(root)
+    root = os.path.join(data_dir, "odd")
     if not os.path.isdir(root):
         pytest.skip("no odd-rows folder next to the scale folders")
     problems = oracle.compare(getattr(catalog, name)(spark, root), root, PAIRS[name])
