@@ -43,8 +43,13 @@ def seconds_of_day(ts) -> Column:
 
 
 def diff_micros(start, end) -> Column:
-    """``end - start`` in microseconds for two wall-clock timestamps."""
-    return F.timestamp_diff("MICROSECOND", col(start), col(end))
+    """``end - start`` in microseconds for two wall-clock timestamps.
+
+    Computed from the calendar days and times of day, so no session time zone (and no
+    daylight-saving shift in it) enters the difference."""
+    start, end = col(start), col(end)
+    days = F.datediff(F.to_date(end), F.to_date(start)).cast("long")
+    return days * 86_400_000_000 + micros_of_day(end) - micros_of_day(start)
 
 
 def hms_of_duration(micros) -> Column:
@@ -56,13 +61,25 @@ def hms_of_duration(micros) -> Column:
 
 
 def hms(ts) -> Column:
-    """HH:mm:ss of a wall-clock timestamp, fraction truncated."""
-    return F.date_format(col(ts), "HH:mm:ss")
+    """HH:mm:ss of a wall-clock timestamp, fraction truncated.
+
+    Built from the time-of-day fields rather than ``date_format``, which would pass the
+    value through the session time zone and shift times inside a daylight-saving gap."""
+    ts = col(ts)
+    return F.when(ts.isNotNull(), F.format_string("%02d:%02d:%02d", F.hour(ts), F.minute(ts), F.second(ts)))
 
 
 def hm(ts) -> Column:
     """HH:mm of a wall-clock timestamp."""
-    return F.date_format(col(ts), "HH:mm")
+    ts = col(ts)
+    return F.when(ts.isNotNull(), F.format_string("%02d:%02d", F.hour(ts), F.minute(ts)))
+
+
+def wall_text(ts) -> Column:
+    """yyyy-MM-dd HH:mm:ss of a wall-clock timestamp, fraction truncated."""
+    ts = col(ts)
+    return F.when(ts.isNotNull(), F.format_string("%04d-%02d-%02d %02d:%02d:%02d", F.year(ts), F.month(ts),
+                                                  F.dayofmonth(ts), F.hour(ts), F.minute(ts), F.second(ts)))
 
 
 def ntz_literal(value) -> Column:

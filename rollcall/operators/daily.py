@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.clock import diff_micros, hm, hms, hms_of_duration, micros_of_day, month_bounds
+from rollcall.functions.clock import diff_micros, hm, hms, hms_of_duration, micros_of_day, month_bounds, wall_text
 from rollcall.operators.resolve import daily_card_taps, owners, student_days, taps_between
 from rollcall.policy import DEFAULT_POLICY, Policy
 
@@ -233,7 +233,7 @@ def latest_taps(taps: DataFrame, cards: DataFrame, students: DataFrame, n: int =
         .join(students.select("student_id", "name"), "student_id", "left")
         .orderBy(F.desc("tap_ts"), F.desc("tap_id"))
         .select("tap_id", "uid", "name", "device_id",
-                F.date_format("tap_ts", "yyyy-MM-dd HH:mm:ss").alias("tap_time"))
+                wall_text("tap_ts").alias("tap_time"))
     )
 
 

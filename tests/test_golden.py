@@ -148,3 +148,20 @@ def test_signature_vector(spark):
     df = spark.createDataFrame([(bytearray(body),)], "body binary")
     got = df.select(hmac_sha256_hex("body", "secret")).first()[0]
     assert got == "960ef899e0b26349fa1056f36134f8657e451c16424f4616ddb333524c13f4e8"
+
+
+def test_durations_ignore_daylight_saving(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        g = golden.frames(spark)
+        # made-up taps around the 2024-03-10 clock change of the session zone
+        taps = spark.createDataFrame([(1, "A1", "d1", dt.datetime(2024, 3, 10, 1, 30)),
+                                      (2, "A1", "d1", dt.datetime(2024, 3, 10, 2, 30)),
+                                      (3, "A1", "d1", dt.datetime(2024, 3, 10, 3, 30))], g["taps"].schema)
+        out = daily.timesheet(taps, g["cards"], g["students"]).collect()
+        assert [(r.check_in, r.check_out, r.worked) for r in out] == [("01:30:00", "03:30:00", "02:00:00")]
+        latest = daily.latest_taps(taps, g["cards"], g["students"]).collect()
+        assert [r.tap_time for r in latest] == ["2024-03-10 03:30:00", "2024-03-10 02:30:00", "2024-03-10 01:30:00"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
