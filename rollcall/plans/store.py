@@ -176,14 +176,22 @@ class TableStore:
         return self.spark.read.parquet(*paths) if paths else None
 
     # --- day-partitioned tables ---------------------------------------------------------
-    def day_table(self, name: str, schema, state: dict | None = None) -> DataFrame:
-        """A table kept as one folder per day; each day's folder is replaced as a whole."""
+    def day_table(self, name: str, schema, state: dict | None = None, days=None) -> DataFrame:
+        """A table kept as one folder per day; each day's folder is replaced as a whole.
+
+        ``days`` (ISO date texts) limits the read to those days' folders."""
         state = self.state() if state is None else state
-        paths = sorted(state.get("days", {}).get(name, {}).values())
+        folders = state.get("days", {}).get(name, {})
+        if days is not None:
+            folders = {d: p for d, p in folders.items() if d in set(days)}
+        paths = sorted(folders.values())
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def has_days(self, name: str, state: dict) -> bool:
+        return name in state.get("days", {})
+
     def replace_days(self, name: str, df: DataFrame, state: dict, day_col: str = "day") -> dict:
         """Writes ``df`` (complete content of every day it contains) as the new folders of those
         days; the days it does not contain keep their current folder."""

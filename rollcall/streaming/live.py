@@ -45,6 +45,11 @@ DEVICE_DAY_SCHEMA = T.StructType([
 ])
 
 
+def _touched_days(updates: DataFrame) -> list[str]:
+    """The days a micro-batch changes (a short list: one entry per day present in the batch)."""
+    return [r[0] for r in updates.select(F.date_format("day", "yyyy-MM-dd")).distinct().collect()]
+
+
 def _commit_batch(store: TableStore, stream: str, batch_id: int, write) -> None:
     state = store.state()
     if already_done(state, stream, batch_id):
@@ -114,8 +119,8 @@ def live_presence(store: TableStore, source: str, max_files_per_trigger: int | N
 
     def handle(updates: DataFrame, batch_id: int) -> None:
         def write(state):
-            touched = updates.select("day").distinct()
-            current = store.day_table("presence", PRESENCE_SCHEMA, state).join(touched, "day", "left_semi")
+            days = _touched_days(updates)
+            current = store.day_table("presence", PRESENCE_SCHEMA, state, days)
             merged = current.join(updates.select("day", "uid"), ["day", "uid"], "left_anti").unionByName(
                 updates.select("day", "uid", "tin", "tout"))
             return store.replace_days("presence", merged, state)
@@ -184,16 +189,22 @@ def live_statuses(store: TableStore, source: str, changed_at: dt.datetime,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Keeps the stored OK/LATE statuses current.  A streaming aggregate keeps each
     card's first tap per day; a batch re-derives the status of the (student, day) keys
-    whose first tap changed and merges only those keys into the stored statuses."""
+    whose first tap changed and rewrites only the days those keys fall on.  The stored
+    statuses are kept as one folder per day for that reason."""
     spark = store.spark
     from rollcall.functions.clock import instant_literal
     from rollcall.operators.grid import holidays
-    taps = file_stream(spark, source, SCHEMAS["taps"], max_files_per_trigger)
+    schema = SCHEMAS["statuses"]
+    taps = file_stream(spark, source, schema=SCHEMAS["taps"], max_files_per_trigger=max_files_per_trigger)
     firsts = taps.groupBy("uid", F.to_date("tap_ts").alias("day")).agg(F.min("tap_ts").alias("first_tap"))
     late_from = DEFAULT_POLICY.micros("grid_late_from")
 
     def handle(updates: DataFrame, batch_id: int) -> None:
         def write(state):
+            if not store.has_days("statuses", state):
+                base = read_table(spark, store.base_root, "statuses")
+                state = store.replace_days("statuses", base, state)
+                state["max_status_id"] = int(base.select(F.coalesce(F.max("status_id"), F.lit(0))).first()[0])
             cards, students = store.table("cards", state), store.table("students", state)
             owned = (cards.filter(F.col("student_id").isNotNull()).select("uid", "student_id")
                      .join(students.select("student_id"), "student_id", "left_semi"))
@@ -201,13 +212,20 @@ def live_statuses(store: TableStore, source: str, changed_at: dt.datetime,
                         .join(F.broadcast(holidays(store.table("school_calendar", state))), "day", "left_anti")
                         .select("student_id", "day",
                                 F.when(micros_of_day("first_tap") >= late_from, "LATE").otherwise("OK")
-                                .alias("computed")))
-            new = merges.materialize_statuses(store.table("statuses", state), computed, instant_literal(changed_at))
-            return store.write_snapshot("statuses", new, state)
+                                .alias("computed"))).cache()
+            days = _touched_days(computed)
+            current = store.day_table("statuses", schema, state, days)
+            new = merges.materialize_statuses(current, computed, instant_literal(changed_at),
+                                              base_id=state["max_status_id"]).cache()
+            top = new.select(F.max("status_id")).first()[0]
+            state = store.replace_days("statuses", new, state)
+            state["max_status_id"] = max(state["max_status_id"], int(top or 0))
+            computed.unpersist()
+            return state
         _commit_batch(store, "statuses", batch_id, write)
 
     run_to_completion(store, firsts, "statuses", handle, output_mode="update")
-    return store.table("statuses")
+    return store.day_table("statuses", schema)
 
 
 # --- readers and requests ---------------------------------------------------------------
@@ -272,8 +290,7 @@ def live_daily_device_taps(store: TableStore, source: str, max_files_per_trigger
 
     def handle(updates: DataFrame, batch_id: int) -> None:
         def write(state):
-            touched = updates.select("day").distinct()
-            current = store.day_table("device_day", DEVICE_DAY_SCHEMA, state).join(touched, "day", "left_semi")
+            current = store.day_table("device_day", DEVICE_DAY_SCHEMA, state, _touched_days(updates))
             merged = current.join(updates.select("day", "device_id", "uid"), ["day", "device_id", "uid"],
                                   "left_anti").unionByName(updates)
             return store.replace_days("device_day", merged, state)
