@@ -79,20 +79,20 @@ FROM top LEFT JOIN cards c ON c.uid = top.uid LEFT JOIN students s ON s.student_
 
 # DuckDB statement of the stored-table constraint check
 TABLE_CONSTRAINT_REPORT_SQL = """
-SELECT 'card_uid_unique' AS rule, coalesce(sum(n), 0) AS violations FROM (SELECT count(*) AS n FROM cards GROUP BY uid HAVING count(*) > 1)
-UNION ALL SELECT 'card_owner_unique', coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM cards WHERE student_id IS NOT NULL GROUP BY student_id HAVING count(*) > 1)
+SELECT 'card_uid_unique' AS rule, CAST(coalesce(sum(n), 0) AS BIGINT) AS violations FROM (SELECT count(*) AS n FROM cards GROUP BY uid HAVING count(*) > 1)
+UNION ALL SELECT 'card_owner_unique', CAST(coalesce(sum(n), 0) AS BIGINT) FROM (SELECT count(*) AS n FROM cards WHERE student_id IS NOT NULL GROUP BY student_id HAVING count(*) > 1)
 UNION ALL SELECT 'card_owner_exists', count(*) FROM cards c WHERE c.student_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM students s WHERE s.student_id = c.student_id)
-UNION ALL SELECT 'nis_unique', coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM students GROUP BY nis HAVING count(*) > 1)
+UNION ALL SELECT 'nis_unique', CAST(coalesce(sum(n), 0) AS BIGINT) FROM (SELECT count(*) AS n FROM students GROUP BY nis HAVING count(*) > 1)
 UNION ALL SELECT 'name_length', count(*) FROM students WHERE length(name) > 100
 UNION ALL SELECT 'class_exists', count(*) FROM students s WHERE NOT EXISTS (SELECT 1 FROM classes k WHERE k.class_id = s.class_id)
 UNION ALL SELECT 'major_exists', count(*) FROM students s WHERE NOT EXISTS (SELECT 1 FROM majors j WHERE j.major_id = s.major_id)
-UNION ALL SELECT 'class_name_unique', coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM classes GROUP BY class_name HAVING count(*) > 1)
-UNION ALL SELECT 'major_name_unique', coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM majors GROUP BY major_name HAVING count(*) > 1)
+UNION ALL SELECT 'class_name_unique', CAST(coalesce(sum(n), 0) AS BIGINT) FROM (SELECT count(*) AS n FROM classes GROUP BY class_name HAVING count(*) > 1)
+UNION ALL SELECT 'major_name_unique', CAST(coalesce(sum(n), 0) AS BIGINT) FROM (SELECT count(*) AS n FROM majors GROUP BY major_name HAVING count(*) > 1)
 UNION ALL SELECT 'status_length', count(*) FROM statuses WHERE length(status) > 10
 UNION ALL SELECT 'status_student_exists', count(*) FROM statuses a WHERE NOT EXISTS (SELECT 1 FROM students s WHERE s.student_id = a.student_id)
-UNION ALL SELECT 'status_key_repeated', coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM statuses GROUP BY student_id, day HAVING count(*) > 1)
-UNION ALL SELECT 'calendar_day_unique', coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM school_calendar GROUP BY day HAVING count(*) > 1)
-UNION ALL SELECT 'device_id_unique', coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM devices GROUP BY device_id HAVING count(*) > 1)
+UNION ALL SELECT 'status_key_repeated', CAST(coalesce(sum(n), 0) AS BIGINT) FROM (SELECT count(*) AS n FROM statuses GROUP BY student_id, day HAVING count(*) > 1)
+UNION ALL SELECT 'calendar_day_unique', CAST(coalesce(sum(n), 0) AS BIGINT) FROM (SELECT count(*) AS n FROM school_calendar GROUP BY day HAVING count(*) > 1)
+UNION ALL SELECT 'device_id_unique', CAST(coalesce(sum(n), 0) AS BIGINT) FROM (SELECT count(*) AS n FROM devices GROUP BY device_id HAVING count(*) > 1)
 UNION ALL SELECT 'tap_uid_unknown', count(*) FROM taps t WHERE NOT EXISTS (SELECT 1 FROM cards c WHERE c.uid = t.uid)
 """
 
