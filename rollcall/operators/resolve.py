@@ -101,8 +101,12 @@ def student_days(taps: DataFrame, cards: DataFrame, students: DataFrame, policy:
 
 
 def taps_between(taps: DataFrame, start: dt.date, end_exclusive: dt.date) -> DataFrame:
-    """Taps whose wall-clock time falls in ``[start, end_exclusive)``, as a pushed-down range filter."""
-    return taps.filter(in_day_range("tap_ts", start, end_exclusive))
+    """Taps whose wall-clock time falls in ``[start, end_exclusive)``, as a pushed-down range
+    filter; on a history partitioned by ``tap_date`` the same range also prunes partitions."""
+    out = taps.filter(in_day_range("tap_ts", start, end_exclusive))
+    if "tap_date" in taps.columns:
+        out = out.filter((F.col("tap_date") >= F.lit(start)) & (F.col("tap_date") < F.lit(end_exclusive)))
+    return out
 
 
 def daily_first_last(taps: DataFrame, cards: DataFrame, students: DataFrame) -> DataFrame:

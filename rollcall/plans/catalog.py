@@ -343,7 +343,7 @@ def register_cards(spark, root, secret=SIGNING_KEY):
 def append_taps(spark, root, secret=SIGNING_KEY):
     store = store_for(spark, root, "append_taps")
     jobs.ingest_requests(store, store.source_path("tap_requests"), secret, steps={"taps"})
-    return store.table("taps")
+    return store.table("taps").select("tap_id", "uid", "device_id", "tap_ts")
 
 
 def touch_devices(spark, root, secret=SIGNING_KEY):

@@ -139,17 +139,20 @@ class TableStore:
         return new
 
     def _taps(self, state: dict) -> DataFrame:
+        """The base history plus the committed loads, with ``tap_date`` so that day filters
+        prune the appended partitions."""
         cols = ["tap_id", "uid", "device_id", "tap_ts"]
-        base_path = state.get("taps_base")
-        base = (read_table(self.spark, self.base_root, "taps") if base_path is None
-                else self.spark.read.schema(SCHEMAS["taps"]).parquet(base_path)).select(*cols)
+        base = read_table(self.spark, self.base_root, "taps")
         loads = state.get("tap_loads", [])
         if not loads:
             return base
-        schema = T.StructType(SCHEMAS["taps"].fields + [T.StructField("tap_date", T.DateType()), T.StructField("load", T.StringType())])
+        if "tap_date" not in base.columns:
+            base = base.withColumn("tap_date", F.to_date("tap_ts"))
+        schema = T.StructType(SCHEMAS["taps"].fields + [T.StructField("tap_date", T.DateType()),
+                                                        T.StructField("load", T.StringType())])
         appended = (self.spark.read.schema(schema).option("basePath", f"{self.root}/taps")
-                    .parquet(f"{self.root}/taps").filter(F.col("load").isin(loads)).select(*cols))
-        return base.unionByName(appended)
+                    .parquet(f"{self.root}/taps").filter(F.col("load").isin(loads)))
+        return base.select(*cols, "tap_date").unionByName(appended.select(*cols, "tap_date"))
 
     def append_taps(self, new_taps: DataFrame, state: dict, load_id: str) -> dict:
         """Appends taps under one new load folder per tap date; existing files are never touched."""

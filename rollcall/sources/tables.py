@@ -59,9 +59,24 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# partition column of a tap history stored one folder per tap date
+TAP_DATE = "tap_date"
+
+
+def _partitioned_by_tap_date(path: str) -> bool:
+    return os.path.isdir(path) and any(e.startswith(f"{TAP_DATE}=") for e in os.listdir(path))
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Typed scan of one attendance table stored as Parquet under ``root``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    """Typed scan of one attendance table stored as Parquet under ``root``.
+
+    A tap history stored partitioned by tap date keeps its ``tap_date`` column, so that
+    day and month filters prune whole partitions (see ``operators.resolve.taps_between``)."""
+    path = table_path(root, name)
+    if name == "taps" and _partitioned_by_tap_date(path):
+        schema = T.StructType(SCHEMAS[name].fields + [T.StructField(TAP_DATE, T.DateType(), True)])
+        return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 class TableSource:

@@ -32,3 +32,23 @@ def test_taps_are_reduced_before_joining_dimensions(spark, sf001):
     plan = catalog.timesheet(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     agg_at = plan.rfind("Aggregate [uid")
     assert agg_at != -1
+
+
+def test_partitioned_history_prunes_days(spark, sf0001, scratch):
+    import datetime as dt
+
+    from rollcall.operators import daily
+    from rollcall.sources.tables import read_table
+
+    taps = read_table(spark, sf0001, "taps")
+    from pyspark.sql import functions as F
+    taps.withColumn("tap_date", F.to_date("tap_ts")).write.partitionBy("tap_date").parquet(f"{scratch}/taps")
+    stored = read_table(spark, scratch, "taps")
+    assert "tap_date" in stored.columns
+    cards, students = read_table(spark, sf0001, "cards"), read_table(spark, sf0001, "students")
+    day = dt.date(2024, 12, 12)
+    board = daily.presence_board(stored, cards, students, day)
+    plan = _plan(board)
+    assert "PartitionFilters: [isnotnull(tap_date" in plan and "2024-12-12" in plan
+    assert sorted(map(tuple, board.collect())) == sorted(map(tuple, daily.presence_board(taps, cards, students,
+                                                                                          day).collect()))
