@@ -179,6 +179,49 @@ SELECT * FROM r WHERE rank <= 3
 """
 
 
+# DuckDB statement of each student's early-leave days and time left early per month
+EARLY_LEAVE_DAYS_SQL = """
+WITH d AS (
+  SELECT c.student_id, s.name, CAST(t.tap_ts AS DATE) AS day, max(t.tap_ts) AS tout
+  FROM taps t JOIN cards c ON c.uid = t.uid AND c.student_id IS NOT NULL
+  JOIN students s ON s.student_id = c.student_id
+  GROUP BY c.student_id, s.name, CAST(t.tap_ts AS DATE)
+), m AS (
+  SELECT *, epoch_us(tout) - epoch_us(CAST(day AS TIMESTAMP)) AS om FROM d
+)
+SELECT student_id, name, CAST(date_trunc('month', day) AS DATE) AS month, count(*) AS early_days,
+  CAST(sum((57600000000 - om) // 1000000) AS BIGINT) AS early_seconds
+FROM m WHERE om < 50400000000
+GROUP BY student_id, name, CAST(date_trunc('month', day) AS DATE)
+"""
+
+# DuckDB statement of the late-arrival share per class and weekday (1 = Monday)
+COHORT_LATENESS_BY_WEEKDAY_SQL = """
+WITH arr AS (
+  SELECT s.class_id, c.student_id, CAST(t.tap_ts AS DATE) AS day, min(t.tap_ts) AS first_tap
+  FROM taps t JOIN cards c ON c.uid = t.uid AND c.student_id IS NOT NULL
+  JOIN students s ON s.student_id = c.student_id
+  GROUP BY s.class_id, c.student_id, CAST(t.tap_ts AS DATE)
+)
+SELECT k.class_name, CAST(isodow(arr.day) AS INTEGER) AS weekday, count(*) AS arrivals,
+  count(*) FILTER (WHERE CAST(first_tap AS TIME) >= TIME '07:01:00') AS late,
+  count(*) FILTER (WHERE CAST(first_tap AS TIME) >= TIME '07:01:00') * 1.0 / count(*) AS late_share
+FROM arr JOIN classes k ON k.class_id = arr.class_id
+GROUP BY k.class_name, isodow(arr.day)
+"""
+
+# DuckDB statement of the school days of the term on which a reader recorded no tap
+READER_SILENT_DAYS_SQL = """
+WITH sd AS (""" + SCHOOL_DAYS_SQL + """),
+readers AS (SELECT DISTINCT device_id FROM taps),
+busy AS (SELECT DISTINCT device_id, CAST(tap_ts AS DATE) AS day FROM taps)
+SELECT r.device_id, count(*) AS school_days,
+  count(*) FILTER (WHERE b.day IS NULL) AS silent_days, max(CASE WHEN b.day IS NULL THEN sd.day END) AS last_silent_day
+FROM readers r CROSS JOIN sd LEFT JOIN busy b ON b.device_id = r.device_id AND b.day = sd.day
+GROUP BY r.device_id
+"""
+
+
 def school_days(spark: SparkSession, calendar: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """School days of ``start .. end``: Monday to Friday unless marked exactly 'LIBUR',
     plus any day marked exactly 'MASUK'.  Column ``day``."""
@@ -401,3 +444,46 @@ def double_tap_bursts(taps: DataFrame, window_seconds: int = 60) -> DataFrame:
                       (F.col("inner_repeats") + F.when(cross, 1).otherwise(0)).cast("long").alias("repeats"))
         .filter(F.col("repeats") > 0)
     )
+
+
+def early_leave_days(taps: DataFrame, cards: DataFrame, students: DataFrame,
+                     policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Per student and month: the days whose last tap is before the early-leave cut-off and
+    the time left early on them (up to the end of the school day), in whole seconds."""
+    before = policy.micros("early_leave_before")
+    until = policy.micros("early_leave_until")
+    sd = student_days(taps, cards, students, policy, student_cols=("name",)).withColumn(
+        "out_m", micros_of_day("last_tap"))
+    early = sd.filter(F.col("out_m") < before)
+    return early.groupBy("student_id", "name", F.trunc("day", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("early_days"),
+        F.sum(F.floor((F.lit(until) - F.col("out_m")) / F.lit(1_000_000))).cast("long").alias("early_seconds"))
+
+
+def cohort_lateness_by_weekday(taps: DataFrame, cards: DataFrame, students: DataFrame, classes: DataFrame,
+                               policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Per class and weekday (1 = Monday ... 7 = Sunday): arrivals, late arrivals and their share."""
+    arr = arrivals(taps, cards, students, policy=policy, student_cols=("class_id",))
+    weekday = ((F.dayofweek("day") + 5) % 7 + 1).cast("int")
+    return (
+        arr.join(F.broadcast(classes), "class_id", "inner")
+        .groupBy("class_name", weekday.alias("weekday"))
+        .agg(F.count(F.lit(1)).alias("arrivals"), F.count_if("late").alias("late"))
+        .withColumn("late_share", F.col("late") / F.col("arrivals"))
+    )
+
+
+def reader_silent_days(spark: SparkSession, taps: DataFrame, calendar: DataFrame, start: dt.date,
+                       end: dt.date) -> DataFrame:
+    """Per reader seen in the tap history: the term's school days, those without any tap on
+    the reader, and the last such day - a maintenance list for broken or unplugged readers."""
+    days = school_days(spark, calendar, start, end)
+    readers = taps.select("device_id").distinct()
+    busy = taps.select("device_id", F.to_date("tap_ts").alias("day")).distinct()
+    grid = (readers.select("device_id", F.explode(F.sequence(F.lit(start), F.lit(end))).alias("day"))
+            .join(F.broadcast(days), "day", "left_semi"))
+    marked = grid.join(busy.withColumn("busy", F.lit(True)), ["device_id", "day"], "left")
+    silent = F.col("busy").isNull()
+    return marked.groupBy("device_id").agg(
+        F.count(F.lit(1)).alias("school_days"), F.count_if(silent).alias("silent_days"),
+        F.max(F.when(silent, F.col("day"))).alias("last_silent_day"))

@@ -283,6 +283,21 @@ def absence_risk_scores(spark, root, term=TERM, cutoff=RISK_CUTOFF):
     return risk.absence_risk_scores(spark, t.taps, t.cards, t.students, t.school_calendar, term[0], cutoff, term[1])
 
 
+def early_leave_days(spark, root):
+    t = _t(spark, root)
+    return patterns.early_leave_days(t.taps, t.cards, t.students)
+
+
+def cohort_lateness_by_weekday(spark, root):
+    t = _t(spark, root)
+    return patterns.cohort_lateness_by_weekday(t.taps, t.cards, t.students, t.classes)
+
+
+def reader_silent_days(spark, root, term=TERM):
+    t = _t(spark, root)
+    return patterns.reader_silent_days(spark, t.taps, t.school_calendar, *term)
+
+
 # --- requests -----------------------------------------------------------------
 
 def verify_signatures(spark, root, secret=SIGNING_KEY):

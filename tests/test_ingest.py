@@ -121,3 +121,31 @@ def test_register_touch_append(spark, sf001):
     for dev, at in seen.items():
         assert touched[dev].last_seen == at
     assert len({r.id for r in touched.values()}) == len(touched)
+
+
+def test_ingest_golden_cases(spark, scratch):
+    # made-up requests signed with a made-up test key
+    key = "secret"
+    good = b'{"uid":"A1","device_id":"d1","waktu":"2024-01-08 07:00:59"}'
+    unknown = b'{"uid":"NEW1","device_id":"d9","waktu":"2024-01-08 07:05:00"}'
+    bad_date = b'{"uid":"NEW2","device_id":"d1","waktu":"2024-02-30 07:00:00"}'
+    t_sep = b'{"uid":"NEW3","device_id":"d1","waktu":"2024-01-08T07:00:59"}'
+    def sig(body):
+        return hmac.new(key.encode(), body, hashlib.sha256).hexdigest()
+
+    assert sig(good) == "960ef899e0b26349fa1056f36134f8657e451c16424f4616ddb333524c13f4e8"
+    rows = [(good, sig(good)), (good, sig(good)), (unknown, sig(unknown)), (good, sig(good).upper()),
+            (b"{bad", sig(b"{bad")), (bad_date, sig(bad_date)), (t_sep, sig(t_sep))]
+    req = _requests(spark, rows)
+    t0 = dt.datetime(2024, 1, 1)
+    cards = spark.createDataFrame([(1, "A1", 1, t0, t0)], SCHEMAS["cards"])
+    taps = spark.createDataFrame([(10, "A1", "d1", dt.datetime(2024, 1, 7, 7, 0))], SCHEMAS["taps"])
+    devices = spark.createDataFrame([(1, "d1", t0)], SCHEMAS["devices"])
+    parsed = ingest.parse_requests(req, key).cache()
+    assert [r.outcome for r in parsed.orderBy("received_at").collect()] == [
+        "accepted", "accepted", "accepted", "signature", "payload", "time", "time"]
+    assert sorted(r.uid for r in ingest.register_cards(cards, parsed).collect()) == ["A1", "NEW1", "NEW2", "NEW3"]
+    history = ingest.append_taps(taps, parsed).orderBy("tap_id").collect()
+    assert [(r.tap_id, r.uid) for r in history] == [(10, "A1"), (11, "A1"), (12, "A1"), (13, "NEW1")]
+    touched = {r.device_id: r.last_seen for r in ingest.touch_devices(devices, parsed).collect()}
+    assert set(touched) == {"d1", "d9"} and touched["d1"] == dt.datetime(2024, 12, 16, 0, 0, 1)
