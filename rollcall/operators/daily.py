@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.clock import diff_micros, hm, hms, hms_of_duration, micros_of_day, month_bounds, wall_text
-from rollcall.operators.resolve import daily_card_taps, owners, student_days, taps_between
+from rollcall.functions.periods import in_cohort
+from rollcall.operators.resolve import owners, student_days, taps_between
 from rollcall.policy import DEFAULT_POLICY, Policy
 
 # Placeholder owner name shown for a card that nobody owns yet ("not registered")
@@ -252,15 +253,6 @@ def default_cohort(classes: DataFrame, majors: DataFrame) -> DataFrame:
     )
 
 
-def in_cohort(students: DataFrame, class_id=None, major_id=None) -> DataFrame:
-    """Optional class and major filter on students, added only for the values given."""
-    if class_id is not None:
-        students = students.filter(F.col("class_id") == F.lit(class_id))
-    if major_id is not None:
-        students = students.filter(F.col("major_id") == F.lit(major_id))
-    return students
-
-
 def in_default_cohort(students: DataFrame, classes: DataFrame, majors: DataFrame) -> DataFrame:
     """Students of the default class and major (see ``default_cohort``).
 

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from rollcall.functions.clock import month_name
-from rollcall.sinks.workbook import safe_part, write_cohort_workbooks
+from rollcall.sinks.workbook import safe_part, write_cohort_tables, write_cohort_workbooks
 
 # header rows of the school's report workbooks
 RECAP_HEADERS = ["Nama", "Kelas", "Jurusan", "Hadir", "Telat", "Sakit", "Izin", "Alpa"]
@@ -55,8 +55,11 @@ def _recap_rows(pdf: pd.DataFrame) -> list:
              int(r.absent)] for r in pdf.itertuples(index=False)]
 
 
-def export_monthly_recap(recap: DataFrame, year: int, month: int, out_dir: str) -> DataFrame:
-    """One 'Report' workbook per class and major of a monthly recap."""
+def export_monthly_recap(recap: DataFrame, year: int, month: int, out_dir: str, fmt: str = "xlsx") -> DataFrame:
+    """One 'Report' workbook per class and major of a monthly recap (or, with ``fmt`` 'csv' or
+    'parquet', one folder per cohort written by Spark)."""
+    if fmt != "xlsx":
+        return write_cohort_tables(recap, ["class_name", "major_name"], out_dir, fmt)
     label = f"{month_name(month)} {year}"
 
     def layout(key, pdf):
@@ -68,8 +71,10 @@ def export_monthly_recap(recap: DataFrame, year: int, month: int, out_dir: str)
     return write_cohort_workbooks(recap, ["class_name", "major_name"], out_dir, layout, RECAP_MANIFEST)
 
 
-def export_range_recap(recap: DataFrame, start: dt.date, end: dt.date, out_dir: str) -> DataFrame:
+def export_range_recap(recap: DataFrame, start: dt.date, end: dt.date, out_dir: str, fmt: str = "xlsx") -> DataFrame:
     """One 'Report' workbook per class and major of a range recap, each in its cohort's folder."""
+    if fmt != "xlsx":
+        return write_cohort_tables(recap, ["class_name", "major_name"], out_dir, fmt)
 
     def layout(key, pdf):
         c, j = key["class_name"], key["major_name"]
@@ -80,8 +85,10 @@ def export_range_recap(recap: DataFrame, start: dt.date, end: dt.date, out_dir:
     return write_cohort_workbooks(recap, ["class_name", "major_name"], out_dir, layout, RECAP_MANIFEST)
 
 
-def export_matrix(wide: DataFrame, year: int, month: int, out_dir: str) -> DataFrame:
+def export_matrix(wide: DataFrame, year: int, month: int, out_dir: str, fmt: str = "xlsx") -> DataFrame:
     """One 'Rekap' workbook per class of the month matrix (rows from ``grid.matrix_wide``)."""
+    if fmt != "xlsx":
+        return write_cohort_tables(wide, ["class_name"], out_dir, fmt)
     days = _cal.monthrange(year, month)[1]
     label = f"{month_name(month)} {year}"
 
@@ -97,9 +104,11 @@ def export_matrix(wide: DataFrame, year: int, month: int, out_dir: str) -> DataF
     return write_cohort_workbooks(wide, ["class_name"], out_dir, layout, CLASS_MANIFEST)
 
 
-def export_roster(roster: DataFrame, year: int, month: int, out_dir: str) -> DataFrame:
+def export_roster(roster: DataFrame, year: int, month: int, out_dir: str, fmt: str = "xlsx") -> DataFrame:
     """One 'Detail' workbook per class and major of the roster, each in its cohort's folder;
     the month only labels the report."""
+    if fmt != "xlsx":
+        return write_cohort_tables(roster, ["class_name", "major_name"], out_dir, fmt)
     label = f"{month_name(month)} {year}"
 
     def layout(key, pdf):

@@ -285,27 +285,41 @@ def attendance_grid(taps: DataFrame, cards: DataFrame, students: DataFrame, stat
         F.when(is_holiday, F.lit(None)).otherwise(F.col("tap_in")).alias("check_in"),
         status.alias("status"), fell_through.alias("_blank"),
     )
+    out = cell_text(grid, variant).drop("_blank")
+    if variant == "export":
+        if classes is None:
+            raise ValueError("the export grid needs classes for the class name")
+        out = (out.join(students.select("student_id", "class_id"), "student_id", "inner")
+               .join(F.broadcast(classes), "class_id", "inner")
+               .select("class_name", "student_id", "name", "day", "check_in", "status", "cell"))
+    return out
+
+
+def cell_text(grid: DataFrame, variant: str) -> DataFrame:
+    """Adds the displayed ``cell`` of each grid day for a screen variant.
+
+    ``report``: HH:mm of the check-in for OK/LATE ('' without one), the word for IJIN,
+    SAKIT, ALPA and LIBUR, else ''.  ``export``: HH:mm for OK/LATE, '-' for a day nothing
+    covers, else the status text verbatim.  ``view``: HH:mm for OK/LATE, one-letter codes
+    I, S, A, L, '-' for a day nothing covers, else ''.  ``edit``: the status itself.
+    A ``_blank`` column marks the days nothing covers."""
     st = F.col("status")
     time_cell = F.coalesce(hm("check_in"), F.lit(""))
+    blank = F.col("_blank") if "_blank" in grid.columns else F.lit(False)
     if variant == "report":
         cell = (F.when(st.isin("OK", "LATE"), time_cell)
                 .when(st.isin("IJIN", "SAKIT", "ALPA", "LIBUR"), st).otherwise(""))
     elif variant == "export":
-        cell = F.when(st.isin("OK", "LATE"), time_cell).when(F.col("_blank"), "-").otherwise(st)
+        cell = F.when(st.isin("OK", "LATE"), time_cell).when(blank, "-").otherwise(st)
     elif variant == "view":
         codes = F.when(st == "IJIN", "I").when(st == "SAKIT", "S").when(st == "ALPA", "A").when(st == "LIBUR", "L")
         cell = (F.when(st.isin("OK", "LATE"), time_cell).when(st.isin(*VIEW_CODES), codes)
-                .when(F.col("_blank"), "-").otherwise(""))
-    else:
+                .when(blank, "-").otherwise(""))
+    elif variant == "edit":
         cell = st
-    out = grid.withColumn("cell", cell).drop("_blank")
-    if variant == "export":
-        if classes is None:
-            raise ValueError("the export grid needs classes for the class name")
-        out = (out.join(students.select("student_id", "class_id"), "student_id", "inner")
-               .join(F.broadcast(classes), "class_id", "inner")
-               .select("class_name", "student_id", "name", "day", "check_in", "status", "cell"))
-    return out
+    else:
+        raise ValueError(f"variant must be one of {VARIANTS}")
+    return grid.withColumn("cell", cell)
 
 
 def matrix_wide(grid: DataFrame, year: int, month: int, keys=("class_name", "student_id", "name")) -> DataFrame:

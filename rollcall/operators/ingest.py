@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.clock import local_date
 from rollcall.functions.ids import assign_ids, max_id
-from rollcall.functions.signing import signature_matches
+from rollcall.functions.signing import signature_matches, signature_matches_batched
 
 OUTCOMES = ("accepted", "signature", "payload", "time")
 
@@ -28,10 +28,14 @@ WAKTU_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{2}:[0-9]{2}(\.[0-
 BODY_FIELDS = ("uid", "device_id", "waktu")
 
 
-def verify_signatures(requests: DataFrame, secret: str) -> DataFrame:
-    """Each request with ``valid`` = its signature is the lower-case hex MAC of its body."""
-    return requests.select("body", "signature", "received_at",
-                           signature_matches("body", "signature", secret).alias("valid"))
+def verify_signatures(requests: DataFrame, secret: str, key_in_plan: bool = True) -> DataFrame:
+    """Each request with ``valid`` = its signature is the lower-case hex MAC of its body.
+
+    ``key_in_plan=False`` checks in Arrow batches on Python workers, keeping the key out
+    of the query plan at the cost of a Python step."""
+    check = (signature_matches("body", "signature", secret) if key_in_plan
+             else signature_matches_batched("body", "signature", secret))
+    return requests.select("body", "signature", "received_at", check.alias("valid"))
 
 
 def _field(m, name: str):

@@ -154,3 +154,19 @@ def write_cohort_workbooks(df: DataFrame, cohort_cols: Sequence[str], out_dir: s
 
     ship_package_with_tasks()
     return df.groupBy(*cohort_cols).applyInPandas(build, manifest_schema)
+
+
+def write_cohort_tables(df: DataFrame, cohort_cols: Sequence[str], out_dir: str, fmt: str,
+                        order_by: Sequence[str] = ("name",)) -> DataFrame:
+    """Writes the rows as one CSV or Parquet folder per cohort (``partitionBy``), each sorted
+    within its files, and returns the manifest: cohort columns and ``students`` (rows)."""
+    from pyspark.sql import functions as F
+
+    if fmt not in ("csv", "parquet"):
+        raise ValueError("fmt must be 'csv' or 'parquet'")
+    writer = (df.repartition(*cohort_cols).sortWithinPartitions(*cohort_cols, *order_by)
+              .write.mode("errorifexists").partitionBy(*cohort_cols).format(fmt))
+    if fmt == "csv":
+        writer = writer.option("header", "true")
+    writer.save(out_dir)
+    return df.groupBy(*cohort_cols).agg(F.count(F.lit(1)).alias("students"))

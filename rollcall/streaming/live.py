@@ -131,6 +131,29 @@ def live_presence(store: TableStore, source: str, max_files_per_trigger: int | N
                          read_table(spark, store.base_root, "students"))
 
 
+def live_presence_board(store: TableStore, day: dt.date) -> DataFrame:
+    """The presence board of one day from the kept live presence (students with a tap)."""
+    spark = store.spark
+    kept = store.day_table("presence", PRESENCE_SCHEMA, days=[day.isoformat()])
+    owners = (read_table(spark, store.base_root, "cards").filter(F.col("student_id").isNotNull())
+              .select("uid", "student_id")
+              .join(read_table(spark, store.base_root, "students").select("student_id", "name"), "student_id"))
+    return (kept.join(owners, "uid", "inner")
+            .select("student_id", "uid", "name", hms("tin").alias("check_in"), hms("tout").alias("check_out"),
+                    F.when(F.col("tout").isNotNull(), "PULANG").otherwise("MASUK").alias("state"))
+            .orderBy("name", "student_id"))
+
+
+def live_absentees(store: TableStore, day: dt.date) -> DataFrame:
+    """The absentees of one day from the kept live presence: students whose card has no tap."""
+    spark = store.spark
+    kept = store.day_table("presence", PRESENCE_SCHEMA, days=[day.isoformat()]).select("uid")
+    cards = read_table(spark, store.base_root, "cards").filter(F.col("student_id").isNotNull())
+    return (read_table(spark, store.base_root, "students").select("student_id", "name")
+            .join(cards.select("student_id", "uid"), "student_id", "left")
+            .join(kept, "uid", "left_anti").select("student_id", "uid", "name").orderBy("name", "student_id"))
+
+
 def live_presence_watermarked(store: TableStore, source: str, lateness: str = "2 days",
                               max_files_per_trigger: int | None = None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Daily presence with a lateness bound: a day's rows are final once the event-time

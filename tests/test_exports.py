@@ -58,3 +58,12 @@ def test_matrix_and_roster_workbooks(spark, scratch):
     assert [r.file_name for r in man] == ["report_harian_2024-01-01_to_2024-01-31.xlsx"]
     cells = read_sheet(glob.glob(f"{scratch}/range/X__IPA/{man[0].file_name}")[0])
     assert cells[0] == ["Report Harian Kelas X - IPA (2024-01-01 s/d 2024-01-31)"]
+
+
+def test_recap_as_partitioned_csv(spark, scratch):
+    g = golden.frames(spark)
+    rec = recap.monthly_recap(g["statuses"], g["students"], g["classes"], g["majors"], 2024, 1)
+    manifest = exports.export_monthly_recap(rec, 2024, 1, f"{scratch}/csv", fmt="csv").collect()
+    assert [(r.class_name, r.major_name, r.students) for r in manifest] == [("X", "IPA", 3)]
+    back = spark.read.option("header", "true").csv(f"{scratch}/csv")
+    assert sorted(r.name for r in back.collect()) == ["Ani", "Budi", "Citra"]

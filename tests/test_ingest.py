@@ -149,3 +149,23 @@ def test_ingest_golden_cases(spark, scratch):
     assert [(r.tap_id, r.uid) for r in history] == [(10, "A1"), (11, "A1"), (12, "A1"), (13, "NEW1")]
     touched = {r.device_id: r.last_seen for r in ingest.touch_devices(devices, parsed).collect()}
     assert set(touched) == {"d1", "d9"} and touched["d1"] == dt.datetime(2024, 12, 16, 0, 0, 1)
+
+
+def test_batched_signature_check_agrees(spark, sf001):
+    req = read_table(spark, sf001, "tap_requests")
+    a = ingest.verify_signatures(req, KEY).select("body", "signature", "valid").collect()
+    b = ingest.verify_signatures(req, KEY, key_in_plan=False).select("body", "signature", "valid").collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+    plan = ingest.verify_signatures(req, KEY, key_in_plan=False)._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" in plan
+
+
+def test_source_column_names_map_to_ours(spark):
+    from rollcall.sources.jdbc import rename_source_columns
+
+    # a made-up row with the application's column names
+    raw = spark.createDataFrame([(7, "A1", "d1", "2024-01-08 07:00:59")], "id long, uid string, device_id string, "
+                                                                          "waktu string")
+    out = rename_source_columns(raw, "taps")
+    assert out.dtypes == [("tap_id", "bigint"), ("uid", "string"), ("device_id", "string"), ("tap_ts", "timestamp_ntz")]
+    assert out.first().tap_ts == dt.datetime(2024, 1, 8, 7, 0, 59)

@@ -68,6 +68,11 @@ def test_live_presence_equals_batch(spark, sf0001, stage):
     assert _sorted(got, cols) == _sorted(want, cols)
     one_day = daily.card_presence(taps, cards, students, dt.date(2024, 12, 12))
     assert _sorted(got.filter("day = '2024-12-12'"), cols[1:]) == _sorted(one_day, cols[1:])
+    day = dt.date(2024, 12, 12)
+    assert [tuple(r) for r in live.live_presence_board(store, day).collect()] == [
+        tuple(r) for r in daily.presence_board(taps, cards, students, day).collect()]
+    assert [tuple(r) for r in live.live_absentees(store, day).collect()] == [
+        tuple(r) for r in daily.absentees(students, cards, taps, day).collect()]
 
 
 def test_live_latest_and_device_taps_equal_batch(spark, sf0001, stage):
