@@ -28,7 +28,9 @@ def assign_ids(df: DataFrame, id_col: str, order_cols: list, base: Column | int)
     ``base`` may be a literal or a scalar column (for example the current maximum id of
     the target table, as a scalar subquery)."""
     base_col = base if isinstance(base, Column) else F.lit(base)
-    ordered = df.orderBy(*order_cols).withColumn("_mid", F.monotonically_increasing_id())
+    # the seeded random last key only orders rows equal on every sort column (exact copies),
+    # spreading a large group of copies over several range partitions
+    ordered = df.orderBy(*order_cols, F.rand(17)).withColumn("_mid", F.monotonically_increasing_id())
     ordered = ordered.withColumn("_part", F.shiftright("_mid", _PART_SHIFT)).withColumn(
         "_pos", F.col("_mid") - F.shiftleft(F.col("_part"), _PART_SHIFT))
     if not df.sparkSession.sparkContext.getCheckpointDir():

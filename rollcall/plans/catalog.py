@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.operators import daily, exports, grid, ingest, patterns, quality, recap, registry, resolve, risk
@@ -379,15 +379,11 @@ def monthly_grid_view(spark, root, month=REPORT_MONTH, as_of=GRID_AS_OF):
     store = store_for(spark, root, "monthly_grid_view")
     jobs.materialize_statuses_job(store, jobs.school_instant(as_of), month)
     t = store.table
-    return grid.attendance_grid(t("taps"), t("cards"), t("students"), read_base(spark, root, "statuses"),
+    return grid.attendance_grid(t("taps"), t("cards"), t("students"), _t(spark, root).statuses,
                                 t("school_calendar"), month[0], month[1], as_of, "view",
                                 classes=t("classes"), majors=t("majors"))
 
 
-def read_base(spark, root, name):
-    return _t(spark, root)(name)
-
-
 def apply_status_edits(spark, root):
     store = store_for(spark, root, "apply_status_edits")
     return jobs.apply_status_edits_job(store, GRID_AS_OF_INSTANT).select("status_id", "student_id", "day", "status")

@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rollcall.functions.clock import hms
 from rollcall.operators import daily, ingest, merges
 from rollcall.plans.jobs import ingest_requests
 from rollcall.plans.store import TableStore
