@@ -200,9 +200,14 @@ class TableStore:
         days; the days it does not contain keep their current folder."""
         version = f"v-{state.get('version', 0) + 1:06d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{name}/{version}"
-        out = df.withColumn("_part", F.date_format(F.col(day_col), "yyyy-MM-dd"))
-        out.write.mode("errorifexists").partitionBy("_part").parquet(path)
-        days = [r[0] for r in out.select("_part").distinct().collect()]
+        # one task per day writes that day's folder, so a day is one file rather than one per task;
+        # the rows are kept for the day list that follows the write
+        out = df.withColumn("_part", F.date_format(F.col(day_col), "yyyy-MM-dd")).repartition("_part").persist()
+        try:
+            out.write.mode("errorifexists").partitionBy("_part").parquet(path)
+            days = [r[0] for r in out.select("_part").distinct().collect()]
+        finally:
+            out.unpersist()
         new = json.loads(json.dumps(state))
         table = new.setdefault("days", {}).setdefault(name, {})
         for d in days:

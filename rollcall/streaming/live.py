@@ -5,7 +5,7 @@ whatever the order of the files and however often the job was stopped:
 
 * ``live_feed`` - one JSON message per accepted request, with the owner's name;
 * ``live_presence`` - per card and day: first tap and check-out, late taps correcting
-  their day (min and max compose, so a streaming aggregate keeps them per key);
+  their day (min and max compose, so each batch merges into the kept rows of its days);
 * ``live_latest_taps`` - the newest taps (previous top n plus the batch, cut to n);
 * ``live_statuses`` - stored OK/LATE statuses, re-derived for the keys a batch touches;
 * ``live_device_last_seen`` - reader last-seen times from accepted requests;
@@ -14,8 +14,10 @@ whatever the order of the files and however often the job was stopped:
 * ``live_presence_watermarked`` - presence with a lateness bound, finalised per day.
 
 Names are attached when the view is read, from the current card and student tables,
-so a card registered or reassigned later shows up correctly.  Per-key stream state
-grows by one row per card and day unless a watermark bounds it (the last view).
+so a card registered or reassigned later shows up correctly.  The views keep no
+streaming state of their own: the committed tables are the state, each batch merges
+into the days it touches, and only the watermarked view uses Spark's state store (which
+its lateness bound keeps small).
 """
 
 from __future__ import annotations
@@ -113,20 +115,25 @@ def presence_view(presence: DataFrame, cards: DataFrame, students: DataFrame) ->
 
 
 def live_presence(store: TableStore, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keeps per-card daily presence current; each batch rewrites only the days it touched."""
+    """Keeps per-card daily presence current.  Each batch aggregates its own taps per
+    (day, uid) and merges them into the kept rows of the days it touches (first and last
+    times compose by min and max), so the kept table is the only state and a batch
+    rewrites only its days."""
     spark = store.spark
     taps = file_stream(spark, source, SCHEMAS["taps"], max_files_per_trigger)
 
-    def handle(updates: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         def write(state):
-            days = _touched_days(updates)
-            current = store.day_table("presence", PRESENCE_SCHEMA, state, days)
-            merged = current.join(updates.select("day", "uid"), ["day", "uid"], "left_anti").unionByName(
-                updates.select("day", "uid", "tin", "tout"))
-            return store.replace_days("presence", merged, state)
+            updates = presence_state(batch).cache()
+            current = store.day_table("presence", PRESENCE_SCHEMA, state, _touched_days(updates))
+            merged = current.unionByName(updates).groupBy("day", "uid").agg(
+                F.min("tin").alias("tin"), F.max("tout").alias("tout"))
+            state = store.replace_days("presence", merged, state)
+            updates.unpersist()
+            return state
         _commit_batch(store, "presence", batch_id, write)
 
-    run_to_completion(store, presence_state(taps), "presence", handle, output_mode="update")
+    run_to_completion(store, taps, "presence", handle)
     return presence_view(store.day_table("presence", PRESENCE_SCHEMA), read_table(spark, store.base_root, "cards"),
                          read_table(spark, store.base_root, "students"))
 
@@ -208,46 +215,60 @@ def live_latest_taps(store: TableStore, source: str, n: int = 50, max_files_per_
 
 # --- statuses -------------------------------------------------------------------------
 
+FIRSTS_SCHEMA = T.StructType([
+    T.StructField("day", T.DateType()), T.StructField("uid", T.StringType()),
+    T.StructField("first_tap", T.TimestampNTZType()),
+])
+
+
 def live_statuses(store: TableStore, source: str, changed_at: dt.datetime,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keeps the stored OK/LATE statuses current.  A streaming aggregate keeps each
-    card's first tap per day; a batch re-derives the status of the (student, day) keys
-    whose first tap changed and rewrites only the days those keys fall on.  The stored
-    statuses are kept as one folder per day for that reason."""
+    """Keeps the stored OK/LATE statuses current.  The first tap per card and day is kept
+    per day; a batch merges its own first taps into the days it touches, re-derives the
+    status of the keys whose first tap changed and rewrites only those days' statuses
+    (kept as one folder per day for that reason)."""
     spark = store.spark
     from rollcall.functions.clock import instant_literal
     from rollcall.operators.grid import holidays
     schema = SCHEMAS["statuses"]
     taps = file_stream(spark, source, schema=SCHEMAS["taps"], max_files_per_trigger=max_files_per_trigger)
-    firsts = taps.groupBy("uid", F.to_date("tap_ts").alias("day")).agg(F.min("tap_ts").alias("first_tap"))
     late_from = DEFAULT_POLICY.micros("grid_late_from")
 
-    def handle(updates: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         def write(state):
             if not store.has_days("statuses", state):
                 base = read_table(spark, store.base_root, "statuses")
                 state = store.replace_days("statuses", base, state)
                 state["max_status_id"] = int(base.select(F.coalesce(F.max("status_id"), F.lit(0))).first()[0])
+            fresh = batch.groupBy(F.to_date("tap_ts").alias("day"), "uid").agg(F.min("tap_ts").alias("first_tap"))
+            fresh = fresh.cache()
+            days = _touched_days(fresh)
+            kept = store.day_table("firsts", FIRSTS_SCHEMA, state, days)
+            merged = kept.unionByName(fresh).groupBy("day", "uid").agg(F.min("first_tap").alias("first_tap")).cache()
+            changed = merged.join(kept, ["day", "uid", "first_tap"], "left_anti")
             cards, students = store.table("cards", state), store.table("students", state)
             owned = (cards.filter(F.col("student_id").isNotNull()).select("uid", "student_id")
                      .join(students.select("student_id"), "student_id", "left_semi"))
-            computed = (updates.join(owned, "uid", "inner")
+            computed = (changed.join(owned, "uid", "inner")
                         .join(F.broadcast(holidays(store.table("school_calendar", state))), "day", "left_anti")
                         .select("student_id", "day",
                                 F.when(micros_of_day("first_tap") >= late_from, "LATE").otherwise("OK")
                                 .alias("computed"))).cache()
-            days = _touched_days(computed)
-            current = store.day_table("statuses", schema, state, days)
+            status_days = _touched_days(computed)
+            current = store.day_table("statuses", schema, state, status_days)
             new = merges.materialize_statuses(current, computed, instant_literal(changed_at),
                                               base_id=state["max_status_id"]).cache()
             top = new.select(F.max("status_id")).first()[0]
-            state = store.replace_days("statuses", new, state)
+            state = store.replace_days("firsts", merged, state)
+            if status_days:
+                state = store.replace_days("statuses", new, state)
             state["max_status_id"] = max(state["max_status_id"], int(top or 0))
-            computed.unpersist()
+            for df in (fresh, merged, computed, new):
+                df.unpersist()
             return state
         _commit_batch(store, "statuses", batch_id, write)
 
-    run_to_completion(store, firsts, "statuses", handle, output_mode="update")
+    run_to_completion(store, taps, "statuses", handle)
     return store.day_table("statuses", schema)
 
 
@@ -255,24 +276,24 @@ def live_statuses(store: TableStore, source: str, changed_at: dt.datetime,
 
 def live_device_last_seen(store: TableStore, source: str, secret: str, as_of: dt.datetime, ttl_seconds: int = 30,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keeps each reader's last-seen time from accepted requests; returns it with online state."""
+    """Keeps each reader's last-seen time from accepted requests; returns it with online state.
+    Each batch's per-reader maxima merge into the kept sightings by max."""
     spark = store.spark
     requests = file_stream(spark, source, SCHEMAS["tap_requests"], max_files_per_trigger)
-    seen = ingest.device_sightings(ingest.parse_requests(requests, secret))
 
-    def handle(updates: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         def write(state):
-            current = updates
+            seen = ingest.device_sightings(ingest.parse_requests(batch, secret))
             if "device_sightings" in state["tables"]:
-                current = (store.table("device_sightings", state).join(updates.select("device_id"), "device_id",
-                                                                      "left_anti").unionByName(updates))
-            state = store.write_snapshot("device_sightings", current, state)
+                seen = seen.unionByName(store.table("device_sightings", state)).groupBy("device_id").agg(
+                    F.max("seen_at").alias("seen_at"))
+            state = store.write_snapshot("device_sightings", seen, state)
             devices = ingest.touch_devices(read_table(spark, store.base_root, "devices"),
                                            sightings=store.table("device_sightings", state))
             return store.write_snapshot("devices", devices, state)
         _commit_batch(store, "device_last_seen", batch_id, write)
 
-    run_to_completion(store, seen, "device_last_seen", handle, output_mode="update")
+    run_to_completion(store, requests, "device_last_seen", handle)
     devices = store.table("devices")
     status = device_status(devices, as_of, ttl_seconds)
     return devices.select("id", "device_id").join(status, "device_id", "inner").select(
@@ -280,46 +301,50 @@ def live_device_last_seen(store: TableStore, source: str, secret: str, as_of: dt
 
 
 def live_reject_counts(store: TableStore, source: str, secret: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Request outcomes per UTC hour, kept current as requests stream in (no lateness bound)."""
+    """Request outcomes per UTC hour, kept current as requests stream in (no lateness bound).
+    Each batch's counts are added to the kept counts."""
     spark = store.spark
     requests = file_stream(spark, source, SCHEMAS["tap_requests"], max_files_per_trigger)
-    counts = (ingest.parse_requests(requests, secret)
-              .groupBy(utc_hour("received_at").alias("hour"), "outcome").agg(F.count(F.lit(1)).alias("requests")))
 
-    def handle(updates: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         def write(state):
-            current = updates
+            counts = (ingest.parse_requests(batch, secret)
+                      .groupBy(utc_hour("received_at").alias("hour"), "outcome")
+                      .agg(F.count(F.lit(1)).alias("requests")))
             if "reject_counts" in state["tables"]:
-                current = (store.table("reject_counts", state).join(updates.select("hour", "outcome"),
-                                                                   ["hour", "outcome"], "left_anti")
-                           .unionByName(updates))
-            return store.write_snapshot("reject_counts", current, state)
+                counts = counts.unionByName(store.table("reject_counts", state)).groupBy("hour", "outcome").agg(
+                    F.sum("requests").cast("long").alias("requests"))
+            return store.write_snapshot("reject_counts", counts, state)
         _commit_batch(store, "reject_counts", batch_id, write)
 
-    run_to_completion(store, counts, "reject_counts", handle, output_mode="update")
+    run_to_completion(store, requests, "reject_counts", handle)
     if "reject_counts" not in store.state()["tables"]:
         return spark.createDataFrame([], "hour timestamp, outcome string, requests long")
     return store.table("reject_counts")
 
 
 def live_daily_device_taps(store: TableStore, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Taps and distinct cards per reader and day.  Distinct counts cannot be combined
-    across batches, so the stream keeps (day, reader, uid) rows and the view counts them;
-    a batch rewrites only the days it touched."""
+    """Taps and distinct cards per reader and day.  Distinct counts cannot be added across
+    batches, so (day, reader, uid) rows are kept per day and the view counts them; a batch
+    merges its own rows into the days it touches (counts add, times take min and max)."""
     spark = store.spark
     taps = file_stream(spark, source, SCHEMAS["taps"], max_files_per_trigger)
-    per_uid = taps.groupBy(F.to_date("tap_ts").alias("day"), "device_id", "uid").agg(
-        F.count(F.lit(1)).alias("taps"), F.min("tap_ts").alias("first_tap"), F.max("tap_ts").alias("last_tap"))
 
-    def handle(updates: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         def write(state):
-            current = store.day_table("device_day", DEVICE_DAY_SCHEMA, state, _touched_days(updates))
-            merged = current.join(updates.select("day", "device_id", "uid"), ["day", "device_id", "uid"],
-                                  "left_anti").unionByName(updates)
-            return store.replace_days("device_day", merged, state)
+            fresh = batch.groupBy(F.to_date("tap_ts").alias("day"), "device_id", "uid").agg(
+                F.count(F.lit(1)).alias("taps"), F.min("tap_ts").alias("first_tap"),
+                F.max("tap_ts").alias("last_tap")).cache()
+            current = store.day_table("device_day", DEVICE_DAY_SCHEMA, state, _touched_days(fresh))
+            merged = current.unionByName(fresh).groupBy("day", "device_id", "uid").agg(
+                F.sum("taps").cast("long").alias("taps"), F.min("first_tap").alias("first_tap"),
+                F.max("last_tap").alias("last_tap"))
+            state = store.replace_days("device_day", merged, state)
+            fresh.unpersist()
+            return state
         _commit_batch(store, "device_day", batch_id, write)
 
-    run_to_completion(store, per_uid, "device_day", handle, output_mode="update")
+    run_to_completion(store, taps, "device_day", handle)
     return store.day_table("device_day", DEVICE_DAY_SCHEMA).groupBy("day", "device_id").agg(
         F.sum("taps").cast("long").alias("taps"), F.count(F.lit(1)).alias("cards"),
         F.min("first_tap").alias("first_tap"), F.max("last_tap").alias("last_tap"))

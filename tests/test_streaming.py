@@ -146,6 +146,13 @@ def test_request_streams_equal_batch(spark, sf0001, stage, scratch):
     want_hourly = parsed.groupBy(utc_hour("received_at").alias("hour"), "outcome").agg(F.count(F.lit(1)).alias("requests"))
     assert _sorted(hourly, ["hour", "outcome", "requests"]) == _sorted(want_hourly, ["hour", "outcome", "requests"])
 
+    as_of = dt.datetime(2024, 12, 20, 9, 0, 0)
+    live_dev = live.live_device_last_seen(store, f"{landing}/*", KEY, as_of, max_files_per_trigger=1)
+    from rollcall.operators.registry import device_status
+    want_dev = device_status(ingest.touch_devices(read_table(spark, sf0001, "devices"), parsed), as_of)
+    assert _sorted(live_dev, ["device_id", "last_seen", "online"]) == _sorted(want_dev, ["device_id", "last_seen",
+                                                                                          "online"])
+
     # a rerun over the same files changes nothing
     again = ingest_requests(store, f"{landing}/*", KEY, max_files_per_trigger=1)
     assert _sorted(again, ["outcome", "requests"]) == _sorted(counts, ["outcome", "requests"])
