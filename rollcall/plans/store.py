@@ -38,9 +38,8 @@ def store_base(spark: SparkSession) -> str:
     """Folder for stores: ``rollcall.store.dir`` if set, else ``spark.checkpoint.dir``.
 
     Both name shared storage on a cluster; nothing falls back to a machine-local folder."""
-    base = spark.conf.get(STORE_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    base = (spark.conf.get(STORE_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
+            or spark.sparkContext.getCheckpointDir())
     if not base:
         raise RuntimeError(f"set {STORE_CONF} or spark.checkpoint.dir to a shared folder")
     return base.rstrip("/")
