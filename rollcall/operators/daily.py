@@ -200,8 +200,12 @@ def presence_board(taps: DataFrame, cards: DataFrame, students: DataFrame, day:
 
 
 def card_presence(taps: DataFrame, cards: DataFrame, students: DataFrame, day: dt.date,
-                  policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Presence per known card on ``day``; cards without an owner appear under a placeholder name."""
+                  policy: Policy = DEFAULT_POLICY, uids=None) -> DataFrame:
+    """Presence per known card on ``day``; cards without an owner appear under a placeholder name.
+
+    ``uids`` limits the result to some cards (the monitor refreshes one card's row after a tap)."""
+    if uids is not None:
+        taps = taps.filter(F.col("uid").isin(list(uids)))
     per_card = _day_card_presence(taps, day, policy)
     return (
         per_card.join(cards.select("uid", "student_id"), "uid", "inner")

@@ -72,17 +72,21 @@ def card_inventory(cards: DataFrame, students: DataFrame) -> DataFrame:
     )
 
 
-def student_directory(students: DataFrame, classes: DataFrame, majors: DataFrame, cards: DataFrame) -> DataFrame:
-    """Students with class name, major name and their card, ordered by name."""
-    return (
-        students.join(F.broadcast(classes.select("class_id", "class_name")), "class_id", "left")
-        .join(F.broadcast(majors.select("major_id", "major_name")), "major_id", "left")
-        .join(cards.filter(F.col("student_id").isNotNull()).select("student_id", "card_id", "uid"),
-              "student_id", "left")
-        .select("student_id", "nis", "name", "class_name", "major_name", "card_id", "uid", "status",
-                F.when(F.col("status") == "aktif", "Aktif").otherwise("Nonaktif").alias("status_label"))
-        .orderBy("name", "student_id")
-    )
+def student_directory(students: DataFrame, classes: DataFrame, majors: DataFrame, cards: DataFrame | None = None,
+                      student_id=None) -> DataFrame:
+    """Students with class name, major name and (when ``cards`` is given) their card, ordered by
+    name; ``student_id`` limits it to one student, as the edit form reads it."""
+    s = students if student_id is None else students.filter(F.col("student_id") == F.lit(student_id))
+    out = (s.join(F.broadcast(classes.select("class_id", "class_name")), "class_id", "left")
+           .join(F.broadcast(majors.select("major_id", "major_name")), "major_id", "left"))
+    if cards is not None:
+        out = out.join(cards.filter(F.col("student_id").isNotNull()).select("student_id", "card_id", "uid"),
+                       "student_id", "left")
+    else:
+        out = out.withColumn("card_id", F.lit(None).cast("long")).withColumn("uid", F.lit(None).cast("string"))
+    return (out.select("student_id", "nis", "name", "class_name", "major_name", "card_id", "uid", "status",
+                       F.when(F.col("status") == "aktif", "Aktif").otherwise("Nonaktif").alias("status_label"))
+            .orderBy("name", "student_id"))
 
 
 def student_roster(students: DataFrame, classes: DataFrame, majors: DataFrame, class_id=None,

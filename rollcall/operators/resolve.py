@@ -109,11 +109,17 @@ def taps_between(taps: DataFrame, start: dt.date, end_exclusive: dt.date) -> Dat
     return out
 
 
-def daily_first_last(taps: DataFrame, cards: DataFrame, students: DataFrame) -> DataFrame:
-    """First and last tap and tap count per student and day over the whole history."""
-    return student_days(taps, cards, students, student_cols=()).select(
-        "student_id", "day", "first_tap", "last_tap", "taps"
-    )
+def daily_first_last(taps: DataFrame, cards: DataFrame, students: DataFrame, by: str = "id") -> DataFrame:
+    """First and last tap and tap count per student (``by='id'``) or per name (``by='name'``,
+    namesakes merged) and day over the whole history."""
+    if by == "id":
+        return student_days(taps, cards, students, student_cols=()).select(
+            "student_id", "day", "first_tap", "last_tap", "taps")
+    if by == "name":
+        return student_days(taps, cards, students, student_cols=("name",)).groupBy("name", "day").agg(
+            F.min("first_tap").alias("first_tap"), F.max("last_tap").alias("last_tap"),
+            F.sum("taps").cast("long").alias("taps"))
+    raise ValueError("by must be 'id' or 'name'")
 
 
 def arrivals(taps: DataFrame, cards: DataFrame, students: DataFrame, late_from_micros: int | None = None,
