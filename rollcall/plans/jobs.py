@@ -65,23 +65,30 @@ def ingest_batch(store: TableStore, requests: DataFrame, batch_id: int, secret:
     try:
         counts = {r["outcome"]: r["requests"] for r in ingest.outcome_counts(parsed).collect()}
         if "cards" in steps:
-            seen = ingest.first_sightings(parsed)
+            # only uids unknown to the base registry are kept; their earliest sighting is the
+            # creation time, and their ids follow the base registry's highest id
+            base_cards = read_table(spark, store.base_root, "cards")
+            if "max_card_id" not in state:
+                state["max_card_id"] = int(base_cards.select(F.coalesce(F.max("card_id"), F.lit(0))).first()[0])
+            seen = ingest.first_sightings(parsed).join(base_cards.select("uid"), "uid", "left_anti")
             if "card_sightings" in state["tables"]:
                 seen = seen.unionByName(store.table("card_sightings", state)).groupBy("uid").agg(
                     F.min("first_seen").alias("first_seen"))
             state = store.write_snapshot("card_sightings", seen, state)
-            base_cards = read_table(spark, store.base_root, "cards")
-            cards = ingest.register_cards(base_cards, sightings=store.table("card_sightings", state))
-            state = store.write_snapshot("cards", cards, state)
+            registered = ingest.register_cards(base_cards.limit(0), sightings=store.table("card_sightings", state),
+                                               base_id=state["max_card_id"])
+            state = store.write_overlay("cards", registered, ["uid"], state)
         if "devices" in steps:
             seen = ingest.device_sightings(parsed)
             if "device_sightings" in state["tables"]:
                 seen = seen.unionByName(store.table("device_sightings", state)).groupBy("device_id").agg(
                     F.max("seen_at").alias("seen_at"))
             state = store.write_snapshot("device_sightings", seen, state)
+            sightings = store.table("device_sightings", state)
             base_devices = read_table(spark, store.base_root, "devices")
-            devices = ingest.touch_devices(base_devices, sightings=store.table("device_sightings", state))
-            state = store.write_snapshot("devices", devices, state)
+            touched = ingest.touch_devices(base_devices, sightings=sightings).join(
+                sightings.select("device_id"), "device_id", "left_semi")
+            state = store.write_overlay("devices", touched, ["device_id"], state)
         if "taps" in steps:
             if "max_tap_id" not in state:
                 state["max_tap_id"] = int(store.table("taps", state).select(

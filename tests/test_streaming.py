@@ -156,3 +156,13 @@ def test_request_streams_equal_batch(spark, sf0001, stage, scratch):
     # a rerun over the same files changes nothing
     again = ingest_requests(store, f"{landing}/*", KEY, max_files_per_trigger=1)
     assert _sorted(again, ["outcome", "requests"]) == _sorted(counts, ["outcome", "requests"])
+
+
+def test_stored_registries_equal_the_operators(spark, sf001):
+    from rollcall.plans import catalog
+    pairs = [(catalog.register_cards, catalog.register_cards_snapshot),
+             (catalog.touch_devices, catalog.touch_devices_snapshot),
+             (catalog.append_taps, catalog.append_taps_history)]
+    for stored, pure in pairs:
+        a, b = stored(spark, sf001), pure(spark, sf001)
+        assert _sorted(a, b.columns) == _sorted(b, b.columns), stored.__name__
