@@ -28,6 +28,29 @@ WAKTU_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{2}:[0-9]{2}(\.[0-
 BODY_FIELDS = ("uid", "device_id", "waktu")
 
 
+def hmac_sql(body: str, secret: str) -> str:
+    """A DuckDB expression for the lower-case hex HMAC-SHA256 of a BLOB column (RFC 2104,
+    with the key's inner and outer pads as BLOB literals)."""
+    key = secret.encode("utf-8").ljust(64, b"\0")
+    ipad = bytes(b ^ 0x36 for b in key).hex()
+    opad = bytes(b ^ 0x5C for b in key).hex()
+    return f"sha256(unhex('{opad}') || unhex(sha256(unhex('{ipad}') || {body})))"
+
+
+# DuckDB statement of each request's signature check under the gate key
+VERIFY_SIGNATURES_SQL = f"""
+SELECT body, signature, received_at, coalesce(signature = {hmac_sql("body", "gate-demo-secret-2024")}, false) AS valid
+FROM tap_requests
+"""
+
+# DuckDB statement of the authentic requests received more than once with identical body and signature
+RETRY_DUPLICATES_SQL = f"""
+SELECT body, signature, count(*) AS copies, min(received_at) AS first_received, max(received_at) AS last_received
+FROM tap_requests WHERE signature = {hmac_sql("body", "gate-demo-secret-2024")}
+GROUP BY body, signature HAVING count(*) >= 2
+"""
+
+
 def verify_signatures(requests: DataFrame, secret: str, key_in_plan: bool = True) -> DataFrame:
     """Each request with ``valid`` = its signature is the lower-case hex MAC of its body.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 import oracle
-from rollcall.operators import daily, grid, patterns, quality, recap, registry, resolve
+from rollcall.operators import daily, grid, ingest, patterns, quality, recap, registry, resolve
 from rollcall.plans import catalog
 
 PAIRS = {
@@ -32,6 +32,7 @@ PAIRS = {
     "monthly_grid_edit": grid.MONTHLY_GRID_EDIT_SQL, "monthly_grid_export": grid.MONTHLY_GRID_EXPORT_SQL,
     "monthly_grid_view_rows": grid.MONTHLY_GRID_VIEW_SQL, "grid_status_counts": grid.GRID_STATUS_COUNTS_SQL,
     "attendance_matrix_wide": grid.ATTENDANCE_MATRIX_WIDE_SQL, "attendance_matrix_map": grid.ATTENDANCE_MATRIX_MAP_SQL,
+    "verify_signatures": ingest.VERIFY_SIGNATURES_SQL, "retry_duplicates": ingest.RETRY_DUPLICATES_SQL,
     "early_leave_days": patterns.EARLY_LEAVE_DAYS_SQL,
     "cohort_lateness_by_weekday": patterns.COHORT_LATENESS_BY_WEEKDAY_SQL,
     "reader_silent_days": patterns.READER_SILENT_DAYS_SQL,
