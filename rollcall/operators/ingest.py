@@ -43,6 +43,127 @@ SELECT body, signature, received_at, coalesce(signature = {hmac_sql("body", "gat
 FROM tap_requests
 """
 
+def _json_field_sql(name: str) -> str:
+    return f"list_filter(json_keys(txt), lambda x: lower(x) = '{name}')[-1]"
+
+
+# DuckDB statement of each request with its outcome and decoded tap under the gate key,
+# keeping the raw body and signature
+DECODED_REQUESTS_SQL = f"""
+WITH r AS (
+  SELECT received_at, body, signature,
+    coalesce(signature = {hmac_sql("body", "gate-demo-secret-2024")}, false) AS valid,
+    try(decode(body)) AS txt
+  FROM tap_requests
+), j AS (
+  SELECT *, coalesce(json_valid(txt) AND try(json_type(txt)) = 'OBJECT', false) AS is_obj FROM r
+), k AS (
+  SELECT *,
+    CASE WHEN is_obj THEN {_json_field_sql("uid")} END AS k_uid,
+    CASE WHEN is_obj THEN {_json_field_sql("device_id")} END AS k_dev,
+    CASE WHEN is_obj THEN {_json_field_sql("waktu")} END AS k_waktu
+  FROM j
+), v AS (
+  SELECT *,
+    is_obj
+      AND (k_uid IS NULL OR json_type(json_extract(txt, '$."' || k_uid || '"')) = 'VARCHAR')
+      AND (k_dev IS NULL OR json_type(json_extract(txt, '$."' || k_dev || '"')) = 'VARCHAR')
+      AND (k_waktu IS NULL OR json_type(json_extract(txt, '$."' || k_waktu || '"')) = 'VARCHAR') AS decoded,
+    coalesce(json_extract_string(txt, '$."' || k_uid || '"'), '') AS d_uid,
+    coalesce(json_extract_string(txt, '$."' || k_dev || '"'), '') AS d_dev,
+    coalesce(json_extract_string(txt, '$."' || k_waktu || '"'), '') AS d_waktu
+  FROM k
+), t AS (
+  SELECT *, CASE WHEN regexp_full_match(d_waktu, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{1,2}}:[0-9]{{2}}:[0-9]{{2}}([.][0-9]+)?')
+                 THEN try_cast(d_waktu AS TIMESTAMP) END AS ts
+  FROM v
+), o AS (
+  SELECT *, CASE WHEN NOT valid THEN 'signature' WHEN NOT decoded THEN 'payload'
+                 WHEN ts IS NULL THEN 'time' ELSE 'accepted' END AS outcome
+  FROM t
+)
+SELECT received_at, body, signature, outcome,
+  CASE WHEN valid AND decoded THEN d_uid END AS uid, CASE WHEN valid AND decoded THEN d_dev END AS device_id,
+  CASE WHEN valid AND decoded THEN d_waktu END AS waktu, CASE WHEN outcome = 'accepted' THEN ts END AS tap_ts
+FROM o
+"""
+
+# DuckDB statement of each request's outcome and decoded tap under the gate key
+PARSE_TAPS_SQL = "WITH p AS (" + DECODED_REQUESTS_SQL + """)
+SELECT received_at, outcome, uid, device_id, waktu, tap_ts FROM p
+"""
+
+_PARSED = "WITH p AS (" + DECODED_REQUESTS_SQL + ")"
+
+# DuckDB statement of the rejected requests per school day (UTC+7), reader and reason
+REQUEST_REJECT_REPORT_SQL = _PARSED + """,
+d AS (SELECT *, CAST(CAST(received_at AS TIMESTAMP) + INTERVAL 7 HOUR AS DATE) AS day FROM p),
+n AS (SELECT day, count(*) AS total FROM d GROUP BY day)
+SELECT d.day, d.device_id, d.outcome, count(*) AS requests, count(*) / any_value(n.total) AS share
+FROM d JOIN n USING (day) WHERE d.outcome <> 'accepted'
+GROUP BY d.day, d.device_id, d.outcome
+"""
+
+# DuckDB statement of the number of requests per outcome
+INGEST_OUTCOMES_SQL = _PARSED + """
+SELECT outcome, count(*) AS requests FROM p GROUP BY outcome
+"""
+
+# DuckDB statement of the card registry after registering every uid of authentic, decodable requests
+REGISTER_CARDS_SQL = _PARSED + """,
+seen AS (
+  SELECT uid, min(received_at) AS first_seen FROM p WHERE outcome IN ('accepted', 'time') GROUP BY uid
+), new AS (
+  SELECT s.* FROM seen s WHERE NOT EXISTS (SELECT 1 FROM cards c WHERE c.uid = s.uid)
+)
+SELECT card_id, uid, student_id, created_at, updated_at FROM cards
+UNION ALL
+SELECT (SELECT coalesce(max(card_id), 0) FROM cards) + row_number() OVER (ORDER BY first_seen, uid),
+  uid, CAST(NULL AS BIGINT), first_seen, first_seen
+FROM new
+"""
+
+# DuckDB statement of the reader registry after the accepted requests' last-seen upserts
+TOUCH_DEVICES_SQL = _PARSED + """,
+seen AS (SELECT device_id, max(received_at) AS seen_at FROM p WHERE outcome = 'accepted' GROUP BY device_id)
+SELECT d.id, d.device_id, coalesce(s.seen_at, d.last_seen) AS last_seen
+FROM devices d LEFT JOIN seen s USING (device_id)
+UNION ALL
+SELECT (SELECT coalesce(max(id), 0) FROM devices) + row_number() OVER (ORDER BY s.seen_at, s.device_id),
+  s.device_id, s.seen_at
+FROM seen s WHERE NOT EXISTS (SELECT 1 FROM devices d WHERE d.device_id = s.device_id)
+"""
+
+# DuckDB statement of the tap history with one new tap per accepted request, in receive order
+APPEND_TAPS_SQL = _PARSED + ("""
+SELECT tap_id, uid, device_id, tap_ts FROM taps
+UNION ALL
+SELECT (SELECT coalesce(max(tap_id), 0) FROM taps) + row_number() OVER (ORDER BY received_at, body, signature),
+  uid, device_id, tap_ts
+FROM p WHERE outcome = 'accepted'
+""")
+
+# DuckDB statement of the live feed: one JSON message per accepted request with the owner's name
+LIVE_FEED_SQL = _PARSED + """
+SELECT p.received_at, p.uid, s.name AS nama, p.device_id, p.waktu,
+  CAST(json_object('uid', p.uid, 'nama', s.name, 'device_id', p.device_id, 'waktu', p.waktu) AS VARCHAR) AS message
+FROM p LEFT JOIN cards c ON c.uid = p.uid AND c.student_id IS NOT NULL
+LEFT JOIN students s ON s.student_id = c.student_id
+WHERE p.outcome = 'accepted'
+"""
+
+# DuckDB statement of the request outcomes per UTC hour
+LIVE_REJECT_COUNTS_SQL = _PARSED + """
+SELECT date_trunc('hour', received_at) AS hour, outcome, count(*) AS requests FROM p GROUP BY 1, 2
+"""
+
+# DuckDB statement of reader last-seen times from accepted requests, online at 2024-12-20 09:00:00 UTC
+LIVE_DEVICE_LAST_SEEN_SQL = "WITH t AS (" + TOUCH_DEVICES_SQL + """)
+SELECT id, device_id, last_seen,
+  epoch_us(TIMESTAMPTZ '2024-12-20 09:00:00+00') - epoch_us(last_seen) <= 30000000 AS online
+FROM t
+"""
+
 # DuckDB statement of the authentic requests received more than once with identical body and signature
 RETRY_DUPLICATES_SQL = f"""
 SELECT body, signature, count(*) AS copies, min(received_at) AS first_received, max(received_at) AS last_received

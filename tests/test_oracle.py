@@ -33,6 +33,11 @@ PAIRS = {
     "monthly_grid_view_rows": grid.MONTHLY_GRID_VIEW_SQL, "grid_status_counts": grid.GRID_STATUS_COUNTS_SQL,
     "attendance_matrix_wide": grid.ATTENDANCE_MATRIX_WIDE_SQL, "attendance_matrix_map": grid.ATTENDANCE_MATRIX_MAP_SQL,
     "verify_signatures": ingest.VERIFY_SIGNATURES_SQL, "retry_duplicates": ingest.RETRY_DUPLICATES_SQL,
+    "parse_taps": ingest.PARSE_TAPS_SQL, "request_reject_report": ingest.REQUEST_REJECT_REPORT_SQL,
+    "ingest_tap_requests": ingest.INGEST_OUTCOMES_SQL, "register_cards": ingest.REGISTER_CARDS_SQL,
+    "touch_devices": ingest.TOUCH_DEVICES_SQL, "append_taps": ingest.APPEND_TAPS_SQL,
+    "live_feed": ingest.LIVE_FEED_SQL, "live_reject_counts": ingest.LIVE_REJECT_COUNTS_SQL,
+    "live_device_last_seen": ingest.LIVE_DEVICE_LAST_SEEN_SQL,
     "early_leave_days": patterns.EARLY_LEAVE_DAYS_SQL,
     "cohort_lateness_by_weekday": patterns.COHORT_LATENESS_BY_WEEKDAY_SQL,
     "reader_silent_days": patterns.READER_SILENT_DAYS_SQL,
@@ -46,7 +51,7 @@ def test_report_matches_sql(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["timesheet", "monthly_grid_report", "double_tap_bursts", "absence_streaks",
-                                  "table_constraint_report", "card_presence"])
+                                  "table_constraint_report", "card_presence", "parse_taps", "register_cards"])
 def test_report_matches_sql_on_odd_rows(spark, data_dir, name):
     import os
     root = os.path.join(data_dir, "odd")
