@@ -122,6 +122,30 @@ WHERE c.uid IS NULL OR NOT EXISTS (
     AND t.tap_ts >= TIMESTAMP '2024-12-12 00:00:00' AND t.tap_ts < TIMESTAMP '2024-12-13 00:00:00')
 """
 
+# DuckDB statement of per-card presence on every day, unowned cards under the placeholder name
+LIVE_PRESENCE_SQL = """
+SELECT CAST(t.tap_ts AS DATE) AS day, c.uid, coalesce(s.name, 'Belum Terdaftar') AS name,
+  strftime(min(t.tap_ts), '%H:%M:%S') AS check_in,
+  strftime(max(CASE WHEN CAST(t.tap_ts AS TIME) >= TIME '14:00:00' THEN t.tap_ts END), '%H:%M:%S') AS check_out,
+  CASE WHEN max(CASE WHEN CAST(t.tap_ts AS TIME) >= TIME '14:00:00' THEN t.tap_ts END) IS NOT NULL
+       THEN 'PULANG' ELSE 'MASUK' END AS state
+FROM taps t JOIN cards c ON c.uid = t.uid LEFT JOIN students s ON s.student_id = c.student_id
+GROUP BY CAST(t.tap_ts AS DATE), c.uid, s.name
+"""
+
+# DuckDB statement of taps, distinct cards and first and last tap per day and reader
+LIVE_DAILY_DEVICE_TAPS_SQL = """
+SELECT CAST(tap_ts AS DATE) AS day, device_id, count(*) AS taps, count(DISTINCT uid) AS cards,
+  min(tap_ts) AS first_tap, max(tap_ts) AS last_tap
+FROM taps GROUP BY CAST(tap_ts AS DATE), device_id
+"""
+
+# DuckDB statement of the tap count and id span per tap date
+PARTITION_TAP_HISTORY_SQL = """
+SELECT CAST(tap_ts AS DATE) AS tap_date, count(*) AS taps, min(tap_id) AS first_tap_id, max(tap_id) AS last_tap_id
+FROM taps GROUP BY CAST(tap_ts AS DATE)
+"""
+
 # DuckDB statement of the fifty newest taps with the owner's name
 LATEST_TAPS_SQL = """
 WITH top AS (SELECT * FROM taps ORDER BY tap_ts DESC, tap_id DESC LIMIT 50)
@@ -130,6 +154,20 @@ FROM top LEFT JOIN cards c ON c.uid = top.uid LEFT JOIN students s ON s.student_
 """
 
 
+# DuckDB statement of the daily dashboard's section counts for 2024-12-12
+DAILY_DASHBOARD_SQL = """
+WITH pb AS (""" + PRESENCE_BOARD_SQL + """), cp AS (""" + CARD_PRESENCE_SQL + """),
+ab AS (""" + ABSENTEES_SQL + """), lt AS (""" + LATEST_TAPS_SQL + """),
+dv AS (SELECT epoch_us(TIMESTAMPTZ '2024-12-13 09:00:00+00') - epoch_us(last_seen) <= 30000000 AS online FROM devices)
+SELECT 'present' AS section, (SELECT count(*) FROM pb) AS "rows"
+UNION ALL SELECT 'home', (SELECT count(*) FROM pb WHERE state = 'PULANG')
+UNION ALL SELECT 'cards', (SELECT count(*) FROM cp)
+UNION ALL SELECT 'absent', (SELECT count(*) FROM ab)
+UNION ALL SELECT 'latest', (SELECT count(*) FROM lt)
+UNION ALL SELECT 'online', (SELECT count(*) FROM dv WHERE online)
+"""
+
+
 def _timesheet_columns(policy: Policy) -> list:
     in_m = micros_of_day("tin")
     out_m = micros_of_day("tout")

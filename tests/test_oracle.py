@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 import oracle
-from rollcall.operators import daily, grid, ingest, patterns, quality, recap, registry, resolve
+from rollcall.operators import daily, exports, grid, ingest, merges, patterns, quality, recap, registry, resolve
 from rollcall.plans import catalog
 
 PAIRS = {
@@ -38,6 +38,14 @@ PAIRS = {
     "touch_devices": ingest.TOUCH_DEVICES_SQL, "append_taps": ingest.APPEND_TAPS_SQL,
     "live_feed": ingest.LIVE_FEED_SQL, "live_reject_counts": ingest.LIVE_REJECT_COUNTS_SQL,
     "live_device_last_seen": ingest.LIVE_DEVICE_LAST_SEEN_SQL,
+    "materialize_statuses": merges.MATERIALIZE_STATUSES_SQL, "apply_status_edits": merges.APPLY_STATUS_EDITS_SQL,
+    "declare_holidays": merges.DECLARE_HOLIDAYS_SQL, "apply_grid_edits": merges.APPLY_GRID_EDITS_SQL,
+    "upsert_calendar": merges.UPSERT_CALENDAR_SQL, "live_statuses": merges.LIVE_STATUSES_SQL,
+    "live_presence": daily.LIVE_PRESENCE_SQL, "live_latest_taps": daily.LATEST_TAPS_SQL,
+    "live_daily_device_taps": daily.LIVE_DAILY_DEVICE_TAPS_SQL, "partition_tap_history": daily.PARTITION_TAP_HISTORY_SQL,
+    "daily_dashboard": daily.DAILY_DASHBOARD_SQL, "export_monthly_recap": exports.EXPORT_MONTHLY_RECAP_SQL,
+    "export_range_recap": exports.EXPORT_RANGE_RECAP_SQL, "export_roster": exports.EXPORT_ROSTER_SQL,
+    "export_matrix": exports.EXPORT_MATRIX_SQL,
     "early_leave_days": patterns.EARLY_LEAVE_DAYS_SQL,
     "cohort_lateness_by_weekday": patterns.COHORT_LATENESS_BY_WEEKDAY_SQL,
     "reader_silent_days": patterns.READER_SILENT_DAYS_SQL,
