@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 import oracle
-from rollcall.operators import daily, exports, grid, ingest, merges, patterns, quality, recap, registry, resolve
+from rollcall.operators import daily, exports, forms, grid, ingest, merges, patterns, quality, recap, registry, resolve
 from rollcall.plans import catalog
 
 PAIRS = {
@@ -46,6 +46,7 @@ PAIRS = {
     "daily_dashboard": daily.DAILY_DASHBOARD_SQL, "export_monthly_recap": exports.EXPORT_MONTHLY_RECAP_SQL,
     "export_range_recap": exports.EXPORT_RANGE_RECAP_SQL, "export_roster": exports.EXPORT_ROSTER_SQL,
     "export_matrix": exports.EXPORT_MATRIX_SQL,
+    "enroll_students": forms.ENROLL_STUDENTS_SQL, "assign_cards": forms.ASSIGN_CARDS_SQL,
     "early_leave_days": patterns.EARLY_LEAVE_DAYS_SQL,
     "cohort_lateness_by_weekday": patterns.COHORT_LATENESS_BY_WEEKDAY_SQL,
     "reader_silent_days": patterns.READER_SILENT_DAYS_SQL,
