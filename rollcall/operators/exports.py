@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from rollcall.functions.clock import month_name
 from rollcall.operators.grid import MONTHLY_GRID_EXPORT_SQL
+from rollcall.operators.merges import MATERIALIZE_STATUSES_SQL
 from rollcall.operators.recap import MONTHLY_RECAP_SQL, RANGE_RECAP_SQL
 from rollcall.operators.registry import STUDENT_ROSTER_SQL
 from rollcall.sinks.workbook import safe_part, write_cohort_tables, write_cohort_workbooks
@@ -51,6 +52,26 @@ SELECT class_name, 'Report_detail_Desember_2024_kelas_' || class_name || '.xlsx'
 FROM g GROUP BY class_name
 """
 
+# DuckDB statement of the nightly manifest for December 2024: recap workbooks per class and major
+# (after storing the tap-derived statuses) and grid workbooks per class
+NIGHTLY_REPORTS_SQL = "WITH ms AS (" + MATERIALIZE_STATUSES_SQL + """),
+rec AS (
+  SELECT s.name, k.class_name, j.major_name
+  FROM ms a JOIN students s ON s.student_id = a.student_id
+  JOIN classes k ON k.class_id = s.class_id JOIN majors j ON j.major_id = s.major_id
+  WHERE a.day >= DATE '2024-12-01' AND a.day < DATE '2025-01-01'
+  GROUP BY s.name, k.class_name, j.major_name
+), tapped AS (
+  SELECT DISTINCT c.student_id, k.class_name
+  FROM taps t JOIN cards c ON c.uid = t.uid AND c.student_id IS NOT NULL
+  JOIN students s ON s.student_id = c.student_id JOIN classes k ON k.class_id = s.class_id
+  WHERE t.tap_ts >= TIMESTAMP '2024-12-01 00:00:00' AND t.tap_ts < TIMESTAMP '2025-01-01 00:00:00'
+)
+SELECT 'recap' AS kind, class_name, major_name, count(*) AS students FROM rec GROUP BY class_name, major_name
+UNION ALL
+SELECT 'grid', class_name, CAST(NULL AS VARCHAR), count(*) FROM tapped GROUP BY class_name
+"""
+
 RECAP_MANIFEST = "class_name string, major_name string, file_name string, students long"
 CLASS_MANIFEST = "class_name string, file_name string, students long"
 

@@ -47,6 +47,7 @@ PAIRS = {
     "export_range_recap": exports.EXPORT_RANGE_RECAP_SQL, "export_roster": exports.EXPORT_ROSTER_SQL,
     "export_matrix": exports.EXPORT_MATRIX_SQL,
     "enroll_students": forms.ENROLL_STUDENTS_SQL, "assign_cards": forms.ASSIGN_CARDS_SQL,
+    "nightly_reports": exports.NIGHTLY_REPORTS_SQL,
     "early_leave_days": patterns.EARLY_LEAVE_DAYS_SQL,
     "cohort_lateness_by_weekday": patterns.COHORT_LATENESS_BY_WEEKDAY_SQL,
     "reader_silent_days": patterns.READER_SILENT_DAYS_SQL,
