@@ -255,7 +255,7 @@ def card_presence(taps: DataFrame, cards: DataFrame, students: DataFrame, day: d
 def absentees(students: DataFrame, cards: DataFrame, taps: DataFrame, day: dt.date) -> DataFrame:
     """Students with no tap through their card on ``day``; students without a card are
     always listed, with a NULL uid.  Holidays and stored statuses are not consulted."""
-    day_uids = taps_between(taps, day, day + dt.timedelta(days=1)).select("uid")
+    day_uids = taps_between(taps, day, day + dt.timedelta(days=1)).select("uid").distinct()
     return (
         students.select("student_id", "name")
         .join(cards.filter(F.col("student_id").isNotNull()).select("student_id", "uid"), "student_id", "left")

@@ -134,7 +134,10 @@ def table_constraint_report(cards: DataFrame, students: DataFrame, classes: Data
         _repeated_rows(statuses, ["student_id", "day"], "status_key_repeated"),
         _repeated_rows(calendar, ["day"], "calendar_day_unique"),
         _repeated_rows(devices, ["device_id"], "device_id_unique"),
-        _count_rows(taps.select("uid").join(cards.select("uid"), "uid", "left_anti"), "tap_uid_unknown"),
+        # taps are counted per uid before the anti-join, so the join sees one row per uid
+        taps.groupBy("uid").agg(F.count(F.lit(1)).alias("n")).join(cards.select("uid"), "uid", "left_anti")
+        .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("violations"))
+        .select(F.lit("tap_uid_unknown").alias("rule"), "violations"),
     ]
     return reduce(DataFrame.unionByName, parts)
 
@@ -180,8 +183,8 @@ def case_twin_cards(cards: DataFrame, taps: DataFrame) -> DataFrame:
     c = cards.select("card_id", "uid", "student_id", ascii_upper("uid").alias("norm_uid"))
     twins = c.groupBy("norm_uid").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= 2).select("norm_uid")
     twin_cards = c.join(twins, "norm_uid", "inner")
-    tap_counts = taps.join(twin_cards.select("uid"), "uid", "left_semi").groupBy("uid").agg(
-        F.count(F.lit(1)).alias("taps"))
+    tap_counts = taps.groupBy("uid").agg(F.count(F.lit(1)).alias("taps")).join(
+        twin_cards.select("uid"), "uid", "left_semi")
     return twin_cards.join(tap_counts, "uid", "left").select(
         "norm_uid", "card_id", "uid", "student_id", F.coalesce("taps", F.lit(0)).cast("long").alias("taps"))
 
