@@ -169,8 +169,9 @@ UNION ALL SELECT 'online', (SELECT count(*) FROM dv WHERE online)
 
 
 def _timesheet_columns(policy: Policy) -> list:
-    in_m = micros_of_day("tin")
-    out_m = micros_of_day("tout")
+    """Formatted columns from ``tin``/``tout`` and their precomputed ``in_m``/``out_m``/``work_m``
+    (microseconds), so each time-of-day value is computed once per row."""
+    in_m, out_m = F.col("in_m"), F.col("out_m")
     late_after = policy.micros("timesheet_late_after")
     early_before = policy.micros("early_leave_before")
     early_until = policy.micros("early_leave_until")
@@ -181,10 +182,15 @@ def _timesheet_columns(policy: Policy) -> list:
         F.when(in_m > late_after, hms_of_duration(in_m - late_after)).otherwise("-").alias("late_by"),
         F.when(out_m < early_before, hms_of_duration(F.lit(early_until) - out_m)).otherwise("-").alias("early_leave"),
         F.when(out_m > overtime_after, hms_of_duration(out_m - overtime_after)).otherwise("-").alias("overtime"),
-        hms_of_duration(diff_micros("tin", "tout")).alias("worked"),
+        hms_of_duration(F.col("work_m")).alias("worked"),
     ]
 
 
+def _with_micros(df: DataFrame) -> DataFrame:
+    return df.select("*", micros_of_day("tin").alias("in_m"), micros_of_day("tout").alias("out_m"),
+                     diff_micros("tin", "tout").alias("work_m"))
+
+
 def timesheet(taps: DataFrame, cards: DataFrame, students: DataFrame, policy: Policy = DEFAULT_POLICY,
               by: str = "name") -> DataFrame:
     """Per name (or student id) and day over all history: check-in, check-out, lateness,
@@ -195,12 +201,11 @@ def timesheet(taps: DataFrame, cards: DataFrame, students: DataFrame, policy: Po
     """
     sd = student_days(taps, cards, students, policy, student_cols=("name",))
     if by == "name":
-        g = sd.groupBy("name", "day").agg(F.min("first_tap").alias("tin"), F.max("last_tap").alias("tout"))
+        g = _with_micros(sd.groupBy("name", "day").agg(F.min("first_tap").alias("tin"), F.max("last_tap").alias("tout")))
         return g.select("day", "name", *_timesheet_columns(policy)).orderBy(F.desc("day"), "name")
     if by == "id":
-        g = sd.groupBy("student_id", "day", "name").agg(
-            F.min("first_tap").alias("tin"), F.max("last_tap").alias("tout")
-        )
+        g = _with_micros(sd.groupBy("student_id", "day", "name").agg(
+            F.min("first_tap").alias("tin"), F.max("last_tap").alias("tout")))
         return g.select("student_id", "day", "name", *_timesheet_columns(policy)).orderBy(
             F.desc("day"), "name", "student_id"
         )

@@ -73,15 +73,17 @@ def resolve_taps(taps: DataFrame, cards: DataFrame, students: DataFrame, keep: s
     )
 
 
-def daily_card_taps(taps: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """One row per (uid, day) with first and last tap, tap count and last tap from the check-out cut-off."""
+def daily_card_taps(taps: DataFrame, policy: Policy = DEFAULT_POLICY, counts: bool = True,
+                    checkout: bool = True) -> DataFrame:
+    """One row per (uid, day) with first and last tap, and optionally the tap count and the
+    last tap from the check-out cut-off (left out when a report does not need them)."""
     cut = policy.micros("checkout_from")
-    return taps.groupBy("uid", F.to_date("tap_ts").alias("day")).agg(
-        F.min("tap_ts").alias("first_tap"),
-        F.max("tap_ts").alias("last_tap"),
-        F.count(F.lit(1)).alias("taps"),
-        F.max(F.when(micros_of_day("tap_ts") >= cut, F.col("tap_ts"))).alias("last_after_cutoff"),
-    )
+    aggs = [F.min("tap_ts").alias("first_tap"), F.max("tap_ts").alias("last_tap")]
+    if counts:
+        aggs.append(F.count(F.lit(1)).alias("taps"))
+    if checkout:
+        aggs.append(F.max(F.when(micros_of_day("tap_ts") >= cut, F.col("tap_ts"))).alias("last_after_cutoff"))
+    return taps.groupBy("uid", F.to_date("tap_ts").alias("day")).agg(*aggs)
 
 
 def owners(cards: DataFrame, students: DataFrame, student_cols=("name", "class_id", "major_id")) -> DataFrame:
@@ -94,9 +96,10 @@ def owners(cards: DataFrame, students: DataFrame, student_cols=("name", "class_i
 
 
 def student_days(taps: DataFrame, cards: DataFrame, students: DataFrame, policy: Policy = DEFAULT_POLICY,
-                 student_cols=("name", "class_id", "major_id")) -> DataFrame:
-    """Per (student, day) with a tap through the student's own card: first/last tap and tap count."""
-    daily = daily_card_taps(taps, policy)
+                 student_cols=("name", "class_id", "major_id"), counts: bool = False) -> DataFrame:
+    """Per (student, day) with a tap through the student's own card: first and last tap (and the
+    tap count with ``counts``)."""
+    daily = daily_card_taps(taps, policy, counts=counts, checkout=False)
     return daily.join(owners(cards, students, student_cols), "uid", "inner")
 
 
@@ -113,10 +116,10 @@ def daily_first_last(taps: DataFrame, cards: DataFrame, students: DataFrame, by:
     """First and last tap and tap count per student (``by='id'``) or per name (``by='name'``,
     namesakes merged) and day over the whole history."""
     if by == "id":
-        return student_days(taps, cards, students, student_cols=()).select(
+        return student_days(taps, cards, students, student_cols=(), counts=True).select(
             "student_id", "day", "first_tap", "last_tap", "taps")
     if by == "name":
-        return student_days(taps, cards, students, student_cols=("name",)).groupBy("name", "day").agg(
+        return student_days(taps, cards, students, student_cols=("name",), counts=True).groupBy("name", "day").agg(
             F.min("first_tap").alias("first_tap"), F.max("last_tap").alias("last_tap"),
             F.sum("taps").cast("long").alias("taps"))
     raise ValueError("by must be 'id' or 'name'")
