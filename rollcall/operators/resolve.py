@@ -49,6 +49,33 @@ GROUP BY c.student_id, CAST(t.tap_ts AS DATE)
 """
 
 
+def hot_keys(df: DataFrame, key: str, share: float = 0.01, fraction: float = 0.01, seed: int = 7) -> list:
+    """Keys holding at least ``share`` of the rows, estimated from a seeded sample.
+
+    At most about ``1 / share`` keys qualify, so the list is small by construction."""
+    sample = df.select(key).sample(withReplacement=False, fraction=fraction, seed=seed)
+    counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    total = sample.select(F.count(F.lit(1))).scalar()
+    rows = counts.filter((F.col("n") >= total * F.lit(share)) & (F.col("n") >= 2) & F.col(key).isNotNull()).collect()
+    return [r[key] for r in rows]
+
+
+def split_hot_join(big: DataFrame, small: DataFrame, key: str, how: str, share: float = 0.01) -> DataFrame:
+    """``big.join(small, key, how)`` with hot keys of ``big`` split off.
+
+    Rows of keys holding at least ``share`` of ``big`` join a broadcast of only those keys'
+    rows of ``small`` (at most about ``1 / share`` keys, each with its few matching rows),
+    so no task receives a hot key whole; the other rows take the ordinary join.  Every row
+    is kept: a hot key the sample misses simply takes the ordinary path."""
+    hot = hot_keys(big, key, share)
+    if not hot:
+        return big.join(small, key, how)
+    is_hot = F.col(key).isin(hot)
+    hot_part = big.filter(is_hot).join(F.broadcast(small.filter(is_hot)), key, how)
+    rest = big.filter(~is_hot | F.col(key).isNull()).join(small.filter(~is_hot | F.col(key).isNull()), key, how)
+    return hot_part.unionByName(rest)
+
+
 def resolve_taps(taps: DataFrame, cards: DataFrame, students: DataFrame, keep: str = "registered") -> DataFrame:
     """Attach card and owner to every tap.
 
@@ -56,17 +83,19 @@ def resolve_taps(taps: DataFrame, cards: DataFrame, students: DataFrame, keep: s
     keeps taps of any known card (owner columns NULL when free) and ``'all'`` keeps
     every tap.  Columns: tap_id, uid, device_id, tap_ts, tap_date, card_id,
     student_id, name, class_id, major_id.
-    """
+
+    Cards are joined to their owners first, so taps meet one card table in a single join
+    on uid, with hot uids (a staff test card) split off (see ``split_hot_join``)."""
     if keep not in KEEP_MODES:
         raise ValueError(f"keep must be one of {KEEP_MODES}")
     c = cards.select("card_id", "uid", "student_id")
     s = students.select("student_id", "name", "class_id", "major_id")
     if keep == "assigned":
-        out = taps.join(c.filter(F.col("student_id").isNotNull()), "uid", "inner").join(s, "student_id", "inner")
-    elif keep == "registered":
-        out = taps.join(c, "uid", "inner").join(s, "student_id", "left")
+        card_info = c.filter(F.col("student_id").isNotNull()).join(s, "student_id", "inner")
+        out = split_hot_join(taps, card_info, "uid", "inner")
     else:
-        out = taps.join(c, "uid", "left").join(s, "student_id", "left")
+        card_info = c.join(s, "student_id", "left")
+        out = split_hot_join(taps, card_info, "uid", "inner" if keep == "registered" else "left")
     return out.select(
         "tap_id", "uid", "device_id", "tap_ts", F.to_date("tap_ts").alias("tap_date"),
         "card_id", "student_id", "name", "class_id", "major_id",

@@ -52,3 +52,25 @@ def test_partitioned_history_prunes_days(spark, sf0001, scratch):
     assert "PartitionFilters: [isnotnull(tap_date" in plan and "2024-12-12" in plan
     assert sorted(map(tuple, board.collect())) == sorted(map(tuple, daily.presence_board(taps, cards, students,
                                                                                           day).collect()))
+
+
+def test_hot_card_is_split_off_and_rows_are_kept(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from rollcall.operators.resolve import hot_keys, resolve_taps
+    from rollcall.sources.tables import read_table
+
+    taps, cards, students = (read_table(spark, sf001, n) for n in ("taps", "cards", "students"))
+    hot = hot_keys(taps, "uid")
+    assert "3B92DC15" in hot and len(hot) <= 100
+    for keep, how in (("registered", "inner"), ("all", "left")):
+        got = resolve_taps(taps, cards, students, keep)
+        plain = taps.join(cards.select("card_id", "uid", "student_id").join(
+            students.select("student_id", "name", "class_id", "major_id"), "student_id", "left"), "uid", how)
+        assert got.count() == plain.count() == (taps.count() if keep == "all" else
+                                                taps.join(cards.select("uid"), "uid", "left_semi").count())
+        cols = ["tap_id", "card_id", "student_id", "name"]
+        assert sorted(map(tuple, got.select(*cols).collect()), key=repr) == sorted(
+            map(tuple, plain.select(*cols).collect()), key=repr)
+    plan = _plan(resolve_taps(taps, cards, students, "registered"))
+    assert "BroadcastHashJoin" in plan and "Union" in plan
