@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 from rollcall.functions.clock import hms, micros_of_day, utc_hour
 from rollcall.operators import daily, ingest, merges
 from rollcall.operators.registry import device_status
+from rollcall.operators.resolve import split_hot_join
 from rollcall.plans.store import TableStore
 from rollcall.policy import DEFAULT_POLICY, Policy
 from rollcall.sources.tables import SCHEMAS, read_table
@@ -68,7 +69,7 @@ def feed_messages(parsed: DataFrame, cards: DataFrame, students: DataFrame) -> D
               .join(students.select("student_id", F.col("name").alias("nama")), "student_id", "inner")
               .select("uid", "nama"))
     acc = parsed.filter(F.col("outcome") == "accepted").select("received_at", "uid", "device_id", "waktu")
-    out = acc.join(owners, "uid", "left")
+    out = split_hot_join(acc, owners, "uid", "left")
     message = F.to_json(F.struct("uid", "nama", "device_id", "waktu"), {"ignoreNullFields": "false"})
     return out.select("received_at", "uid", "nama", "device_id", "waktu", message.alias("message"))
 
