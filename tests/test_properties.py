@@ -71,3 +71,43 @@ def test_month_recap_equals_range_recap_and_storing_is_idempotent(spark, rows):
         b = recap.range_recap(stored, g["students"], g["classes"], g["majors"], dt.date(2024, month, 1),
                               dt.date(2024, month, last)).collect()
         assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+NIS_POOL = ["N1", "N2", "N3", "N4", "N5"]
+form_lists = st.lists(
+    st.tuples(st.sampled_from(["create", "update"]), st.sampled_from([1, 2, 3, 9]), st.sampled_from(NIS_POOL),
+              st.sampled_from(["1", "2", " 1", "x", "07"]), st.sampled_from(["", "100", "101", "102", "abc"])),
+    min_size=1, max_size=12)
+
+
+@SETTINGS
+@given(rows=form_lists)
+def test_form_rounds_equal_row_by_row(spark, rows):
+    # made-up forms over a tiny pool of student numbers, so numbers pass along chains
+    import reference_sim
+    from rollcall.operators import forms
+    from rollcall.sources.tables import SCHEMAS
+
+    t0 = dt.datetime(2024, 1, 1)
+    students = spark.createDataFrame(
+        [(i, f"N{i}", f"s{i}", "L", None, None, "", "", "", "aktif", 1, 1, t0, t0) for i in (1, 2, 3)],
+        SCHEMAS["students"])
+    cards = spark.createDataFrame([(100, "U0", 1, t0, t0), (101, "U1", None, t0, t0), (102, "U2", 2, t0, t0)],
+                                  SCHEMAS["cards"])
+    classes = spark.createDataFrame([(1, "X"), (7, "Y")], SCHEMAS["classes"])
+    majors = spark.createDataFrame([(1, "IPA"), (2, "IPS")], SCHEMAS["majors"])
+    data = [(seq, action, None if action == "create" else sid, nis, "n", "L", "", "", "", "", "", "", cref, "1", card)
+            for seq, (action, sid, nis, cref, card) in enumerate(rows, start=1)]
+    fs = spark.createDataFrame(data, SCHEMAS["student_forms"])
+    outcomes, table, new_cards, _ = forms.apply_forms(students, cards, fs, classes, majors, dt.datetime(2024, 1, 2))
+    py_students = {i: {"nis": f"N{i}", "name": f"s{i}", "gender": "L", "address": "", "guardian": "", "phone": "",
+                       "status": "aktif", "class_id": 1, "major_id": 1} for i in (1, 2, 3)}
+    want, w_students, w_cards = reference_sim.apply_forms(py_students, {100: 1, 101: None, 102: 2},
+                                                          [dict(zip(SCHEMAS["student_forms"].fieldNames(), d))
+                                                           for d in data], {1, 7}, {1, 2})
+    assert {r.seq: r.outcome for r in outcomes.collect()} == want
+    assert sorted((r.nis, r.class_id) for r in table.collect()) == sorted(
+        (v["nis"], v["class_id"]) for v in w_students.values())
+    nis_of = {r.student_id: r.nis for r in table.collect()}
+    assert {r.card_id: nis_of.get(r.student_id) for r in new_cards.collect()} == {
+        k: (w_students[v]["nis"] if v is not None else None) for k, v in w_cards.items()}
