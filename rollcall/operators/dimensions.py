@@ -68,8 +68,10 @@ def merge_dimension(dim: DataFrame, changes: DataFrame, students: DataFrame, id_
     deletes_first = c.filter((F.col("op") == "delete") & F.col("eligible")).select(
         F.col("id").alias("gone_id"), F.col("seq").alias("gone_seq"))
     # a rename or delete of a row that an earlier successful delete removed finds nothing
-    c = c.join(deletes_first, (F.col("gone_id") == F.col("id")) & (F.col("gone_seq") < F.col("seq")), "left") \
-        .withColumn("eligible", F.col("eligible") & F.col("gone_seq").isNull()).drop("gone_id", "gone_seq").distinct()
+    gone = (c.select("seq", "id").join(deletes_first, (F.col("gone_id") == F.col("id")) & (F.col("gone_seq") < F.col("seq")))
+            .select("seq").distinct().withColumn("_gone", F.lit(True)))
+    c = (c.join(gone, "seq", "left").withColumn("_gone", F.coalesce("_gone", F.lit(False)))
+         .withColumn("eligible", F.col("eligible") & ~F.col("_gone")))
     has_dir = bool(changes.sparkSession.sparkContext.getCheckpointDir())
     ok = c.withColumn("success", F.col("eligible"))
     prev = None
@@ -86,7 +88,7 @@ def merge_dimension(dim: DataFrame, changes: DataFrame, students: DataFrame, id_
     outcome = (F.when(F.col("success"), F.when(F.col("op") == "insert", "inserted")
                       .when(F.col("op") == "rename", "renamed").otherwise("deleted"))
                .when((F.col("op") == "insert") & (F.coalesce(F.col("name"), F.lit("")) == ""), "empty_name")
-               .when(F.col("op").isin("rename", "delete") & F.col("_exists").isNull(), "not_found")
+               .when(F.col("op").isin("rename", "delete") & (F.col("_exists").isNull() | F.col("_gone")), "not_found")
                .when((F.col("op") == "delete") & F.col("_used").isNotNull(), "in_use")
                .when(F.col("op") == "delete", "not_found")
                .otherwise("duplicate_name"))

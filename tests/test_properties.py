@@ -111,3 +111,31 @@ def test_form_rounds_equal_row_by_row(spark, rows):
     nis_of = {r.student_id: r.nis for r in table.collect()}
     assert {r.card_id: nis_of.get(r.student_id) for r in new_cards.collect()} == {
         k: (w_students[v]["nis"] if v is not None else None) for k, v in w_cards.items()}
+
+
+change_lists = st.lists(
+    st.tuples(st.sampled_from(["insert", "rename", "delete"]), st.sampled_from([1, 2, 3, 99]),
+              st.sampled_from(["A", "B", "C", "D", ""])),
+    min_size=1, max_size=10)
+
+
+@SETTINGS
+@given(rows=change_lists)
+def test_dimension_rounds_equal_row_by_row(spark, rows):
+    # made-up class changes over a tiny pool of names, so renames free names for later inserts;
+    # id 99 never exists (changes to rows inserted by the same change table are out of scope)
+    from test_models import reference_merge
+    from rollcall.operators.dimensions import merge_dimension
+    from rollcall.sources.tables import SCHEMAS
+
+    t0 = dt.datetime(2024, 1, 1)
+    classes = spark.createDataFrame([(1, "A"), (2, "B"), (3, "C")], SCHEMAS["classes"])
+    students = spark.createDataFrame([(9, "n", "x", "L", None, None, None, None, None, "aktif", 1, 1, t0, t0)],
+                                     SCHEMAS["students"])
+    changes = [(seq, op, None if op == "insert" else rid, None if op == "delete" else name)
+               for seq, (op, rid, name) in enumerate(rows, start=1)]
+    ch = spark.createDataFrame(changes, "seq long, op string, id long, name string")
+    table, outcomes = merge_dimension(classes, ch, students)
+    names, want, _ = reference_merge({1: "A", 2: "B", 3: "C"}, changes, {1})
+    assert {r.seq: r.outcome for r in outcomes.collect()} == want
+    assert sorted(r.class_name for r in table.collect()) == sorted(names.values())
