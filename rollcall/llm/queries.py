@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .decontamination import contamination
+from .language import identify_language, language_profiles
+from .packing import pack
+from .secret_scan import scan_secrets, span_report
 from .similarity_join import link_similar
 
 
@@ -22,3 +25,25 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that repeat passages of the evaluation benchmark, with the share of their words."""
     found = contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", "n_items", F.sha2(F.concat_ws(",", F.array_sort("items")), 256).alias("items_sha256"), "contaminated")
+
+
+def _fold(folds: int) -> Column:
+    """A document's fold, from its id alone."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    docs = _table(spark, folder, "documents")
+    found = identify_language(docs, language_profiles(docs.filter(_fold(4) != 2)))
+    return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in documents, with copied examples told apart by their number of sources."""
+    return span_report(scan_secrets(_table(spark, folder, "documents")))
+
+
+def length_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Batches of documents for a byte-level model, whose tokens are UTF-8 bytes and an end."""
+    return pack(_table(spark, folder, "documents"), F.octet_length("text") + 1)

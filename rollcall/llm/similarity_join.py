@@ -4,9 +4,10 @@ The join is exact.  An n-gram that few texts hold is a key by itself; frequent n
 passages, large groups of near copies) are keys only as pairs.  Three facts make that complete
 for a similarity s, where a text of n n-grams shares at least s * n of them with any partner:
 
-- Single keys are taken from one fixed part of the hash space.  A text with more than (1 - s) * n
-  rare n-grams there shares one of them with each partner, whatever the partner holds.
-- Two texts that both have fewer are found by pairs.  Their prefixes in hash order are extended,
+- Single keys are taken from one fixed part of the hash space.  A text with more rare n-grams there
+  than it can lack in a partner shares one of them with it, whatever the partner holds.  The larger
+  text of a pair lacks at most (1 - s) * n, the smaller one (1 - s) / (1 + s) * n.
+- Pairs where both have fewer are found by pairs of n-grams.  Prefixes in hash order are extended,
   and dealt into groups, until the n-grams beyond one per group outnumber those a partner can
   lack; the texts then share two n-grams of one group.
 - In the groups of one pair key each text is first compared with one text only; what is still in
@@ -166,6 +167,12 @@ def _verified(pairs: DataFrame, sets: DataFrame, s: Fraction) -> DataFrame:
     return sized.join(x.drop("n_a"), "a").join(y.drop("n_b"), "b").select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
 
 
+def _placed(pair_keys: DataFrame, component: DataFrame) -> DataFrame:
+    """The pair keys with the component that each text has so far."""
+    return pair_keys.join(component.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
+        "component", F.coalesce("component", "set_key"))
+
+
 def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5,
                  similarity: Fraction = Fraction(4, 5)) -> DataFrame:
     """One row per row of ``docs``: its id, ``n_shingles``, ``component_id`` and ``n_links``.
@@ -185,7 +192,8 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     nodes = tables.keep(distinct.join(often, "set_key", "left").select(
         "set_key", "id", "n", (F.col("single") - F.coalesce("often", F.lit(0))).alias("rare")))
     lacking = F.col("n") - F.ceil(F.col("n") * s.numerator / s.denominator)
-    poor = nodes.filter((F.col("n") > 1) & (F.col("rare") <= lacking)).select("set_key")
+    poor = nodes.filter((F.col("n") > 1) & (F.col("rare") <= lacking)).select(
+        "set_key", "n", (F.col("rare") * (s.numerator + s.denominator) <= F.col("n") * (s.denominator - s.numerator)).alias("small"))
 
     # A pair lacks at most (1 - s) / (1 + s) of both sizes; more rare keys on one side only rule it out.
     a, b = (nodes.select(F.col("set_key").alias(x), F.col("n").alias(f"n_{x}"), F.col("rare").alias(f"rare_{x}")) for x in "ab")
@@ -194,7 +202,7 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         (F.col("rare_a") - F.col("shared") <= F.col("n_a") - overlap)
         & (F.col("rare_b") - F.col("shared") <= F.col("n_b") - overlap)).select("a", "b"))
 
-    wanted = poor.union(candidates.select("a")).union(candidates.select("b")).distinct()
+    wanted = poor.select("set_key").union(candidates.select("a")).union(candidates.select("b")).distinct()
     ids = nodes.join(wanted, "set_key", "left_semi").select(F.col("id").alias(id_col))
     known = tables.keep(_with_sets(semi_join(docs.select(id_col, text_col), ids, id_col), id_col, text_col, size, whole=True)
                         .join(wanted, "set_key", "left_semi").dropDuplicates(["set_key"]).select("set_key", "n", "hashes"))
@@ -205,18 +213,31 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                 keys = _pair_keys(np.frombuffer(ngrams.as_buffer(), np.uint64), s).view(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.full(len(keys), node))], ["key", "set_key"])
 
-    pair_keys = tables.keep(known.join(poor, "set_key", "left_semi").select("set_key", "hashes").mapInArrow(keyed, "key long, set_key long"))
-    least = pair_keys.groupBy("key").agg(F.min("set_key").alias("a"), F.max("set_key").alias("z")).filter("a < z")
-    stars = pair_keys.join(least, "key").filter("set_key != a").select("a", F.col("set_key").alias("b"))
-    links = tables.keep(_verified(candidates.union(stars).distinct(), known, s))
-    component = connected_components(links, tables)
-
-    placed = pair_keys.join(component.withColumnRenamed("node", "set_key"), "set_key", "left").select(
-        "key", "set_key", F.coalesce("component", "set_key").alias("component"))
-    apart = placed.join(placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("z"))
-                        .filter("a < z").select("key"), "key")
-    across = apart.select("key", F.col("set_key").alias("a"), F.col("component").alias("of_a")).join(
-        apart.select("key", F.col("set_key").alias("b"), F.col("component").alias("of_b")), "key").filter("of_a < of_b").select("a", "b").distinct()
+    pair_keys = tables.keep(known.join(poor, "set_key", "left_semi").select("set_key", "hashes").mapInArrow(keyed, "key long, set_key long")
+                            .join(poor, "set_key"))
+    links = tables.keep(_verified(candidates, known, s))
+    component, total, rounds = connected_components(links, tables), links.count(), 0
+    while True:  # each text of a key against one other, until that links hardly any more
+        rounds += 1
+        placed = _placed(pair_keys, component)
+        pivot = placed.groupBy("key").agg(
+            F.min(F.struct(~F.col("small"), F.xxhash64("set_key", F.lit(rounds)), "set_key", "component")).alias("pivot"),
+            F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high and not pivot.col1").select(
+            "key", F.col("pivot.set_key").alias("a"), F.col("pivot.component").alias("of_a"))
+        found = tables.keep(_verified(placed.join(pivot, "key").filter("component != of_a").select("a", F.col("set_key").alias("b")).distinct(), known, s))
+        new = found.count()
+        if new:
+            links, total = links.union(found), total + new
+            component = connected_components(links, tables)
+        if new * 50 <= total:
+            break
+    placed = _placed(pair_keys, component)
+    apart = placed.join(placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.bool_or("small").alias("any"))
+                        .filter("low < high and any").select("key"), "key")
+    x, y = apart.filter("small").alias("x"), apart.alias("y")
+    across = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component")) & (F.col("x.n") <= F.col("y.n"))
+                    & (F.col("x.n") * s.denominator >= F.col("y.n") * s.numerator)).select(
+        F.least("x.set_key", "y.set_key").alias("a"), F.greatest("x.set_key", "y.set_key").alias("b")).distinct()
     late = tables.keep(_verified(across, known, s))
     if not late.isEmpty():
         links = links.union(late)
