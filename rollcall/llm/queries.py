@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .decontamination import contamination
+from .fingerprints import fingerprint_edits
 from .language import identify_language, language_profiles
 from .packing import pack
 from .secret_scan import scan_secrets, span_report
 from .similarity_join import link_similar
+from .tables import SharedTables
+from .token_counts import count_tokens
+from .token_files import read_token_files, write_token_files
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -47,3 +53,20 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def length_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Batches of documents for a byte-level model, whose tokens are UTF-8 bytes and an end."""
     return pack(_table(spark, folder, "documents"), F.octet_length("text") + 1)
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document, and whether it is longer than a context of 2,048."""
+    return count_tokens(_table(spark, folder, "documents"), f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+
+
+def document_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the token ids of all documents, reads them back and reports each document's place and checksum."""
+    path = SharedTables(spark).path("token-ids")
+    write_token_files(_table(spark, folder, "documents"), path, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", end_id=2)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle fingerprints of all documents, with their likeness to an edited text and to the next document."""
+    return fingerprint_edits(_table(spark, folder, "documents"))

@@ -20,6 +20,10 @@ class SharedTables:
         self._root = f"{root.rstrip('/')}/corpus-{uuid.uuid4().hex}"
         self._written: dict[int, str] = {}
 
+    def path(self, name: str) -> str:
+        """A folder of this object's own for files in another format."""
+        return f"{self._root}/{name}"
+
     def keep(self, df: DataFrame) -> DataFrame:
         path = f"{self._root}/{len(self._written)}-{uuid.uuid4().hex[:8]}"
         df.write.parquet(path)
