@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from .decontamination import contamination
 from .fingerprints import fingerprint_edits
 from .language import identify_language, language_profiles
+from .language_model import score_texts
 from .packing import pack
 from .secret_scan import scan_secrets, span_report
 from .similarity_join import link_similar
 from .tables import SharedTables
 from .token_counts import count_tokens
 from .token_files import read_token_files, write_token_files
+from .toxicity import learn_toxicity, score_toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -70,3 +72,16 @@ def document_token_ids(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Merkle fingerprints of all documents, with their likeness to an edited text and to the next document."""
     return fingerprint_edits(_table(spark, folder, "documents"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, learned from four fifths of the labels."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    found = score_toxicity(docs, learn_toxicity(docs, labels.filter(_fold(5) != 0)))
+    return found.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", "predicted")
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probabilities of all documents under a model of four fifths of them."""
+    found = score_texts(_table(spark, folder, "documents"), training=_fold(5) != 1)
+    return found.withColumn("held_out", _fold(5) == 1).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -44,8 +44,13 @@ def _listed(spans: Column) -> Column:
     return F.concat_ws(",", F.transform(F.array_sort(spans), lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))))
 
 
+def _row_key(identity: Column, text: Column, owner: Column) -> Column:
+    return F.xxhash64(identity, F.coalesce(text.cast("string"), F.lit("")), F.coalesce(owner.cast("string"), F.lit("")))
+
+
 def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source") -> DataFrame:
-    """One row per row of ``docs``: its id, ``base`` and ``added`` spans and ``n_copied``.
+    """One row per row of ``docs``: its id, ``row`` (a hash of its id, text and owner), ``base`` and
+    ``added`` spans and ``n_copied``.
 
     Base spans are all matches of ``BASE_KINDS``.  Mixed strings outside of them are added when fewer
     than ``SHARED_BY`` owners hold the same string anywhere in ``docs``; ``n_copied`` counts the base
@@ -56,7 +61,7 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     base = F.concat(*(_spans(F.col("text"), kind, k, *rest) for k, (kind, *rest) in enumerate(BASE_KINDS)))
     rows = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.coalesce(F.col(owner_col).cast("string"), F.lit("")).alias("owner"))
     rows = SharedTables(docs.sparkSession).keep(rows.select(
-        "id", "owner", F.xxhash64("id", "text", "owner").alias("row"), base.alias("base"), _spans(F.col("text"), "mixed", 3, MIXED, 0, 20).alias("mixed")))
+        "id", "owner", _row_key(F.col("id"), F.col("text"), F.col("owner")).alias("row"), base.alias("base"), _spans(F.col("text"), "mixed", 3, MIXED, 0, 20).alias("mixed")))
     outside = F.filter("mixed", lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
     rows = rows.withColumn("mixed", outside)
     spans = rows.filter("size(base) + size(mixed) > 0").dropDuplicates(["row"]).select("row", "owner", F.explode(F.concat("base", "mixed")).alias("span")).select(
@@ -66,7 +71,7 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     marked = spans.join(copied.select("value"), "value", "left_semi").groupBy("row").agg(F.collect_set("span").alias("copied"))
     none = F.array().cast(_SPAN)
     return rows.join(marked, "row", "left").select(
-        F.col("id").alias(id_col), "base", F.array_except("mixed", F.coalesce("copied", none)).alias("added"),
+        F.col("id").alias(id_col), "row", "base", F.array_except("mixed", F.coalesce("copied", none)).alias("added"),
         F.size(F.array_intersect("base", F.coalesce("copied", none))).cast("long").alias("n_copied"))
 
 
@@ -80,13 +85,13 @@ def span_report(found: DataFrame, id_col: str = "doc_id") -> DataFrame:
 
 def mask_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source", mask: str = "[secret]") -> DataFrame:
     """``docs`` with every span that ``scan_secrets`` finds replaced by ``mask``; overlapping spans become one.
-    Ids must be unique; a null id's text is masked by its base spans only."""
-    found = scan_secrets(docs, id_col, text_col, owner_col).select(F.col(id_col).alias("_id"), F.array_sort(F.concat("base", "added")).alias("_spans"))
-    found = found.filter("size(_spans) > 0").dropDuplicates(["_id"])
+    All rows and columns stay; null texts stay null."""
+    found = scan_secrets(docs, id_col, text_col, owner_col).select(F.col("row").alias("_row"), F.array_sort(F.concat("base", "added")).alias("_spans"))
+    found = found.filter("size(_spans) > 0").dropDuplicates(["_row"])
     text = F.col(text_col)
     state = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
     masked = F.aggregate("_spans", state, lambda s, x: F.when(x["start"] < s["at"], F.struct(F.greatest(s["at"], x["end"]).alias("at"), s["out"].alias("out"))).otherwise(
         F.struct(x["end"].alias("at"), F.concat(s["out"], F.substring(text, (s["at"] + 1).cast("int"), (x["start"] - s["at"]).cast("int")), F.lit(mask)).alias("out"))),
         lambda s: F.concat(s["out"], F.substring(text, (s["at"] + 1).cast("int"), F.lit(2**31 - 1))))
-    return docs.join(found, docs[id_col] == found["_id"], "left").select(
+    return docs.join(found, _row_key(docs[id_col], docs[text_col], docs[owner_col]) == found["_row"], "left").select(
         *(F.when(F.col("_spans").isNull(), text).otherwise(masked).alias(c) if c == text_col else docs[c] for c in docs.columns))

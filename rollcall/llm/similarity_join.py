@@ -253,3 +253,14 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
         F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"),
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
+
+
+def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs``, all columns as they are, with one document of each group that ``link_similar`` finds: the one
+    with the smallest id.  Documents without words stay, as do rows without an id."""
+    found = link_similar(docs.filter(F.col(id_col).isNotNull()), id_col, text_col)
+    found = SharedTables(docs.sparkSession).keep(found)
+    kept = semi_join(docs, found.filter(F.col("component_id") == F.col(id_col)), id_col)
+    if found.groupBy(id_col).count().filter("count > 1").isEmpty():
+        return kept.union(docs.filter(F.col(id_col).isNull()))
+    return kept.dropDuplicates([id_col, text_col]).union(docs.filter(F.col(id_col).isNull()))

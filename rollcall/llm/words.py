@@ -56,9 +56,10 @@ def _power_table(base: int, length: int) -> np.ndarray:
     return table
 
 
-def hashed_words(texts: list[bytes | None], word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def hashed_words(texts: list[bytes | None], word_bytes: np.ndarray, beginning: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of ``texts`` with A-Z lower-cased, and offsets: the words of text i are
-    ``hashes[offsets[i]:offsets[i + 1]]``.  A null text has no words."""
+    ``hashes[offsets[i]:offsets[i + 1]]``.  A null text has no words.  With ``beginning``, only that many
+    bytes of each word count."""
     data = np.frombuffer(b"\n".join([t or b"" for t in texts]) + b"\n", dtype=np.uint8)
     lengths = np.fromiter((len(t or b"") + 1 for t in texts), dtype=np.int64, count=len(texts))
     found, ends, at = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], 0
@@ -75,9 +76,10 @@ def hashed_words(texts: list[bytes | None], word_bytes: np.ndarray) -> tuple[np.
         inside[1:] = word_bytes[block]
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         first, behind = edges[0::2], edges[1::2]
+        upto = behind if beginning is None else np.minimum(behind, first + beginning)
         sums = np.zeros(len(block) + 1, dtype=np.uint64)
         np.cumsum(_BYTE_VALUES[block] * _power_table(_BASE, len(block))[:len(block)], out=sums[1:])
-        found.append(mix((sums[behind] - sums[first]) * _power_table(_INVERSE, len(block))[first]))
+        found.append(mix((sums[upto] - sums[first]) * _power_table(_INVERSE, len(block))[first]))
         ends.append(behind + at)
         at = stop
     offsets = np.zeros(len(texts) + 1, dtype=np.int64)
@@ -105,3 +107,32 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tupl
             if size >= SLICE_BYTES or i == len(texts) - 1:
                 yield batch.slice(start, i + 1 - start), texts[start:i + 1]
                 start, size = i + 1, 0
+
+
+class Tally:
+    """Sums of counts per key over many slices, with memory for the distinct keys only."""
+
+    def __init__(self, columns: int = 1):
+        self.keys, self.counts = np.empty(0, np.int64), np.empty((columns, 0), np.int64)
+        self._waiting: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        """``counts`` has one row per column and one entry per key; keys may repeat."""
+        self._waiting.append((keys, counts))
+        if sum(len(k) for k, _ in self._waiting) > max(1 << 20, len(self.keys)):
+            self.merge()
+
+    def merge(self) -> None:
+        keys = np.concatenate([self.keys, *(k for k, _ in self._waiting)])
+        counts = np.concatenate([self.counts, *(c for _, c in self._waiting)], axis=1)
+        self._waiting = []
+        self.keys, place = np.unique(keys, return_inverse=True)
+        self.counts = np.stack([np.bincount(place, c, len(self.keys)) for c in counts]).astype(np.int64)
+
+
+def looked_up(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """The place of each key in the sorted ``known``, or -1."""
+    if not len(known):
+        return np.full(len(keys), -1)
+    place = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+    return np.where(known[place] == keys, place, -1)
