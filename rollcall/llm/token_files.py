@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 BLOCK_IDS = 1 << 16
 #: Ids from which a chunk is closed; a longer document is a chunk by itself.
 CHUNK_IDS = 1 << 18
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 400_000
 
 CHUNKS = "part int, first long, n_ids long, doc_ids array<long>, lengths array<long>, planes array<binary>"
 
@@ -43,8 +43,8 @@ class WordEncoder(dict):
             self.clear()
         words = [text.split() for text in texts]
         new = list({w for own in words for w in own if w not in self})
-        for at in range(0, len(new), 20_000):
-            part = new[at:at + 20_000]
+        for at in range(0, len(new), 5_000):
+            part = new[at:at + 5_000]
             for word, found in zip(part, self._library.encode_batch_fast([w.decode() for w in part], add_special_tokens=False), strict=True):
                 self[word] = np.array(found.ids, "<u4").tobytes()
         return [b"".join(map(self.__getitem__, own)) for own in words]
