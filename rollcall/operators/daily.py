@@ -300,13 +300,15 @@ def default_cohort(classes: DataFrame, majors: DataFrame) -> DataFrame:
     )
 
 
-def in_default_cohort(students: DataFrame, classes: DataFrame, majors: DataFrame) -> DataFrame:
-    """Students of the default class and major (see ``default_cohort``).
+def in_default_cohort(students: DataFrame, classes: DataFrame, majors: DataFrame, class_id=None, major_id=None) -> DataFrame:
+    """Students of the given class and major; each that is not given is the default one (see
+    ``default_cohort``).
 
     The cohort is a one-row frame joined as a broadcast filter, so its ids are never
     pulled to the driver."""
     d = F.broadcast(default_cohort(classes, majors).select(
-        F.col("class_id").alias("_dc"), F.col("major_id").alias("_dm")))
+        (F.col("class_id") if class_id is None else F.lit(class_id)).alias("_dc"),
+        (F.col("major_id") if major_id is None else F.lit(major_id)).alias("_dm")))
     cond = (F.col("_dc").isNull() | (F.col("class_id") == F.col("_dc"))) & (
         F.col("_dm").isNull() | (F.col("major_id") == F.col("_dm")))
     return students.join(d, cond, "inner").drop("_dc", "_dm")
@@ -319,10 +321,7 @@ def monthly_arrivals(taps: DataFrame, cards: DataFrame, students: DataFrame, cla
     'LATE' from the arrival-list cut-off.  A class or major not given defaults to the
     lowest id, as the monthly page does.  Namesakes merge; days without taps have no row."""
     first, nxt = month_bounds(year, month)
-    if class_id is None and major_id is None:
-        cohort = in_default_cohort(students, classes, majors)
-    else:
-        cohort = in_cohort(students, class_id, major_id)
+    cohort = in_default_cohort(students, classes, majors, class_id, major_id)
     month_taps = taps_between(taps, first, nxt)
     days = student_days(month_taps, cards, cohort, policy, student_cols=("name",))
     late_from = policy.micros("arrivals_late_from")

@@ -50,7 +50,7 @@ def _name_conflicts(changes: DataFrame, ok: DataFrame, dim: DataFrame) -> DataFr
 
 
 def merge_dimension(dim: DataFrame, changes: DataFrame, students: DataFrame, id_col: str = "class_id",
-                    name_col: str = "class_name", max_rounds: int = 64):
+                    name_col: str = "class_name"):
     """Applies ``changes`` (seq, op, id, name) in seq order.
 
     Returns (new table with ``last_change``, per-change outcomes).  Outcomes: 'inserted',
@@ -75,7 +75,7 @@ def merge_dimension(dim: DataFrame, changes: DataFrame, students: DataFrame, id_
     has_dir = bool(changes.sparkSession.sparkContext.getCheckpointDir())
     ok = c.withColumn("success", F.col("eligible"))
     prev = None
-    for _ in range(max_rounds):
+    while True:  # each round settles at least the first unsettled change of every chain
         conflicts = _name_conflicts(c, ok.filter("success"), d)
         nxt = c.join(conflicts, "seq", "left").withColumn(
             "success", F.col("eligible") & F.col("conflict").isNull()).drop("conflict")

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from rollcall.functions.clock import month_name
 from rollcall.operators.grid import MONTHLY_GRID_EXPORT_SQL
 from rollcall.operators.merges import MATERIALIZE_STATUSES_SQL
-from rollcall.operators.recap import MONTHLY_RECAP_SQL, RANGE_RECAP_SQL
 from rollcall.operators.registry import STUDENT_ROSTER_SQL
 from rollcall.sinks.workbook import safe_part, write_cohort_tables, write_cohort_workbooks
 
@@ -26,19 +25,6 @@ RECAP_HEADERS = ["Nama", "Kelas", "Jurusan", "Hadir", "Telat", "Sakit", "Izin",
 ROSTER_HEADERS = ["NIS", "Nama", "JK", "Tempat Lahir", "Tanggal Lahir", "Alamat", "Wali", "No HP", "Status",
                   "Kelas", "Jurusan"]
 
-# DuckDB statement of the November 2024 recap export's manifest: one workbook per class and major
-EXPORT_MONTHLY_RECAP_SQL = "WITH r AS (" + MONTHLY_RECAP_SQL + """)
-SELECT class_name, major_name, 'report_November_2024_kelas_' || class_name || '_' || major_name || '.xlsx' AS file_name,
-  count(*) AS students
-FROM r GROUP BY class_name, major_name
-"""
-
-# DuckDB statement of the 2024-10-01 .. 2024-12-13 range recap export's manifest
-EXPORT_RANGE_RECAP_SQL = "WITH r AS (" + RANGE_RECAP_SQL + """)
-SELECT class_name, major_name, 'report_harian_2024-10-01_to_2024-12-13.xlsx' AS file_name, count(*) AS students
-FROM r GROUP BY class_name, major_name
-"""
-
 # DuckDB statement of the roster export's manifest (December 2024 label)
 EXPORT_ROSTER_SQL = "WITH r AS (" + STUDENT_ROSTER_SQL + """)
 SELECT class_name, major_name, 'detail_siswa_Desember_2024.xlsx' AS file_name, count(*) AS students

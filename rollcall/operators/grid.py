@@ -247,10 +247,10 @@ def attendance_grid(taps: DataFrame, cards: DataFrame, students: DataFrame, stat
     last = nxt - dt.timedelta(days=1)
     today = as_of.date() if isinstance(as_of, dt.datetime) else as_of
 
-    if variant == "view" and class_id is None and major_id is None:
+    if variant == "view" and (class_id is None or major_id is None):
         if classes is None or majors is None:
             raise ValueError("the view grid needs classes and majors to pick the default cohort")
-        cohort = in_default_cohort(students, classes, majors)
+        cohort = in_default_cohort(students, classes, majors, class_id, major_id)
     else:
         cohort = in_cohort(students, class_id, major_id)
 

@@ -22,7 +22,7 @@ from rollcall.functions.signing import signature_matches, signature_matches_batc
 OUTCOMES = ("accepted", "signature", "payload", "time")
 
 # accepted shape of the time text: date, one- or two-digit hour, optional fraction
-WAKTU_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
+WAKTU_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
 
 # fields of the request body
 BODY_FIELDS = ("uid", "device_id", "waktu")
@@ -182,10 +182,11 @@ def verify_signatures(requests: DataFrame, secret: str, key_in_plan: bool = True
     return requests.select("body", "signature", "received_at", check.alias("valid"))
 
 
-def _field(m, name: str):
-    entries = F.filter(F.map_entries(m), lambda e: F.lower(e["key"]) == F.lit(name))
-    value = F.try_element_at(entries, F.lit(-1))["value"]
-    present = F.size(entries) > 0
+def _field(m, keys, name: str):
+    """A field by its name in any letter case; of several spellings the last in the body counts."""
+    named = F.filter(keys, lambda k: F.lower(k) == F.lit(name))
+    value = F.try_element_at(m, F.try_element_at(named, F.lit(-1)))
+    present = F.size(named) > 0
     is_text = F.schema_of_variant(value) == F.lit("STRING")
     text = F.when(present, F.try_variant_get(value, "$", "string")).otherwise(F.lit(""))
     return present, is_text, text
@@ -197,15 +198,16 @@ def parse_requests(requests: DataFrame, secret: str) -> DataFrame:
     Columns: body, signature, received_at, outcome, uid, device_id, waktu (NULL under
     'signature' or 'payload'), tap_ts (the wall-clock time, NULL unless accepted)."""
     valid = signature_matches("body", "signature", secret)
-    v = F.try_parse_json(F.decode("body", "UTF-8"))
+    text = F.try_validate_utf8(F.col("body").cast("string"))  # NULL unless the bytes are UTF-8
+    v = F.try_parse_json(text)
     m = F.try_variant_get(v, "$", "map<string,variant>")
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)) & m.isNotNull()
     df = requests.select("body", "signature", "received_at", valid.alias("_valid"), m.alias("_m"),
-                         is_object.alias("_obj"))
+                         is_object.alias("_obj"), F.json_object_keys(text).alias("_keys"))
     types_ok = F.lit(True)
     fields = {}
     for name in BODY_FIELDS:
-        present, is_text, text = _field(F.col("_m"), name)
+        present, is_text, text = _field(F.col("_m"), F.col("_keys"), name)
         types_ok = types_ok & (~present | F.coalesce(is_text, F.lit(False)))
         fields[name] = text
     df = df.select("body", "signature", "received_at", "_valid", (F.col("_obj") & types_ok).alias("_decoded"),
@@ -264,13 +266,14 @@ def device_sightings(parsed: DataFrame) -> DataFrame:
             .groupBy("device_id").agg(F.max("received_at").alias("seen_at")))
 
 
-def touch_devices(devices: DataFrame, parsed: DataFrame | None = None, sightings: DataFrame | None = None) -> DataFrame:
+def touch_devices(devices: DataFrame, parsed: DataFrame | None = None, sightings: DataFrame | None = None,
+                  forward_only: bool = False) -> DataFrame:
     """Upserts each reader's last-seen time with the latest receive time of its accepted
-    requests; readers without accepted requests keep their row, new readers get new ids."""
+    requests, or with ``forward_only`` only where that is later; readers without accepted requests keep their row, new readers get new ids."""
     seen = device_sightings(parsed) if sightings is None else sightings
     merged = devices.select("id", "device_id", "last_seen").join(seen, "device_id", "full_outer")
     known = merged.filter(F.col("id").isNotNull()).select(
-        "id", "device_id", F.coalesce("seen_at", "last_seen").alias("last_seen"))
+        "id", "device_id", (F.greatest if forward_only else F.coalesce)("seen_at", "last_seen").alias("last_seen"))
     fresh = merged.filter(F.col("id").isNull()).select("device_id", F.col("seen_at").alias("last_seen"))
     fresh = assign_ids(fresh, "id", ["last_seen", "device_id"], max_id(devices, "id"))
     return known.unionByName(fresh.select("id", "device_id", "last_seen"))

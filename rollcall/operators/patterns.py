@@ -213,7 +213,7 @@ GROUP BY k.class_name, isodow(arr.day)
 # DuckDB statement of the school days of the term on which a reader recorded no tap
 READER_SILENT_DAYS_SQL = """
 WITH sd AS (""" + SCHOOL_DAYS_SQL + """),
-readers AS (SELECT DISTINCT device_id FROM taps),
+readers AS (SELECT device_id FROM taps UNION SELECT device_id FROM devices),
 busy AS (SELECT DISTINCT device_id, CAST(tap_ts AS DATE) AS day FROM taps)
 SELECT r.device_id, count(*) AS school_days,
   count(*) FILTER (WHERE b.day IS NULL) AS silent_days, max(CASE WHEN b.day IS NULL THEN sd.day END) AS last_silent_day
@@ -473,16 +473,31 @@ def cohort_lateness_by_weekday(taps: DataFrame, cards: DataFrame, students: Data
     )
 
 
-def reader_silent_days(spark: SparkSession, taps: DataFrame, calendar: DataFrame, start: dt.date,
-                       end: dt.date) -> DataFrame:
-    """Per reader seen in the tap history: the term's school days, those without any tap on
-    the reader, and the last such day - a maintenance list for broken or unplugged readers."""
+def _reader_days(spark: SparkSession, taps: DataFrame, devices: DataFrame, calendar: DataFrame, start: dt.date,
+                 end: dt.date) -> DataFrame:
+    """Every registered or tapped reader on every school day of the term, with ``busy`` set where it has a tap."""
     days = school_days(spark, calendar, start, end)
-    readers = taps.select("device_id").distinct()
+    readers = devices.select("device_id").union(taps.select("device_id")).distinct()
     busy = taps.select("device_id", F.to_date("tap_ts").alias("day")).distinct()
     grid = (readers.select("device_id", F.explode(F.sequence(F.lit(start), F.lit(end))).alias("day"))
             .join(F.broadcast(days), "day", "left_semi"))
-    marked = grid.join(busy.withColumn("busy", F.lit(True)), ["device_id", "day"], "left")
+    return grid.join(busy.withColumn("busy", F.lit(True)), ["device_id", "day"], "left")
+
+
+def reader_offline_spells(spark: SparkSession, taps: DataFrame, devices: DataFrame, calendar: DataFrame, start: dt.date,
+                          end: dt.date) -> DataFrame:
+    """Per reader, the longest runs of successive school days without a tap: first and last day and length."""
+    order = Window.partitionBy("device_id").orderBy("day")
+    numbered = _reader_days(spark, taps, devices, calendar, start, end).withColumn("_busy_before", F.count("busy").over(order))
+    return numbered.filter("busy is null").groupBy("device_id", "_busy_before").agg(
+        F.min("day").alias("start_day"), F.max("day").alias("end_day"), F.count(F.lit(1)).alias("school_days")).drop("_busy_before")
+
+
+def reader_silent_days(spark: SparkSession, taps: DataFrame, devices: DataFrame, calendar: DataFrame, start: dt.date,
+                       end: dt.date) -> DataFrame:
+    """Per registered or tapped reader: the term's school days, those without any tap on
+    the reader, and the last such day - a maintenance list for broken or unplugged readers."""
+    marked = _reader_days(spark, taps, devices, calendar, start, end)
     silent = F.col("busy").isNull()
     return marked.groupBy("device_id").agg(
         F.count(F.lit(1)).alias("school_days"), F.count_if(silent).alias("silent_days"),

@@ -106,9 +106,14 @@ def student_roster(students: DataFrame, classes: DataFrame, majors: DataFrame, c
     )
 
 
-def assignable_cards(cards: DataFrame, student_id: int) -> DataFrame:
-    """The cards an edit form offers one student: the student's own card, then every free card."""
-    own = cards.filter(F.col("student_id") == F.lit(student_id)).select(
-        "card_id", "uid", F.lit(True).alias("own"))
-    free = cards.filter(F.col("student_id").isNull()).select("card_id", "uid", F.lit(False).alias("own"))
-    return own.unionByName(free).select(F.lit(student_id).cast("long").alias("student_id"), "card_id", "uid", "own")
+def student_card_offer(students: DataFrame, cards: DataFrame, student_id: int | None = None) -> DataFrame:
+    """The cards an edit form offers one student: the student's own card first, then every free card.
+
+    Without ``student_id`` it is the lowest one that owns a card; an unknown student gets no rows."""
+    if student_id is None:
+        one = students.join(cards, "student_id", "left_semi").agg(F.min("student_id").alias("for_student")).filter("for_student is not null")
+    else:
+        one = students.filter(F.col("student_id") == student_id).select(F.col("student_id").alias("for_student")).limit(1)
+    offered = F.col("student_id").isNull() | (F.col("student_id") == F.col("for_student"))
+    return cards.join(F.broadcast(one), offered).select(
+        F.col("for_student").alias("student_id"), "card_id", "uid", F.col("student_id").isNotNull().alias("own")).orderBy(F.desc("own"))

@@ -346,7 +346,19 @@ def cohort_lateness_by_weekday(spark, root):
 def reader_silent_days(spark, root, term=TERM):
     """Per reader, the term's school days without any tap, for maintenance."""
     t = _t(spark, root)
-    return patterns.reader_silent_days(spark, t.taps, t.school_calendar, *term)
+    return patterns.reader_silent_days(spark, t.taps, t.devices, t.school_calendar, *term)
+
+
+def reader_offline_spells(spark, root, term=TERM):
+    """Per reader, runs of successive school days without a tap."""
+    t = _t(spark, root)
+    return patterns.reader_offline_spells(spark, t.taps, t.devices, t.school_calendar, *term)
+
+
+def student_card_offer(spark, root, student_id=None):
+    """The cards that one student's edit form offers; by default for the first student with a card."""
+    t = _t(spark, root)
+    return registry.student_card_offer(t.students, t.cards, student_id)
 
 
 # --- requests -----------------------------------------------------------------

@@ -53,9 +53,8 @@ def ingest_batch(store: TableStore, requests: DataFrame, batch_id: int, secret:
                  steps=INGEST_STEPS, stream: str = "ingest") -> None:
     """Ingests one batch of raw requests and commits every output together.
 
-    Card and reader snapshots are recomputed from the base tables and the running
-    per-uid / per-reader sightings, so the result is the same whatever the batch
-    order; taps are appended as a new load; rejects go to the quarantine."""
+    New cards and readers are added to the newest registries and keep the ids that they get
+    here; taps are appended as a new load; rejects go to the quarantine."""
     state = store.state()
     done = state.setdefault("batches", {}).setdefault(stream, [])
     if batch_id in done:
@@ -65,30 +64,11 @@ def ingest_batch(store: TableStore, requests: DataFrame, batch_id: int, secret:
     try:
         counts = {r["outcome"]: r["requests"] for r in ingest.outcome_counts(parsed).collect()}
         if "cards" in steps:
-            # only uids unknown to the base registry are kept; their earliest sighting is the
-            # creation time, and their ids follow the base registry's highest id
-            base_cards = read_table(spark, store.base_root, "cards")
-            if "max_card_id" not in state:
-                state["max_card_id"] = int(base_cards.select(F.coalesce(F.max("card_id"), F.lit(0))).first()[0])
-            seen = ingest.first_sightings(parsed).join(base_cards.select("uid"), "uid", "left_anti")
-            if "card_sightings" in state["tables"]:
-                seen = seen.unionByName(store.table("card_sightings", state)).groupBy("uid").agg(
-                    F.min("first_seen").alias("first_seen"))
-            state = store.write_snapshot("card_sightings", seen, state)
-            registered = ingest.register_cards(base_cards.limit(0), sightings=store.table("card_sightings", state),
-                                               base_id=state["max_card_id"])
-            state = store.write_overlay("cards", registered, ["uid"], state)
-        if "devices" in steps:
-            seen = ingest.device_sightings(parsed)
-            if "device_sightings" in state["tables"]:
-                seen = seen.unionByName(store.table("device_sightings", state)).groupBy("device_id").agg(
-                    F.max("seen_at").alias("seen_at"))
-            state = store.write_snapshot("device_sightings", seen, state)
-            sightings = store.table("device_sightings", state)
-            base_devices = read_table(spark, store.base_root, "devices")
-            touched = ingest.touch_devices(base_devices, sightings=sightings).join(
-                sightings.select("device_id"), "device_id", "left_semi")
-            state = store.write_overlay("devices", touched, ["device_id"], state)
+            cards = store.table("cards", state)
+            if not ingest.first_sightings(parsed).join(cards.select("uid"), "uid", "left_anti").isEmpty():
+                state = store.write_snapshot("cards", ingest.register_cards(cards, parsed), state)
+        if "devices" in steps and counts.get("accepted"):
+            state = store.write_snapshot("devices", ingest.touch_devices(store.table("devices", state), parsed, forward_only=True), state)
         if "taps" in steps:
             if "max_tap_id" not in state:
                 state["max_tap_id"] = int(store.table("taps", state).select(
@@ -137,16 +117,15 @@ def ingest_requests(store: TableStore, source: str, secret: str, steps=INGEST_ST
 
 # --- statuses and calendar ----------------------------------------------------------
 
-def _unapplied(edits: DataFrame, state: dict, ledger: str) -> DataFrame:
-    last = state.get("applied_seq", {}).get(ledger)
-    return edits if last is None else edits.filter(F.col("seq") > F.lit(last))
+def _unapplied(store: TableStore, edits: DataFrame, state: dict, ledger: str) -> DataFrame:
+    """The changes that the ledger does not hold yet, however late they arrive."""
+    applied = store.appended(f"applied_{ledger}", state)
+    return edits if applied is None else edits.join(applied.select("seq"), "seq", "left_anti")
 
 
-def _mark_applied(state: dict, ledger: str, edits: DataFrame) -> dict:
-    top = edits.select(F.max("seq")).first()[0]
-    if top is not None:
-        state.setdefault("applied_seq", {})[ledger] = max(int(top), state.get("applied_seq", {}).get(ledger, top))
-    return state
+def _mark_applied(store: TableStore, state: dict, ledger: str, edits: DataFrame) -> dict:
+    seqs = edits.select("seq")
+    return state if seqs.isEmpty() else store.append_rows(f"applied_{ledger}", seqs, state, f"v{state.get('version', 0) + 1}")
 
 
 def materialize_statuses_job(store: TableStore, changed_at: dt.datetime, month: tuple[int, int] | None = None) -> DataFrame:
@@ -171,11 +150,11 @@ def materialize_statuses_job(store: TableStore, changed_at: dt.datetime, month:
 def apply_status_edits_job(store: TableStore, changed_at: dt.datetime) -> DataFrame:
     """Applies the grid edits not applied before to the stored statuses."""
     state = store.state()
-    edits = _unapplied(store.table("status_edits", state), state, "status_edits")
+    edits = _unapplied(store, store.table("status_edits", state), state, "status_edits")
     new = merges.apply_status_edits(store.table("statuses", state), edits, store.table("students", state),
                                     instant_literal(changed_at))
     state = store.write_snapshot("statuses", new, state)
-    store.commit(_mark_applied(state, "status_edits", edits))
+    store.commit(_mark_applied(store, state, "status_edits", edits))
     return store.table("statuses")
 
 
@@ -195,7 +174,7 @@ def apply_grid_edits_job(store: TableStore, changed_at: dt.datetime) -> DataFram
     """Applies new grid edits to statuses and calendar together and records their outcomes;
     edits already applied are skipped, so a rerun changes nothing."""
     state = store.state()
-    edits = _unapplied(store.table("status_edits", state), state, "grid_edits")
+    edits = _unapplied(store, store.table("status_edits", state), state, "grid_edits")
     if edits.limit(1).count() > 0:
         students = store.table("students", state)
         ts = instant_literal(changed_at)
@@ -205,14 +184,14 @@ def apply_grid_edits_job(store: TableStore, changed_at: dt.datetime) -> DataFram
         state = store.write_snapshot("statuses", statuses, state)
         state = store.write_snapshot("school_calendar", calendar, state)
         state = store.append_rows("grid_edit_outcomes", outcomes, state, f"v{state.get('version', 0) + 1}")
-        store.commit(_mark_applied(state, "grid_edits", edits))
+        store.commit(_mark_applied(store, state, "grid_edits", edits))
     return store.appended("grid_edit_outcomes")
 
 
 def upsert_calendar_job(store: TableStore, changed_at: dt.datetime) -> DataFrame:
     """Applies new typed calendar changes, quarantining unreadable days with their seq."""
     state = store.state()
-    changes = _unapplied(store.table("calendar_changes", state), state, "calendar_changes")
+    changes = _unapplied(store, store.table("calendar_changes", state), state, "calendar_changes")
     if changes.limit(1).count() > 0:
         checked = merges.calendar_change_check(changes)
         rejected = checked.filter(~F.col("valid")).select("seq", "day", "status", F.lit("day").alias("reason"))
@@ -220,7 +199,7 @@ def upsert_calendar_job(store: TableStore, changed_at: dt.datetime) -> DataFrame
                                           instant_literal(changed_at))
         state = store.write_snapshot("school_calendar", calendar, state)
         state = store.append_rows("calendar_rejects", rejected, state, f"v{state.get('version', 0) + 1}")
-        store.commit(_mark_applied(state, "calendar_changes", changes))
+        store.commit(_mark_applied(store, state, "calendar_changes", changes))
     return store.table("school_calendar")
 
 
@@ -324,7 +303,7 @@ def apply_student_forms_job(store: TableStore, changed_at: dt.datetime) -> DataF
     """Applies the forms not applied before to students and cards in one commit,
     quarantining rejected forms with their outcome; returns every form's outcome."""
     state = store.state()
-    pending = _unapplied(store.table("student_forms", state), state, "student_forms")
+    pending = _unapplied(store, store.table("student_forms", state), state, "student_forms")
     if pending.limit(1).count() > 0:
         ts = instant_literal(changed_at)
         outcomes, students, cards, resolved = forms.apply_forms(
@@ -337,7 +316,7 @@ def apply_student_forms_job(store: TableStore, changed_at: dt.datetime) -> DataF
         state = store.write_snapshot("cards", cards, state)
         state = store.append_rows("form_outcomes", outcomes, state, tag)
         state = store.append_rows("form_rejects", rejected, state, tag)
-        store.commit(_mark_applied(state, "student_forms", pending))
+        store.commit(_mark_applied(store, state, "student_forms", pending))
     return store.appended("form_outcomes")
 
 
@@ -345,7 +324,7 @@ def enroll_students_job(store: TableStore, changed_at: dt.datetime) -> DataFrame
     """Applies new create forms: new students table, rejected forms quarantined, and the
     inserted forms' card references kept for the card moves."""
     state = store.state()
-    pending = _unapplied(store.table("student_forms", state), state, "enroll")
+    pending = _unapplied(store, store.table("student_forms", state), state, "enroll")
     pending = pending.filter(F.col("action") == "create")
     if pending.limit(1).count() > 0:
         outcomes, students, new = forms.enroll_students(
@@ -356,14 +335,14 @@ def enroll_students_job(store: TableStore, changed_at: dt.datetime) -> DataFrame
         state = store.append_rows("enroll_outcomes", outcomes, state, tag)
         state = store.append_rows("enroll_rejects", outcomes.filter(F.col("outcome") != "inserted"), state, tag)
         state = store.append_rows("card_handover", new.select("seq", "student_id", "card_ref"), state, tag)
-        store.commit(_mark_applied(state, "enroll", pending))
+        store.commit(_mark_applied(store, state, "enroll", pending))
     return store.appended("enroll_outcomes")
 
 
 def update_students_job(store: TableStore, changed_at: dt.datetime) -> DataFrame:
     """Applies new update forms to the students table, quarantining rejected forms."""
     state = store.state()
-    pending = _unapplied(store.table("student_forms", state), state, "update")
+    pending = _unapplied(store, store.table("student_forms", state), state, "update")
     pending = pending.filter(F.col("action") == "update")
     if pending.limit(1).count() > 0:
         outcomes, students = forms.update_students(
@@ -372,14 +351,14 @@ def update_students_job(store: TableStore, changed_at: dt.datetime) -> DataFrame
         tag = f"v{state.get('version', 0) + 1}"
         state = store.write_snapshot("students", students, state)
         state = store.append_rows("update_rejects", outcomes.filter(F.col("outcome") != "updated"), state, tag)
-        store.commit(_mark_applied(state, "update", pending))
+        store.commit(_mark_applied(store, state, "update", pending))
     return store.table("students")
 
 
 def assign_cards_job(store: TableStore, changed_at: dt.datetime) -> DataFrame:
     """Moves card ownership as the forms direct; creates link only when enrolled."""
     state = store.state()
-    pending = _unapplied(store.table("student_forms", state), state, "assign")
+    pending = _unapplied(store, store.table("student_forms", state), state, "assign")
     if pending.limit(1).count() > 0:
         ts = instant_literal(changed_at)
         students, classes, majors = (store.table(n, state) for n in ("students", "classes", "majors"))
@@ -390,7 +369,7 @@ def assign_cards_job(store: TableStore, changed_at: dt.datetime) -> DataFrame:
         state = store.write_snapshot("cards", cards, state)
         state = store.write_snapshot("card_owners_nis", new.select("student_id", "nis").unionByName(
             students.select("student_id", "nis")), state)
-        store.commit(_mark_applied(state, "assign", pending))
+        store.commit(_mark_applied(store, state, "assign", pending))
     owners = store.table("card_owners_nis")
     return store.table("cards").join(owners, "student_id", "left").select(
         "card_id", "uid", "student_id", F.col("nis").alias("owner_nis"))

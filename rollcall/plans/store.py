@@ -32,6 +32,8 @@ from pyspark.sql import types as T
 from rollcall.sources.tables import SCHEMAS, read_table, table_path
 
 STORE_CONF = "rollcall.store.dir"
+# raised by hand when stores of an earlier layout can no longer be read
+STORE_FORMAT = 2
 
 
 def store_base(spark: SparkSession) -> str:
@@ -45,24 +47,11 @@ def store_base(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
-def code_release() -> str:
-    """A short fingerprint of this package's source, so stores written by one release of
-    the code are never mistaken for another's."""
-    import pathlib
-
-    h = hashlib.sha1()
-    root = pathlib.Path(__file__).resolve().parent.parent
-    for path in sorted(root.rglob("*.py")):
-        h.update(str(path.relative_to(root)).encode())
-        h.update(path.read_bytes())
-    return h.hexdigest()[:10]
-
-
 def store_for(spark: SparkSession, data_root: str, job: str) -> "TableStore":
-    """The store a named job keeps for one data folder and code release; jobs do not see
+    """The store a named job keeps for one data folder; jobs do not see
     each other's writes.  Production runs pass one shared ``TableStore`` to the jobs instead."""
     digest = hashlib.sha1(data_root.rstrip("/").encode()).hexdigest()[:12]
-    return TableStore(spark, f"{store_base(spark)}/rollcall-store/{code_release()}/{digest}/{job}", data_root)
+    return TableStore(spark, f"{store_base(spark)}/rollcall-store/format-{STORE_FORMAT}/{digest}/{job}", data_root)
 
 
 class TableStore:
@@ -115,18 +104,10 @@ class TableStore:
 
     # --- tables -------------------------------------------------------------------
     def table(self, name: str, state: dict | None = None) -> DataFrame:
-        """Current content of a snapshot table, or of the tap history for ``'taps'``.
-
-        A table with an overlay is its base with the overlay's rows replacing (or adding)
-        the rows of the same key."""
+        """Current content of a snapshot table, or of the tap history for ``'taps'``."""
         state = self.state() if state is None else state
         if name == "taps":
             return self._taps(state)
-        overlay = state.get("overlays", {}).get(name)
-        if overlay is not None:
-            base = read_table(self.spark, self.base_root, name)
-            over = self.spark.read.schema(SCHEMAS[name]).parquet(overlay["path"])
-            return base.join(over.select(*overlay["key"]), overlay["key"], "left_anti").unionByName(over)
         path = state["tables"].get(name)
         if path is None:
             return read_table(self.spark, self.base_root, name)
@@ -145,17 +126,6 @@ class TableStore:
         new["tables"][name] = path
         return new
 
-    def write_overlay(self, name: str, df: DataFrame, key: list[str], state: dict) -> dict:
-        """Writes the rows that differ from the base table ``name`` (new or changed, by ``key``)
-        as the table's overlay; readers see the base with these rows in place.  Only the
-        overlay is rewritten, so the cost follows the changed rows, not the table."""
-        version = state.get("version", 0) + 1
-        path = f"{self.root}/{name}/overlay-{version:06d}-{uuid.uuid4().hex[:8]}"
-        df.select(*[f.name for f in SCHEMAS[name].fields]).write.mode("errorifexists").parquet(path)
-        new = json.loads(json.dumps(state))
-        new.setdefault("overlays", {})[name] = {"path": path, "key": list(key)}
-        return new
-
     def _taps(self, state: dict) -> DataFrame:
         """The base history plus the committed loads, with ``tap_date`` so that day filters
         prune the appended partitions."""

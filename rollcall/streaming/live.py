@@ -163,17 +163,23 @@ def live_absentees(store: TableStore, day: dt.date) -> DataFrame:
 
 
 def live_presence_watermarked(store: TableStore, source: str, lateness: str = "2 days",
-                              max_files_per_trigger: int | None = None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+                              max_files_per_trigger: int | None = None, policy: Policy = DEFAULT_POLICY,
+                              latest: dt.datetime | None = None) -> DataFrame:
     """Daily presence with a lateness bound: a day's rows are final once the event-time
     watermark passes the day's end, and taps arriving later than ``lateness`` are dropped.
-    State stays bounded to the open days."""
+    State stays bounded to the open days.
+
+    Taps dated after ``latest`` (by default a day from now) come from faulty reader clocks.
+    They do not move the watermark; their days are read from the files at the end."""
     spark = store.spark
+    latest = latest or dt.datetime.now() + dt.timedelta(days=1)
     taps = file_stream(spark, source, SCHEMAS["taps"], max_files_per_trigger)
     # the wall clock read as UTC: one-day windows then align with the school's midnight
     event_time = F.make_timestamp(F.year("tap_ts"), F.month("tap_ts"), F.dayofmonth("tap_ts"), F.hour("tap_ts"),
                                   F.minute("tap_ts"), F.extract(F.lit("SECOND"), "tap_ts"), F.lit("UTC"))
     cut = policy.micros("checkout_from")
-    agg = (taps.withColumn("event_time", event_time).withWatermark("event_time", lateness)
+    plausible = F.col("tap_ts") <= F.lit(latest).cast("timestamp_ntz")
+    agg = (taps.filter(plausible).withColumn("event_time", event_time).withWatermark("event_time", lateness)
            .groupBy(F.window("event_time", "1 day"), "uid")
            .agg(F.min("tap_ts").alias("tin"),
                 F.max(F.when(micros_of_day("tap_ts") >= cut, F.col("tap_ts"))).alias("tout"))
@@ -187,6 +193,9 @@ def live_presence_watermarked(store: TableStore, source: str, lateness: str = "2
     final = store.appended("presence_final")
     if final is None:
         final = spark.createDataFrame([], PRESENCE_SCHEMA)
+    ahead = (spark.read.schema(SCHEMAS["taps"]).parquet(source).filter(~plausible).groupBy(F.to_date("tap_ts").alias("day"), "uid")
+             .agg(F.min("tap_ts").alias("tin"), F.max(F.when(micros_of_day("tap_ts") >= cut, F.col("tap_ts"))).alias("tout")))
+    final = final.select("day", "uid", "tin", "tout").unionByName(ahead)
     return presence_view(final, read_table(spark, store.base_root, "cards"),
                          read_table(spark, store.base_root, "students"))
 
@@ -278,19 +287,13 @@ def live_statuses(store: TableStore, source: str, changed_at: dt.datetime,
 def live_device_last_seen(store: TableStore, source: str, secret: str, as_of: dt.datetime, ttl_seconds: int = 30,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Keeps each reader's last-seen time from accepted requests; returns it with online state.
-    Each batch's per-reader maxima merge into the kept sightings by max."""
+    A batch only moves times forward, and a new reader keeps the id that it gets first."""
     spark = store.spark
     requests = file_stream(spark, source, SCHEMAS["tap_requests"], max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         def write(state):
-            seen = ingest.device_sightings(ingest.parse_requests(batch, secret))
-            if "device_sightings" in state["tables"]:
-                seen = seen.unionByName(store.table("device_sightings", state)).groupBy("device_id").agg(
-                    F.max("seen_at").alias("seen_at"))
-            state = store.write_snapshot("device_sightings", seen, state)
-            devices = ingest.touch_devices(read_table(spark, store.base_root, "devices"),
-                                           sightings=store.table("device_sightings", state))
+            devices = ingest.touch_devices(store.table("devices", state), ingest.parse_requests(batch, secret), forward_only=True)
             return store.write_snapshot("devices", devices, state)
         _commit_batch(store, "device_last_seen", batch_id, write)
 

@@ -12,8 +12,6 @@ PAIRS = {
     "timesheet": daily.TIMESHEET_SQL, "presence_board": daily.PRESENCE_BOARD_SQL,
     "card_presence": daily.CARD_PRESENCE_SQL, "absentees": daily.ABSENTEES_SQL, "latest_taps": daily.LATEST_TAPS_SQL,
     "holidays_in_month": grid.HOLIDAYS_IN_MONTH_SQL, "monthly_grid_report": grid.MONTHLY_GRID_REPORT_SQL,
-    "monthly_recap": recap.MONTHLY_RECAP_SQL, "monthly_recap_by_id": recap.MONTHLY_RECAP_BY_ID_SQL,
-    "range_recap": recap.RANGE_RECAP_SQL, "numbered_recap": recap.NUMBERED_RECAP_SQL,
     "cohort_month_rates": recap.COHORT_MONTH_RATES_SQL, "device_status": registry.DEVICE_STATUS_SQL,
     "free_cards": registry.FREE_CARDS_SQL, "card_inventory": registry.CARD_INVENTORY_SQL,
     "student_directory": registry.STUDENT_DIRECTORY_SQL, "student_roster": registry.STUDENT_ROSTER_SQL,
@@ -43,8 +41,7 @@ PAIRS = {
     "upsert_calendar": merges.UPSERT_CALENDAR_SQL, "live_statuses": merges.LIVE_STATUSES_SQL,
     "live_presence": daily.LIVE_PRESENCE_SQL, "live_latest_taps": daily.LATEST_TAPS_SQL,
     "live_daily_device_taps": daily.LIVE_DAILY_DEVICE_TAPS_SQL, "partition_tap_history": daily.PARTITION_TAP_HISTORY_SQL,
-    "daily_dashboard": daily.DAILY_DASHBOARD_SQL, "export_monthly_recap": exports.EXPORT_MONTHLY_RECAP_SQL,
-    "export_range_recap": exports.EXPORT_RANGE_RECAP_SQL, "export_roster": exports.EXPORT_ROSTER_SQL,
+    "daily_dashboard": daily.DAILY_DASHBOARD_SQL, "export_roster": exports.EXPORT_ROSTER_SQL,
     "export_matrix": exports.EXPORT_MATRIX_SQL,
     "enroll_students": forms.ENROLL_STUDENTS_SQL, "assign_cards": forms.ASSIGN_CARDS_SQL,
     "nightly_reports": exports.NIGHTLY_REPORTS_SQL,
