@@ -1,16 +1,17 @@
 """Documents linked by the Jaccard similarity of their word n-grams.
 
 The join is exact.  An n-gram that few texts hold is a key by itself; frequent n-grams (shared
-passages, large groups of near copies) are keys only as pairs.  Three facts make that complete
+passages, large groups of near copies) are keys only in combination.  These facts make that complete
 for a similarity s, where a text of n n-grams shares at least s * n of them with any partner:
 
 - Single keys are taken from one fixed part of the hash space.  A text with more rare n-grams there
   than it can lack in a partner shares one of them with it, whatever the partner holds.  The larger
   text of a pair lacks at most (1 - s) * n, the smaller one (1 - s) / (1 + s) * n.
-- Pairs where both have fewer are found by pairs of n-grams.  Prefixes in hash order are extended,
-  and dealt into groups, until the n-grams beyond one per group outnumber those a partner can
-  lack; the texts then share two n-grams of one group.
-- In the groups of one pair key each text is first compared with one text only; what is still in
+- Where both have fewer, the same is done among these texts only, with all of their n-grams.
+- Pairs that are still left are found by combinations of n-grams.  Their prefixes are extended to the
+  whole set and dealt into more groups than there can be n-grams in which partners differ, about four
+  to a group; the texts then hold the same n-grams in one group, whose combination is a key.
+- In the groups of one combination each text is first compared with one text only; what is still in
   different components afterwards is compared in full, so a large group of near copies costs a
   comparison per member, not per pair.
 """
@@ -31,8 +32,8 @@ from .words import SPACED, hashed_runs, hashed_words, mix, text_slices
 
 #: Share of the hash space whose n-grams serve as single keys, and the texts from which one is frequent.
 SINGLE_SHARE, FREQUENT = 0.3, 8
-#: N-grams in a group of a prefix, of which every two make a key.
-GROUP = 6
+#: Groups beyond those that partners can differ in, as a share of these, because some groups stay empty.
+SPARE = 0.08
 
 
 def ngram_sets(texts: list[bytes | None], size: int) -> Iterator[np.ndarray]:
@@ -56,29 +57,42 @@ def _least_overlap(n: np.ndarray, s: Fraction) -> np.ndarray:
     return -(-n * s.numerator // s.denominator)
 
 
-def _pair_keys(ngrams: np.ndarray, s: Fraction) -> np.ndarray:
-    """Keys of two n-grams each.  Partners differ in size by at most the factor s, so they are in the
-    same or neighbouring size classes; keys are made for a set's own class and the next."""
+def _combination_keys(ngrams: np.ndarray, s: Fraction) -> np.ndarray:
+    """Keys of several n-grams each.  Partners differ in size by at most the factor s, so they are in the
+    same or neighbouring size classes; keys are made for a set's own class and the next.  A set whose
+    n-grams fill too few groups is dealt anew, until they fill enough: of two partners, the one that
+    needs fewer deals meets the other there."""
     n, found = len(ngrams), []
-    ordered = mix(ngrams)
-    ordered.sort()
     level = int(math.log(n) / -math.log(s) + 1e-9)
-    lacking = n - int(_least_overlap(np.int64(n), s))
     for at in (level, level + 1):
-        groups = max(1, int(float(1 / s) ** at * float(1 - s) / GROUP))
-        group = (mix(ordered) % np.uint64(groups)).astype(np.int64)
-        order = np.argsort(group, kind="stable")
-        first = np.zeros(n, dtype=bool)
-        first[order[np.r_[True, np.diff(group[order]) != 0]]] = True
-        covered = np.cumsum(~first)
-        length = min(n, int(np.searchsorted(covered, lacking + 1)) + 1)
-        group, taken = group[:length], ordered[:length]
-        order = np.argsort(group, kind="stable")
-        taken, group = taken[order], group[order]
-        for apart in range(1, int(np.bincount(group).max())):
-            same = group[apart:] == group[:-apart]
-            found.append(mix(taken[:-apart][same] * np.uint64(3) + taken[apart:][same] + np.uint64(at)))
-    return np.unique(np.concatenate(found)) if found else np.empty(0, np.uint64)
+        apart = int(float(1 / s) ** at * float((1 - s) / s) + 1e-6)
+        groups, deal, filled = apart + 1 + math.ceil(SPARE * apart), 0, 0
+        while filled <= apart:
+            dealt = mix(ngrams + np.uint64(deal))
+            group = (dealt % np.uint64(groups)).astype(np.int64)
+            order = np.argsort(group, kind="stable")
+            starts = np.flatnonzero(np.r_[True, np.diff(group[order]) != 0])
+            found.append(mix(np.add.reduceat(mix(dealt[order]), starts) + np.uint64(at)))
+            deal, filled = deal + 1, len(starts)
+    return np.unique(np.concatenate(found))
+
+
+def _sketch(ngrams: np.ndarray) -> bytes:
+    """For each of at least two slots per n-gram, whether an odd number of the n-grams falls into it."""
+    slots = 64 << max(0, (len(ngrams) - 1) // 32).bit_length()
+    odd = np.bincount((ngrams & np.uint64(slots - 1)).astype(np.int64), minlength=slots) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def _differing(x: bytes, y: bytes) -> int:
+    """At most the number of n-grams that only one of two sets has, from their sketches."""
+    if len(x) < len(y):
+        x, y = y, x
+    one, slots = int.from_bytes(x, "little"), len(x) * 8
+    while slots > len(y) * 8:
+        slots //= 2
+        one = (one >> slots) ^ (one & ((1 << slots) - 1))
+    return (one ^ int.from_bytes(y, "little")).bit_count()
 
 
 def _with_sets(docs: DataFrame, id_col: str, text_col: str, size: int, whole: bool) -> DataFrame:
@@ -149,7 +163,14 @@ def _rare_pairs(keys: DataFrame, s: Fraction) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, s: Fraction) -> DataFrame:
-    """The pairs whose sets have the similarity, by their exact intersection."""
+    """The pairs whose sets have the similarity, by their exact intersection.  Sketches rule out most other
+    pairs first, so that only few are joined with their whole sets."""
+
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = [_differing(x, y) * (s.denominator + s.numerator) <= n * (s.denominator - s.numerator)
+                    for x, y, n in zip(*(batch.column(k).to_pylist() for k in (2, 3, 4)), strict=True)]
+            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -160,19 +181,51 @@ def _verified(pairs: DataFrame, sets: DataFrame, s: Fraction) -> DataFrame:
                 kept.append(both * s.denominator >= (len(x) + len(y) - both) * s.numerator)
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    x = sets.select(F.col("set_key").alias("a"), F.col("hashes").alias("x"), F.col("n").alias("n_a"))
-    y = sets.select(F.col("set_key").alias("b"), F.col("hashes").alias("y"), F.col("n").alias("n_b"))
+    x, y = (sets.select(*(F.col(c).alias(f"{c}_{k}") for c in ("n", "sketch", "hashes")), F.col("set_key").alias(k)) for k in "ab")
     near = F.least("n_a", "n_b") * s.denominator >= F.greatest("n_a", "n_b") * s.numerator
-    sized = pairs.join(x.drop("x"), "a").join(y.drop("y"), "b").filter(near).select("a", "b")
-    return sized.join(x.drop("n_a"), "a").join(y.drop("n_b"), "b").select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
+    left = pairs.join(x.drop("hashes_a"), "a").join(y.drop("hashes_b"), "b").filter(near).select(
+        "a", "b", "sketch_a", "sketch_b", (F.col("n_a") + F.col("n_b")).alias("n")).mapInArrow(possible, "a long, b long")
+    return left.join(x, "a").join(y, "b").select("a", "b", "hashes_a", "hashes_b").mapInArrow(run, "a long, b long")
+
+
+def _sketched(sets: DataFrame) -> DataFrame:
+    """``set_key, n, hashes`` with the sketch of each set."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [_sketch(np.frombuffer(h.as_buffer(), np.uint64)) for h in batch.column(2)]
+            yield batch.append_column("sketch", pa.array(found, pa.binary()))
+
+    return sets.mapInArrow(run, "set_key long, n long, hashes binary, sketch binary")
 
 
-def _placed(pair_keys: DataFrame, component: DataFrame) -> DataFrame:
-    """The pair keys with the component that each text has so far."""
-    return pair_keys.join(component.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
+def _placed(combinations: DataFrame, component: DataFrame) -> DataFrame:
+    """The combinations with the component that each text has so far."""
+    return combinations.join(component.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
         "component", F.coalesce("component", "set_key"))
 
 
+def _by_single_keys(sets: DataFrame, nodes: DataFrame, s: Fraction, tables: SharedTables) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``nodes`` with the number of their ``single`` keys that are rare among ``sets``; the pairs that share
+    rare keys and may be similar; and the nodes with too few rare keys to meet every partner in that way."""
+    shared = tables.keep(_rare_pairs(_single_keys(sets), s))
+    often = shared.filter("b is null").select(F.col("a").alias("set_key"), F.col("shared").alias("often"))
+    nodes = tables.keep(nodes.join(often, "set_key", "left").withColumn(
+        "rare", F.col("single") - F.coalesce("often", F.lit(0))).drop("single", "often"))
+    lacking = F.col("n") - F.ceil(F.col("n") * s.numerator / s.denominator)
+    poor = nodes.filter((F.col("n") > 1) & (F.col("rare") <= lacking)).select(
+        "set_key", "n", (F.col("rare") * (s.numerator + s.denominator) <= F.col("n") * (s.denominator - s.numerator)).alias("small"))
+
+    # A pair lacks at most (1 - s) / (1 + s) of both sizes; more rare keys on one side only rule it out.
+    a, b = (nodes.select(F.col("set_key").alias(x), F.col("n").alias(f"n_{x}"), F.col("rare").alias(f"rare_{x}")) for x in "ab")
+    overlap = F.ceil((F.col("n_a") + F.col("n_b")) * s.numerator / (s.numerator + s.denominator))
+    candidates = tables.keep(shared.filter("b is not null").join(a, "a").join(b, "b").filter(
+        (F.col("rare_a") - F.col("shared") <= F.col("n_a") - overlap)
+        & (F.col("rare_b") - F.col("shared") <= F.col("n_b") - overlap)).select("a", "b"))
+    tables.drop(shared)
+    return nodes, candidates, poor
+
+
 def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5,
                  similarity: Fraction = Fraction(4, 5)) -> DataFrame:
     """One row per row of ``docs``: its id, ``n_shingles``, ``component_id`` and ``n_links``.
@@ -187,39 +240,27 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     sets = tables.keep(_with_sets(docs, id_col, text_col, size, whole=False))
     distinct = sets.filter("n > 0").groupBy("set_key").agg(
         F.min("id").alias("id"), F.first("n").alias("n"), F.first(F.octet_length("hashes") / 8).cast("long").alias("single"))
-    shared = tables.keep(_rare_pairs(_single_keys(sets.filter("n > 0")), s))
-    often = shared.filter("b is null").select(F.col("a").alias("set_key"), F.col("shared").alias("often"))
-    nodes = tables.keep(distinct.join(often, "set_key", "left").select(
-        "set_key", "id", "n", (F.col("single") - F.coalesce("often", F.lit(0))).alias("rare")))
-    lacking = F.col("n") - F.ceil(F.col("n") * s.numerator / s.denominator)
-    poor = nodes.filter((F.col("n") > 1) & (F.col("rare") <= lacking)).select(
-        "set_key", "n", (F.col("rare") * (s.numerator + s.denominator) <= F.col("n") * (s.denominator - s.numerator)).alias("small"))
-
-    # A pair lacks at most (1 - s) / (1 + s) of both sizes; more rare keys on one side only rule it out.
-    a, b = (nodes.select(F.col("set_key").alias(x), F.col("n").alias(f"n_{x}"), F.col("rare").alias(f"rare_{x}")) for x in "ab")
-    overlap = F.ceil((F.col("n_a") + F.col("n_b")) * s.numerator / (s.numerator + s.denominator))
-    candidates = tables.keep(shared.filter("b is not null").join(a, "a").join(b, "b").filter(
-        (F.col("rare_a") - F.col("shared") <= F.col("n_a") - overlap)
-        & (F.col("rare_b") - F.col("shared") <= F.col("n_b") - overlap)).select("a", "b"))
-
+    nodes, candidates, poor = _by_single_keys(sets.filter("n > 0"), distinct, s, tables)
     wanted = poor.select("set_key").union(candidates.select("a")).union(candidates.select("b")).distinct()
     ids = nodes.join(wanted, "set_key", "left_semi").select(F.col("id").alias(id_col))
-    known = tables.keep(_with_sets(semi_join(docs.select(id_col, text_col), ids, id_col), id_col, text_col, size, whole=True)
-                        .join(wanted, "set_key", "left_semi").dropDuplicates(["set_key"]).select("set_key", "n", "hashes"))
+    known = tables.keep(_sketched(_with_sets(semi_join(docs.select(id_col, text_col), ids, id_col), id_col, text_col, size, whole=True)
+                        .join(wanted, "set_key", "left_semi").dropDuplicates(["set_key"]).select("set_key", "n", "hashes")))
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for node, ngrams in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                keys = _pair_keys(np.frombuffer(ngrams.as_buffer(), np.uint64), s).view(np.int64)
+                keys = _combination_keys(np.frombuffer(ngrams.as_buffer(), np.uint64), s).view(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.full(len(keys), node))], ["key", "set_key"])
 
-    pair_keys = tables.keep(known.join(poor, "set_key", "left_semi").select("set_key", "hashes").mapInArrow(keyed, "key long, set_key long")
-                            .join(poor, "set_key"))
-    links = tables.keep(_verified(candidates, known, s))
+    # Among the sets that are left, more n-grams are rare, and now all of them can be single keys.
+    _, further, poor = _by_single_keys(known.join(poor, "set_key", "left_semi"), poor.select("set_key", "n", F.col("n").alias("single")), s, tables)
+    combinations = tables.keep(known.join(poor, "set_key", "left_semi").select("set_key", "hashes").mapInArrow(keyed, "key long, set_key long")
+                               .join(poor, "set_key"))
+    links = tables.keep(_verified(candidates.union(further).distinct(), known, s))
     component, total, rounds = connected_components(links, tables), links.count(), 0
     while True:  # each text of a key against one other, until that links hardly any more
         rounds += 1
-        placed = _placed(pair_keys, component)
+        placed = _placed(combinations, component)
         pivot = placed.groupBy("key").agg(
             F.min(F.struct(~F.col("small"), F.xxhash64("set_key", F.lit(rounds)), "set_key", "component")).alias("pivot"),
             F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high and not pivot.col1").select(
@@ -231,7 +272,7 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             component = connected_components(links, tables)
         if new * 50 <= total:
             break
-    placed = _placed(pair_keys, component)
+    placed = _placed(combinations, component)
     apart = placed.join(placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.bool_or("small").alias("any"))
                         .filter("low < high and any").select("key"), "key")
     x, y = apart.filter("small").alias("x"), apart.alias("y")
@@ -248,7 +289,7 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         "set_key", "id", F.coalesce("component", "set_key").alias("component"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
     least_id = node.groupBy("component").agg(F.min("id").alias("component_id"))
     found = node.join(least_id, "component").select("set_key", "component_id", "n_links")
-    tables.drop(shared, candidates, known, pair_keys)
+    tables.drop(candidates, further, known, combinations)
     return sets.drop("hashes").join(found, "set_key", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
         F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"),
