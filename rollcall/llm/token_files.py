@@ -20,34 +20,45 @@ from pyspark.sql import functions as F
 BLOCK_IDS = 1 << 16
 #: Ids from which a chunk is closed; a longer document is a chunk by itself.
 CHUNK_IDS = 1 << 18
-KEPT_WORDS = 400_000
+#: Words from which a worker begins to forget those it no longer meets.
+KEPT_WORDS = 300_000
 
 CHUNKS = "part int, first long, n_ids long, doc_ids array<long>, lengths array<long>, planes array<binary>"
 
 
-class WordEncoder(dict):
+class WordEncoder:
     """The tokenizers library with its results kept per word, for tokenizers that drop white space: there
-    a text's ids are its words' ids in a row.  Ids are little-endian unsigned 32-bit numbers."""
+    a text's ids are its words' ids in a row.  Ids are little-endian unsigned 32-bit numbers.
+
+    When enough words are kept, those not used again until the next time are forgotten."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        super().__init__()
-        self._library = Tokenizer.from_file(path)
+        self._library, self._ids, self._before = Tokenizer.from_file(path), {}, {}
         if self._library.encode(" a \n b ", add_special_tokens=False).ids != [
                 i for word in "ab" for i in self._library.encode(word, add_special_tokens=False).ids]:
             raise ValueError("encoding by words needs a tokenizer that drops white space")
 
+    def _learn(self, words: list[bytes]) -> None:
+        """Encodes the words as one text; each token belongs to the word that its first character is in."""
+        texts = [w.decode() for w in words]
+        found = self._library.encode(" ".join(texts), add_special_tokens=False)
+        behind = np.cumsum([len(t) + 1 for t in texts])
+        ends = (4 * np.searchsorted([start for start, _ in found.offsets], behind)).tolist()
+        ids = np.array(found.ids, "<u4").tobytes()
+        self._ids.update(zip(words, map(ids.__getitem__, map(slice, [0, *ends], ends)), strict=False))
+
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        if len(self) > KEPT_WORDS:
-            self.clear()
+        if len(self._ids) > KEPT_WORDS:
+            self._ids, self._before = {}, self._ids
         words = [text.split() for text in texts]
-        new = list({w for own in words for w in own if w not in self})
-        for at in range(0, len(new), 5_000):
-            part = new[at:at + 5_000]
-            for word, found in zip(part, self._library.encode_batch_fast([w.decode() for w in part], add_special_tokens=False), strict=True):
-                self[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.__getitem__, own)) for own in words]
+        missing = set().union(*words).difference(self._ids)
+        new = list(missing.difference(self._before))
+        self._ids.update((w, self._before[w]) for w in missing.difference(new))
+        for at in range(0, len(new), 200):
+            self._learn(new[at:at + 200])
+        return [b"".join(map(self._ids.__getitem__, own)) for own in words]
 
 
 _encoders: dict[str, WordEncoder] = {}
