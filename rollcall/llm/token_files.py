@@ -36,11 +36,27 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._library, self._ids, self._before = Tokenizer.from_file(path), {}, {}
-        if self._library.encode(" a \n b ", add_special_tokens=False).ids != [
-                i for word in "ab" for i in self._library.encode(word, add_special_tokens=False).ids]:
+        self._model = self._library.model
+        a, b, stop, comma, plain = (self._library.encode(t, add_special_tokens=False).ids for t in ("a", "b", ".", ",", "plainly"))
+        if self._library.encode(" a \n b ", add_special_tokens=False).ids != a + b:
             raise ValueError("encoding by words needs a tokenizer that drops white space")
+        #: Whether a full stop or comma behind a letter is a token by itself, and whether letters a-z go to the model as they are.
+        self._cuts_marks = self._library.encode("a. b,", add_special_tokens=False).ids == a + stop + b + comma
+        self._plain_letters = [t.id for t in self._model.tokenize("plainly")] == plain
 
     def _learn(self, words: list[bytes]) -> None:
+        marked = [w for w in words if w[-1:] in b".," and w[-2:-1].isalpha()] if self._cuts_marks else []
+        stems = ({*words, *(w[:-1] for w in marked), *(w[-1:] for w in marked)} - set(marked)).difference(self._ids)
+        plain = [w for w in stems if w.isalpha() and w.islower()] if self._plain_letters else []
+        for word in plain:
+            self._ids[word] = b"".join([t.id.to_bytes(4, "little") for t in self._model.tokenize(word.decode())])
+        others = list(stems.difference(plain))
+        for at in range(0, len(others), 200):
+            self._encode_together(others[at:at + 200])
+        for word in marked:
+            self._ids[word] = self._ids[word[:-1]] + self._ids[word[-1:]]
+
+    def _encode_together(self, words: list[bytes]) -> None:
         """Encodes the words as one text; each token belongs to the word that its first character is in."""
         texts = [w.decode() for w in words]
         found = self._library.encode(" ".join(texts), add_special_tokens=False)
@@ -56,8 +72,7 @@ class WordEncoder:
         missing = set().union(*words).difference(self._ids)
         new = list(missing.difference(self._before))
         self._ids.update((w, self._before[w]) for w in missing.difference(new))
-        for at in range(0, len(new), 200):
-            self._learn(new[at:at + 200])
+        self._learn(new)
         return [b"".join(map(self._ids.__getitem__, own)) for own in words]
 
 
