@@ -9,6 +9,7 @@ are rows of Parquet files, which any store that Spark writes to can hold.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -76,7 +77,10 @@ class WordEncoder:
         return [b"".join(map(self._ids.__getitem__, own)) for own in words]
 
 
-_encoders: dict[str, WordEncoder] = {}
+@cache
+def _encoder(path: str) -> WordEncoder:
+    """One encoder per worker process, which all of its tasks share."""
+    return WordEncoder(path)
 
 
 def pack_ids(ids: bytes) -> list[bytes]:
@@ -97,8 +101,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
     only an end; rows of one id follow each other in the order of their texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if tokenizer not in _encoders:
-            _encoders[tokenizer] = WordEncoder(tokenizer)
+        encoder = _encoder(tokenizer)
         part, first, end = TaskContext.get().partitionId(), 0, np.array([end_id], "<u4").tobytes()
         names, ids, size = [], [], 0
 
@@ -112,7 +115,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
             for at in range(0, batch.num_rows, 200):
                 rows = batch.slice(at, 200)
                 texts = [x.as_buffer().to_pybytes() if x.is_valid else b"" for x in rows.column(1)]
-                for name, found in zip(rows.column(0).to_pylist(), _encoders[tokenizer].encode(texts), strict=True):
+                for name, found in zip(rows.column(0).to_pylist(), encoder.encode(texts), strict=True):
                     names.append(name)
                     ids.append(found + end)
                     size += len(found) + 4
