@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
-from functools import reduce
+from functools import cache, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -147,7 +147,10 @@ class TokenCounter(dict):
         return (self[head] if head else 0) + (inner or 0) + (self[tail] if tail else 0)
 
 
-_counters: dict[str, TokenCounter] = {}
+@cache
+def _counter(path: str) -> TokenCounter:
+    """One counter per worker process, which all of its tasks share."""
+    return TokenCounter(path)
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 2048, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -156,9 +159,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 2048, id_col: str
     kind = docs.schema[id_col].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if tokenizer not in _counters:
-            _counters[tokenizer] = TokenCounter(tokenizer)
-        counter = _counters[tokenizer]
+        counter = _counter(tokenizer)
         for batch in batches:
             texts = [x.as_buffer().to_pybytes() if x.is_valid else b"" for x in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(t) for t in texts], pa.int64()),
