@@ -1,98 +1,105 @@
 """Log-probabilities of texts from a weighted backoff automaton.
 
-Words and word sequences are counted over the whole corpus.  Sequences of common words become states
-of an automaton: an arc for each counted next word, with its smoothed probability, and a failure arc
-to the next shorter state, with its backoff weight.  One pass over a text carries the state along.
-Common words are bounded by their share of all tokens, so the automaton has a bounded size; all other
-words return it to its first state, and their own counts reach the texts by a join.
+The automaton's states are the words and word pairs of the training texts, with an arc for each word
+that follows one there and a failure arc to the next shorter state.  All weights follow from how often
+words, pairs and triples occur, and every one that occurs counts.  Nothing holds the whole automaton:
+the texts are dealt into blocks, each block asks for the counts of its own words and sequences, and
+the counts are summed in as many parts of the hash space, so both grow in number and not in size.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .tables import SharedTables
-from .words import SPACED, Tally, hashed_words, looked_up, text_slices
+from .words import SPACED, hashed_runs, hashed_words
 
-#: A word is sent to all executors from one in so many tokens, is part of sequences from one in so many,
-#: and a sequence is kept from one in so many; that bounds their numbers.
-SENT, IN_SEQUENCES, KEPT = 1_000_000, 2_000, 1_000_000
+#: Bytes of text in a block, about.
+BLOCK_TEXT = 8 << 20
+#: Taken off each word's count for unknown words.
 DISCOUNT = 0.75
+#: Weight of the shorter state against a word and against a pair, in occurrences.
+AFTER_WORD, AFTER_PAIR = 3000.0, 50.0
 #: Stands for the end of a text, which is a token.
 END = 1
 
 
-class Automaton(NamedTuple):
-    """``arcs[state, word]`` is the log-probability and the next state; ``failure[state]`` the backoff weight and the shorter state."""
-
-    arcs: dict[tuple[int, int], tuple[float, int]]
-    failure: list[tuple[float, int]]
-
-    def walk(self, words: list[int]) -> float:
-        """Sum of log-probabilities; a word of -1 only adds the weights on the way back to the first state."""
-        state, total, arcs, failure = 0, 0.0, self.arcs, self.failure
-        for word in words:
-            if word < 0:
-                while state:
-                    weight, state = failure[state]
-                    total += weight
-                continue
-            while (arc := arcs.get((state, word))) is None:
-                weight, state = failure[state]
-                total += weight
-            total += arc[0]
-            state = arc[1]
-        return total
-
-
-def build_automaton(single: np.ndarray, single_log: np.ndarray, pairs: dict[tuple[int, int], int], triples: dict[tuple[int, int, int], int]) -> Automaton:
-    """The automaton of words 0, 1, ... with counts ``single`` and log10-probabilities ``single_log``, and
-    of counted pairs and triples.  Counts are discounted; what is left of a state goes to its failure arc."""
-    states = {(): 0} | {(w,): k + 1 for k, w in enumerate(sorted({a for a, _ in pairs}))}
-    for a, b, _ in triples:
-        if (a, b) in pairs and (b,) in states:
-            states.setdefault((a, b), len(states))
-    left = {h: 1.0 for h in states}
-    followers = [(h, w, c, int(single[h[0]]) if len(h) == 1 else pairs[h]) for h, w, c in
-                 [((a,), b, c) for (a, b), c in pairs.items()] + [((a, b), w, c) for (a, b, w), c in triples.items()] if h in states]
-    for h, _, c, total in followers:
-        left[h] -= (c - DISCOUNT) / total
-    chance = {((), w): 10.0 ** x for w, x in enumerate(single_log.tolist())}
-    for h, w, c, total in followers:  # pairs come first, so the shorter state's chance is known
-        shorter = chance.get((h[1:], w))
-        chance[h, w] = (c - DISCOUNT) / total + left[h] * (shorter if shorter is not None else left[h[1:]] * chance[(), w])
-
-    def longest(words: tuple[int, ...]) -> int:
-        return next(states[words[k:]] for k in range(max(0, len(words) - 2), len(words) + 1) if words[k:] in states)
-
-    failure = [(0.0, 0)] * len(states)
-    for h, state in states.items():
-        if h:
-            failure[state] = (math.log10(max(left[h], 1e-12)), states[h[1:]])
-    return Automaton({(states[h], w): (math.log10(p), longest((*h, w))) for (h, w), p in chance.items()}, failure)
-
-
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tally = Tally()
-    for _, texts in text_slices(batches, "text"):
-        words, counts = np.unique(hashed_words(texts, SPACED)[0].view(np.int64), return_counts=True)
-        tally.add(np.r_[words, END], np.r_[counts, len(texts)][None])
-    tally.merge()
-    yield pa.RecordBatch.from_arrays([pa.array(tally.keys), pa.array(tally.counts[0])], ["word", "n"])
-
-
-def _with_ends(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes with an end after each text, and offsets."""
+def _packed(numbers: np.ndarray) -> bytes:
+    """64-bit numbers by byte planes, compressed: most of their high bytes are zero."""
+    return pa.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True) if len(numbers) else b""
+
+
+def _unpacked(data: bytes, count: int, kind: type) -> np.ndarray:
+    if not count:
+        return np.empty(0, kind)
+    planes = np.frombuffer(pa.decompress(data, count * 8, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view(kind).ravel()
+
+
+def _keys(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of the words with an end after each text, of the pairs and of the triples that start at each
+    word (0 where the text ends before), and offsets.  Only the keys of words are odd."""
     words, offsets = hashed_words(texts, SPACED)
-    return np.insert(words.view(np.int64), offsets[1:], END), offsets + np.arange(len(offsets))
+    words, offsets = np.insert(words | np.uint64(1), offsets[1:], END), offsets + np.arange(len(offsets))
+    pairs, triples = (np.r_[hashed_runs(words, k) & ~np.uint64(1), np.zeros(min(k - 1, len(words)), np.uint64)] for k in (2, 3))
+    last = offsets[1:] - 1
+    pairs[last] = triples[last] = 0
+    triples[np.maximum(last - 1, offsets[:-1])] = 0
+    return words, pairs, triples, offsets
+
+
+def _asked(table: pa.Table, parts: int) -> pa.Table:
+    """What a block asks each part of the hash space: its keys there, and how often its training texts hold them."""
+    texts, taught = table["text"].cast(pa.large_binary()).to_pylist(), table["taught"].to_pylist()
+    own, others = (np.concatenate(_keys([t for t, x in zip(texts, taught, strict=True) if x == kind])[:3]) for kind in (True, False))
+    own, times = np.unique(own, return_counts=True)
+    keys = np.unique(np.r_[own, others])
+    counts = np.zeros(len(keys), np.int64)
+    counts[np.searchsorted(keys, own)] = times
+    part = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+    bounds = np.searchsorted(part, np.arange(parts + 1))
+    spans = list(zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True))
+    return pa.table({
+        "block": pa.array(np.full(parts, table["block"][0].as_py())), "part": pa.array(np.arange(parts)), "size": pa.array(np.diff(bounds)),
+        "keys": pa.array([_packed(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in spans], pa.binary()),
+        "counts": pa.array([_packed(counts[a:b]) for a, b in spans], pa.binary())})
+
+
+def _answered(table: pa.Table) -> pa.Table:
+    """The counts of all blocks for the keys of each, in the order asked; and the part's words and their occurrences."""
+    sizes = table["size"].to_pylist()
+    keys = np.concatenate([np.cumsum(_unpacked(x, n, np.uint64), dtype=np.uint64) for x, n in zip(table["keys"].to_pylist(), sizes, strict=True)])
+    counts = np.concatenate([_unpacked(x, n, np.int64) for x, n in zip(table["counts"].to_pylist(), sizes, strict=True)])
+    keys, place = np.unique(keys, return_inverse=True)
+    total = np.bincount(place, counts, len(keys)).astype(np.int64)
+    words = total[(keys & np.uint64(1)) == 1]
+    ends = np.cumsum(sizes)
+    return pa.table({
+        "block": table["block"], "part": table["part"], "size": table["size"],
+        "counts": pa.array([_packed(total[place[b - n:b]]) for b, n in zip(ends.tolist(), sizes, strict=True)], pa.binary()),
+        "words": pa.array(np.full(len(sizes), np.count_nonzero(words))), "tokens": pa.array(np.full(len(sizes), words.sum()))})
+
+
+def _scored(table: pa.Table, answers: pa.Table) -> pa.Table:
+    """The scores of a block's texts from the counts that it asked for."""
+    answers = answers.sort_by("part")
+    counts = np.concatenate([_unpacked(x, n, np.int64) for x, n in zip(answers["counts"].to_pylist(), answers["size"].to_pylist(), strict=True)])
+    distinct, total = (int(np.sum(answers[c].to_numpy())) for c in ("words", "tokens"))
+    *keys, offsets = _keys(table["text"].cast(pa.large_binary()).to_pylist())
+    _, place = np.unique(np.concatenate(keys), return_inverse=True)
+    word, pair, triple = counts[place].reshape(3, -1)
+
+    chance = np.maximum(word - DISCOUNT, 0) / max(1, total) + (DISCOUNT * distinct / total if total else 1.0) / (distinct + 1)
+    at = np.arange(len(word)) - np.repeat(offsets[:-1], np.diff(offsets))
+    second, third = np.flatnonzero(at >= 1), np.flatnonzero(at >= 2)
+    chance[second] = (pair[second - 1] + AFTER_WORD * chance[second]) / (word[second - 1] + AFTER_WORD)
+    chance[third] = (triple[third - 2] + AFTER_PAIR * chance[third]) / (pair[third - 2] + AFTER_PAIR)
+    base = np.log10((word + 0.5) / (total + 0.5 * (distinct + 1)))
+    known, base, score = (np.add.reduceat(x, offsets[:-1]) for x in ((word > 0).astype(np.int64), base, np.log10(chance)))
+    return pa.table({"id": table["id"], "n_tokens": pa.array(np.diff(offsets)), "n_known": pa.array(known),
+                     "train_tokens": pa.array(np.full(len(known), total)), "base_score": pa.array(base), "score": pa.array(score)})
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -103,76 +110,12 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     ``score`` is the automaton's log10-probability.  Null texts are only an end; with no training row
     every token is unknown.
     """
-    tables = SharedTables(docs.sparkSession)
-    text = F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")
-    taught = docs.filter(training).select(text)
-    counts = tables.keep(taught.mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    sent = counts.filter(F.col("n") * SENT >= total).toPandas().sort_values("word")
-    words, times = sent.word.to_numpy(np.int64), sent.n.to_numpy(np.int64)
-    common = np.flatnonzero(times * IN_SEQUENCES >= total)
-
-    def base(n):
-        return (n + 0.5) / (total + 0.5 * (distinct + 1))
-
-    def smooth(n, most):  # a discounted count and an equal share of the discounts
-        return most(n - DISCOUNT) / max(1, total) + (DISCOUNT * distinct / total if total else 1.0) / (distinct + 1)
-
-    base_log, smooth_log = np.log10(base(times)), np.log10(smooth(times, lambda x: np.maximum(x, 0)))
-    place = np.full(len(words) + 1, -1)
-    place[common] = np.arange(len(common))
-
-    def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally, one = Tally(), len(common) + 1
-        for _, texts in text_slices(batches, "text"):
-            tokens, _ = _with_ends(texts)
-            known = place[looked_up(tokens, words)]
-            ends = tokens == END
-            two = np.flatnonzero((known[:-1] >= 0) & (known[1:] >= 0) & ~ends[:-1])
-            three = two[np.isin(two + 1, two, assume_unique=True)]
-            keys = np.r_[(known[two] + 1) * one + known[two + 1] + 1, ((known[three] + 1) * one + known[three + 1] + 1) * one + known[three + 2] + 1]
-            keys, n = np.unique(keys, return_counts=True)
-            tally.add(keys, n[None])
-        tally.merge()
-        yield pa.RecordBatch.from_arrays([pa.array(tally.keys), pa.array(tally.counts[0])], ["sequence", "n"])
-
-    pairs, triples, one = {}, {}, len(common) + 1
-    kept = taught.mapInArrow(sequences, "sequence long, n long").groupBy("sequence").agg(F.sum("n").alias("n")).filter(
-        (F.col("n") * KEPT >= total) & (F.col("n") > 1)).toPandas()
-    for key, n in zip(kept.sequence.tolist(), kept.n.tolist(), strict=True):
-        before, last = divmod(key, one)
-        first, middle = divmod(before, one)
-        if first:
-            triples[first - 1, middle - 1, last - 1] = n
-        else:
-            pairs[middle - 1, last - 1] = n
-    shared = docs.sparkSession.sparkContext.broadcast(build_automaton(times[common], smooth_log[common], pairs, triples))
-
-    def walked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton, row = shared.value, TaskContext.get().partitionId() << 36
-        for batch, texts in text_slices(batches, "text"):
-            tokens, offsets = _with_ends(texts)
-            at = looked_up(tokens, words)
-            known = place[at]
-            sums = [np.r_[0, np.cumsum(x)] for x in (at >= 0, np.r_[base_log, 0.0][at], np.where(known < 0, np.r_[smooth_log, 0.0][at], 0.0))]
-            n_sent, base_sum, single = (s[offsets[1:]] - s[offsets[:-1]] for s in sums)
-            spans = list(zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True))
-            score = single + np.array([automaton.walk(known[a:b].tolist()) for a, b in spans])
-            rare = [np.unique(tokens[a:b][at[a:b] < 0], return_counts=True) for a, b in spans]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(row, row + len(texts))), batch.column(0), pa.array(np.diff(offsets)), pa.array(n_sent.astype(np.int64)),
-                 pa.array(base_sum), pa.array(score), pa.array([w for w, _ in rare], pa.list_(pa.int64())), pa.array([n for _, n in rare], pa.list_(pa.int64()))],
-                ["row", "id", "n_tokens", "n_sent", "base", "score", "words", "times"])
-            row += len(texts)
-
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    parts = 1 + int(docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) // BLOCK_TEXT
+    rows = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.coalesce(training, F.lit(False)).alias("taught"),
+                       F.pmod(F.xxhash64(id_col, text), F.lit(parts)).cast("long").alias("block"))
+    asked = rows.groupBy("block").applyInArrow(lambda table: _asked(table, parts), "block long, part long, size long, keys binary, counts binary")
+    answers = asked.groupBy("part").applyInArrow(_answered, "block long, part long, size long, counts binary, words long, tokens long")
     kind = docs.schema[id_col].dataType.simpleString()
-    rows = tables.keep(docs.select(F.col(id_col).alias("id"), text).mapInArrow(
-        walked, f"row long, id {kind}, n_tokens long, n_sent long, base double, score double, words array<long>, times array<long>"))
-    n = F.coalesce("n", F.lit(0))
-    rare = rows.select("row", F.explode(F.arrays_zip("words", "times")).alias("x")).select("row", F.col("x.words").alias("word"), F.col("x.times").alias("times")).join(
-        counts, "word", "left").groupBy("row").agg(
-        F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("n_rare"), F.sum(F.col("times") * F.log10(base(n))).alias("base_rare"),
-        F.sum(F.col("times") * F.log10(smooth(n, lambda x: F.greatest(x, F.lit(0.0))))).alias("score_rare"))
-    return rows.drop("words", "times").join(rare, "row", "left").select(
-        F.col("id").alias(id_col), "n_tokens", (F.col("n_sent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("base_rare", F.lit(0.0))).alias("base_score"), (F.col("score") + F.coalesce("score_rare", F.lit(0.0))).alias("score"))
+    return rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        _scored, f"id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double").withColumnRenamed("id", id_col)
