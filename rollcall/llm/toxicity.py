@@ -68,9 +68,11 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
                    sample: int = SAMPLE) -> ToxicityModel:
-    """Learns from up to ``sample`` labelled documents of each class, chosen by a hash of their ids.
+    """Learns from up to ``sample`` labelled documents of each class, chosen by a hash of their ids; each stands
+    for as many labels as its class has per chosen one, so the scores follow the classes' real shares.
     Without labels of both classes every text scores alike."""
     labels = labels.select(id_col, F.col(label_col).cast("int").alias("toxic")).dropna().dropDuplicates([id_col])
+    stands_for = {r.toxic: max(1.0, r["count"] / sample) for r in labels.filter("toxic in (0, 1)").groupBy("toxic").count().collect()}
     chosen = labels.filter("toxic = 1").orderBy(F.xxhash64(id_col), id_col).limit(sample).union(
         labels.filter("toxic = 0").orderBy(F.xxhash64(id_col), id_col).limit(sample))
     rows = docs.select(id_col, F.col(text_col).cast("string").alias("text")).dropna().join(F.broadcast(chosen), id_col).select("toxic", "text")
@@ -96,16 +98,18 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
         for batch, texts in text_slices(batches, "text"):
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.ratios(texts))], ["toxic", "ratio"])
 
-    return model._replace(**_logistic(rows.mapInArrow(measured, "toxic int, ratio double").toPandas()))
+    return model._replace(**_logistic(rows.mapInArrow(measured, "toxic int, ratio double").toPandas(), stands_for))
 
 
-def _logistic(rows) -> dict[str, float]:
-    """Slope and offset of the most likely logistic curve, with a weak pull to small slopes."""
+def _logistic(rows, stands_for: dict[int, float]) -> dict[str, float]:
+    """Slope and offset of the most likely logistic curve, with a weak pull to small slopes.  A row counts
+    as many times as its class ``stands_for``."""
     scale = max(1e-9, float(rows.ratio.abs().mean()))
     x, y, w = np.stack([rows.ratio / scale, np.ones(len(rows))]), rows.toxic.to_numpy(float), np.zeros(2)
+    times = np.where(y == 1, stands_for[1], stands_for[0])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(w @ x, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))) @ x.T + np.diag([1e-2, 1e-2]), x @ (y - p) - 1e-2 * w)
+        step = np.linalg.solve((x * (times * p * (1 - p))) @ x.T + np.diag([1e-2, 1e-2]), x @ (times * (y - p)) - 1e-2 * w)
         w = w + np.clip(step, -2, 2)
     return {"slope": float(w[0] / scale), "offset": float(w[1])}
 
