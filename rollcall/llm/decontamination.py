@@ -99,6 +99,11 @@ def benchmark_blocks(items: DataFrame, id_col: str = "item_id", text_col: str =
         yield [(r.id, r.text.encode()) for r in rows.filter(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == k).toLocalIterator()]
 
 
+def _joined(hit: np.ndarray, before: bytes | None) -> np.ndarray:
+    """The words hit now or before."""
+    return hit | np.unpackbits(np.frombuffer(before, np.uint8), count=len(hit)).astype(bool) if before else hit
+
+
 def _marked(rows: DataFrame, benchmark: Benchmark) -> DataFrame:
     """``rows`` (id, text, hit, items) with the hits of one more block: a bit for each word, and item ids."""
     columns = rows.columns
@@ -109,9 +114,7 @@ def _marked(rows: DataFrame, benchmark: Benchmark) -> DataFrame:
             hit, found = benchmark.hits(words, offsets)
             bits, n_hit, names = [], [], []
             for i, (before, known) in enumerate(zip(batch.column(3).to_pylist(), batch.column(5).to_pylist(), strict=True)):
-                own = hit[offsets[i]:offsets[i + 1]]
-                if before:
-                    own = own | np.unpackbits(np.frombuffer(before, np.uint8), count=len(own)).astype(bool)
+                own = _joined(hit[offsets[i]:offsets[i + 1]], before)
                 n_hit.append(int(own.sum()))
                 bits.append(np.packbits(own).tobytes() if n_hit[-1] else None)
                 names.append(sorted({*(known or ()), *found.get(i, ())}))
@@ -139,18 +142,30 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs``, all columns as they are, without the contaminated documents."""
+    """``docs``, all columns as they are, without the contaminated documents.  The words hit by one block of
+    the benchmark are kept for the next, because all blocks together decide."""
+    hit = "hit"
+    while hit in (c.lower() for c in docs.columns):
+        hit += "_"
+    rows = docs.withColumn(hit, F.lit(None).cast("binary"))
     for block in benchmark_blocks(benchmark):
-        docs = docs.mapInArrow(_clean_rows(Benchmark(block), text_col), docs.schema)
-    return docs
+        rows = rows.mapInArrow(_clean_rows(Benchmark(block), text_col), rows.schema)
+    return rows.drop(hit)
 
 
 def _clean_rows(benchmark: Benchmark, text_col: str):
+    """Rows that are not contaminated so far, with a bit for each word hit in the last column."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches, text_col):
             words, offsets = hashed_words(texts, ALPHANUMERIC)
-            hits = np.r_[0, np.cumsum(benchmark.hits(words, offsets)[0])]
-            n_hit = hits[offsets[1:]] - hits[offsets[:-1]]
-            yield batch.filter(pa.array((n_hit == 0) | (20 * n_hit < np.diff(offsets))))
+            hit, _ = benchmark.hits(words, offsets)
+            bits, clean = [], []
+            for i, before in enumerate(batch.column(batch.num_columns - 1).to_pylist()):
+                own = _joined(hit[offsets[i]:offsets[i + 1]], before)
+                n_hit = int(own.sum())
+                bits.append(np.packbits(own).tobytes() if n_hit else None)
+                clean.append(n_hit == 0 or 20 * n_hit < len(own))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(bits, pa.binary())], batch.schema.names).filter(pa.array(clean, pa.bool_()))
 
     return run
