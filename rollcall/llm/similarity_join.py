@@ -11,9 +11,10 @@ for a similarity s, where a text of n n-grams shares at least s * n of them with
 - Pairs that are still left are found by combinations of n-grams.  Their prefixes are extended to the
   whole set and dealt into more groups than there can be n-grams in which partners differ, about four
   to a group; the texts then hold the same n-grams in one group, whose combination is a key.
-- In the groups of one combination each text is first compared with one text only; what is still in
-  different components afterwards is compared in full, so a large group of near copies costs a
-  comparison per member, not per pair.
+- Where links are counted, all texts of one combination are compared, in blocks of bounded size.
+- Where only the components are asked for, each text of a combination is first compared with one text
+  only; what is still in different components afterwards is compared in full, so a large group of near
+  copies costs a comparison per member, not per pair.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ from .words import SPACED, hashed_runs, hashed_words, mix, text_slices
 SINGLE_SHARE, FREQUENT = 0.3, 8
 #: Groups beyond those that partners can differ in, as a share of these, because some groups stay empty.
 SPARE = 0.08
+#: Texts of one combination that a task compares with the others at once, about.
+COMPARED = 500
 
 
 def ngram_sets(texts: list[bytes | None], size: int) -> Iterator[np.ndarray]:
@@ -205,6 +208,19 @@ def _placed(combinations: DataFrame, component: DataFrame) -> DataFrame:
         "component", F.coalesce("component", "set_key"))
 
 
+def _all_pairs(combinations: DataFrame, s: Fraction) -> DataFrame:
+    """``a, b``: all pairs of one combination that may be similar.  The smaller texts of a large one are dealt
+    into blocks, and each block meets all of its texts."""
+    blocks = combinations.groupBy("key").agg(F.ceil(F.count_if("small") / COMPARED).alias("blocks"), F.count("*").alias("held")).filter(
+        "blocks > 0 and held > 1").drop("held")
+    dealt = combinations.join(blocks, "key")
+    x = dealt.filter("small").withColumn("block", F.pmod(F.xxhash64("set_key"), "blocks")).alias("x")
+    y = dealt.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).alias("y")
+    return x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.block") == F.col("y.block")) & (F.col("x.set_key") != F.col("y.set_key"))
+                  & (F.col("x.n") <= F.col("y.n")) & (F.col("x.n") * s.denominator >= F.col("y.n") * s.numerator)).select(
+        F.least("x.set_key", "y.set_key").alias("a"), F.greatest("x.set_key", "y.set_key").alias("b")).distinct()
+
+
 def _by_single_keys(sets: DataFrame, nodes: DataFrame, s: Fraction, tables: SharedTables) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``nodes`` with the number of their ``single`` keys that are rare among ``sets``; the pairs that share
     rare keys and may be similar; and the nodes with too few rare keys to meet every partner in that way."""
@@ -226,13 +242,43 @@ def _by_single_keys(sets: DataFrame, nodes: DataFrame, s: Fraction, tables: Shar
     return nodes, candidates, poor
 
 
+def _components(links: DataFrame, combinations: DataFrame, known: DataFrame, s: Fraction, tables: SharedTables) -> DataFrame:
+    """The components of ``links`` and of the links within combinations, without comparing all pairs of these."""
+    component, total, rounds = connected_components(links, tables), links.count(), 0
+    while True:  # each text of a key against one other, until that links hardly any more
+        rounds += 1
+        placed = _placed(combinations, component)
+        pivot = placed.groupBy("key").agg(
+            F.min(F.struct(~F.col("small"), F.xxhash64("set_key", F.lit(rounds)), "set_key", "component")).alias("pivot"),
+            F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high and not pivot.col1").select(
+            "key", F.col("pivot.set_key").alias("a"), F.col("pivot.component").alias("of_a"))
+        found = tables.keep(_verified(placed.join(pivot, "key").filter("component != of_a").select("a", F.col("set_key").alias("b")).distinct(), known, s))
+        new = found.count()
+        if new:
+            links, total = links.union(found), total + new
+            component = connected_components(links, tables)
+        if new * 50 <= total:
+            break
+    placed = _placed(combinations, component)
+    apart = placed.join(placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.bool_or("small").alias("any"))
+                        .filter("low < high and any").select("key"), "key")
+    x, y = apart.filter("small").alias("x"), apart.alias("y")
+    across = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component")) & (F.col("x.n") <= F.col("y.n"))
+                    & (F.col("x.n") * s.denominator >= F.col("y.n") * s.numerator)).select(
+        F.least("x.set_key", "y.set_key").alias("a"), F.greatest("x.set_key", "y.set_key").alias("b")).distinct()
+    late = tables.keep(_verified(across, known, s))
+    if not late.isEmpty():
+        component = connected_components(links.union(late), tables)
+    return component
+
+
 def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5,
-                 similarity: Fraction = Fraction(4, 5)) -> DataFrame:
-    """One row per row of ``docs``: its id, ``n_shingles``, ``component_id`` and ``n_links``.
+                 similarity: Fraction = Fraction(4, 5), count_links: bool = True) -> DataFrame:
+    """One row per row of ``docs``: its id, ``n_shingles``, ``component_id`` and, with ``count_links``, ``n_links``.
 
     Two documents link when the Jaccard similarity of their sets of ``size`` words is at least
     ``similarity``; ``component_id`` is the smallest id reachable by links.  Documents with equal
-    sets are one node; ``n_links`` counts the compared links of that node to other sets.  Null and
+    sets are one node; ``n_links`` counts all links of that node to other sets.  Null and
     empty texts have no n-grams and link with nothing, repeated rows link with each other, and a
     null id is never a component's id unless all of its documents have none.
     """
@@ -257,35 +303,14 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     combinations = tables.keep(known.join(poor, "set_key", "left_semi").select("set_key", "hashes").mapInArrow(keyed, "key long, set_key long")
                                .join(poor, "set_key"))
     links = tables.keep(_verified(candidates.union(further).distinct(), known, s))
-    component, total, rounds = connected_components(links, tables), links.count(), 0
-    while True:  # each text of a key against one other, until that links hardly any more
-        rounds += 1
-        placed = _placed(combinations, component)
-        pivot = placed.groupBy("key").agg(
-            F.min(F.struct(~F.col("small"), F.xxhash64("set_key", F.lit(rounds)), "set_key", "component")).alias("pivot"),
-            F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high and not pivot.col1").select(
-            "key", F.col("pivot.set_key").alias("a"), F.col("pivot.component").alias("of_a"))
-        found = tables.keep(_verified(placed.join(pivot, "key").filter("component != of_a").select("a", F.col("set_key").alias("b")).distinct(), known, s))
-        new = found.count()
-        if new:
-            links, total = links.union(found), total + new
-            component = connected_components(links, tables)
-        if new * 50 <= total:
-            break
-    placed = _placed(combinations, component)
-    apart = placed.join(placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.bool_or("small").alias("any"))
-                        .filter("low < high and any").select("key"), "key")
-    x, y = apart.filter("small").alias("x"), apart.alias("y")
-    across = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component")) & (F.col("x.n") <= F.col("y.n"))
-                    & (F.col("x.n") * s.denominator >= F.col("y.n") * s.numerator)).select(
-        F.least("x.set_key", "y.set_key").alias("a"), F.greatest("x.set_key", "y.set_key").alias("b")).distinct()
-    late = tables.keep(_verified(across, known, s))
-    if not late.isEmpty():
-        links = links.union(late)
+    if count_links:
+        links = tables.keep(links.union(_verified(_all_pairs(combinations, s), known, s)).distinct())
         component = connected_components(links, tables)
+    else:
+        component = _components(links, combinations, known, s, tables)
 
     degree = links.select("a").union(links.select(F.col("b").alias("a"))).groupBy(F.col("a").alias("node")).agg(F.count("*").alias("n_links"))
-    node = nodes.select("set_key", "id").join(component.join(degree, "node").withColumnRenamed("node", "set_key"), "set_key", "left").select(
+    node = nodes.select("set_key", "id").join(component.join(degree, "node", "left").withColumnRenamed("node", "set_key"), "set_key", "left").select(
         "set_key", "id", F.coalesce("component", "set_key").alias("component"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
     least_id = node.groupBy("component").agg(F.min("id").alias("component_id"))
     found = node.join(least_id, "component").select("set_key", "component_id", "n_links")
@@ -293,13 +318,13 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return sets.drop("hashes").join(found, "set_key", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
         F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
+        *([F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")] if count_links else []))
 
 
 def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs``, all columns as they are, with one document of each group that ``link_similar`` finds: the one
     with the smallest id.  Documents without words stay, as do rows without an id."""
-    found = link_similar(docs.filter(F.col(id_col).isNotNull()), id_col, text_col)
+    found = link_similar(docs.filter(F.col(id_col).isNotNull()), id_col, text_col, count_links=False)
     found = SharedTables(docs.sparkSession).keep(found)
     kept = semi_join(docs, found.filter(F.col("component_id") == F.col(id_col)), id_col)
     if found.groupBy(id_col).count().filter("count > 1").isEmpty():
