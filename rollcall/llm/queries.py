@@ -18,6 +18,7 @@ from .tables import SharedTables
 from .token_counts import count_tokens
 from .token_files import read_token_files, write_token_files
 from .toxicity import learn_toxicity, score_toxicity
+from .vector_codes import compress_vectors, compression_report
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -85,3 +86,8 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probabilities of all documents under a model of four fifths of them."""
     found = score_texts(_table(spark, folder, "documents"), training=_fold(5) != 1)
     return found.withColumn("held_out", _fold(5) == 1).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as eight one-byte codes, with what the compression loses per vector and label."""
+    return compression_report(*compress_vectors(_table(spark, folder, "embeddings")))
