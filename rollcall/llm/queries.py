@@ -14,6 +14,7 @@ from .language_model import score_texts
 from .packing import pack
 from .secret_scan import scan_secrets, span_report
 from .similarity_join import link_similar
+from .source_mix import mix_sources
 from .tables import SharedTables
 from .token_counts import count_tokens
 from .token_files import read_token_files, write_token_files
@@ -91,3 +92,8 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding as eight one-byte codes, with what the compression loses per vector and label."""
     return compression_report(*compress_vectors(_table(spark, folder, "embeddings")))
+
+
+def balanced_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """A mix of all documents whose sources count once, twice or three times, in turn."""
+    return mix_sources(_table(spark, folder, "documents"), weight="(number - 1) % 3 + 1")
