@@ -1,15 +1,9 @@
-"""Insert, rename and delete changes to a named dimension (classes or majors).
+"""Insert, rename and delete changes to a named list (classes or majors).
 
-Rules: an insert needs a non-empty name no other row holds; a rename keeps the id
-and needs a name no other row holds; a delete fails while any student refers to the
-row.  Failed changes leave the table as it was.  Because a rename frees a name that
-a later insert may take, a change's success depends on earlier changes; it is found
-by rounds, as for the student forms (``rollcall.operators.forms``): each round
-re-derives every change from the previous round's successes of earlier changes.
-
-Renames and deletes refer to rows that exist before the change table is applied;
-a row inserted by the same change table gets its id only when the table is applied,
-so changes to it belong in a later change table.
+Rules: an insert needs a non-empty name that no other row holds; a rename keeps the id
+and needs a name that no other row holds; a delete fails while any student refers to the
+row.  Failed changes leave the list as it was.  A rename or delete frees a name that a
+later change may take, so all changes are settled together (``rollcall.operators.claims``).
 """
 
 from __future__ import annotations
@@ -18,88 +12,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.ids import assign_ids, max_id
+from rollcall.operators.claims import CHANGE, settle_claims
+
+MAX_NAME = 50
+DONE = {"insert": "inserted", "rename": "renamed", "delete": "deleted"}
+
 
-CHANGE_OPS = ("insert", "rename", "delete")
+def list_change_outcomes(names: DataFrame, changes: DataFrame, used: DataFrame, max_length: int | None = MAX_NAME) -> DataFrame:
+    """``changes`` (seq, op, id, name, and new_id if an insert got its id before) with their outcome.
 
+    ``names``: id and name of each row before the first change; ``used``: the ids that
+    students refer to.  Outcomes: 'inserted', 'renamed' or 'deleted', else the first that
+    applies of 'not_found', 'empty', 'too_long', 'duplicate' and 'in_use'."""
+    if "new_id" not in changes.columns:
+        changes = changes.withColumn("new_id", F.lit(None).cast("long"))
+    op, name = F.col("op"), F.col("name")
+    c = changes.filter(op.isin(*DONE)).join(used.select("id").distinct().withColumn("_used", F.lit(True)), "id", "left")
+    c = c.withColumns({"_empty": (op == "insert") & (F.coalesce(name, F.lit("")) == ""),
+                       "_long": F.lit(False) if max_length is None else (op != "delete") & (F.coalesce(F.length(name), F.lit(0)) > max_length),
+                       "_used": (op == "delete") & F.col("_used").isNotNull()})
+    events = c.select("seq", F.when(op == "rename", CHANGE).otherwise(op).alias("kind"), F.when(op == "insert", F.col("new_id")).otherwise(F.col("id")).alias("row"),
+                      F.when(op != "delete", name).alias("value"), (~F.col("_empty") & ~F.col("_long") & ~F.col("_used")).alias("allowed"))
+    settled = settle_claims(events, names.select(F.col("id").alias("row"), F.col("name").alias("value")))
+    outcome = (F.when(~F.col("existed"), "not_found").when(F.col("_empty"), "empty").when(F.col("_long"), "too_long")
+               .when(F.col("_used"), "in_use").when(~F.col("success"), "duplicate"))
+    for kind, done in DONE.items():
+        outcome = outcome.when(op == kind, done)
+    return c.join(settled, "seq").select("seq", "op", "id", "name", "new_id", outcome.alias("outcome"))
 
-def _name_conflicts(changes: DataFrame, ok: DataFrame, dim: DataFrame) -> DataFrame:
-    named = changes.filter(F.col("op").isin("insert", "rename")).select(
-        F.col("seq").alias("c_seq"), F.col("id").alias("c_id"), F.col("name").alias("c_name"))
-    renames = ok.filter(F.col("op") == "rename").select(F.col("seq").alias("r_seq"), F.col("id").alias("r_id"),
-                                                        F.col("name").alias("r_name"))
-    deletes = ok.filter(F.col("op") == "delete").select(F.col("seq").alias("d_seq"), F.col("id").alias("d_id"))
-    inserts = ok.filter(F.col("op") == "insert").select(F.col("seq").alias("i_seq"), F.col("name").alias("i_name"))
-    # rows that may hold the name just before the change: their initial name or an earlier rename
-    cand = (named.join(dim.select(F.col("row_id"), F.col("row_name")), F.col("row_name") == F.col("c_name"))
-            .select("c_seq", "c_id", "c_name", "row_id")
-            .unionByName(named.join(renames, (F.col("r_name") == F.col("c_name")) & (F.col("r_seq") < F.col("c_seq")))
-                         .select("c_seq", "c_id", "c_name", F.col("r_id").alias("row_id")))
-            .filter(F.col("c_id").isNull() | (F.col("row_id") != F.col("c_id"))).distinct())
-    last = (cand.join(renames, (F.col("r_id") == F.col("row_id")) & (F.col("r_seq") < F.col("c_seq")), "left")
-            .groupBy("c_seq", "c_name", "row_id")
-            .agg(F.max_by("r_name", "r_seq").alias("last_name"), F.max("r_seq").alias("last_seq")))
-    last = last.join(dim.select("row_id", "row_name"), "row_id", "left")
-    gone = last.join(deletes, (F.col("d_id") == F.col("row_id")) & (F.col("d_seq") < F.col("c_seq")), "left_semi")
-    alive = last.join(gone.select("c_seq", "row_id"), ["c_seq", "row_id"], "left_anti")
-    holds = F.when(F.col("last_seq").isNull(), F.col("row_name") == F.col("c_name")).otherwise(
-        F.col("last_name") == F.col("c_name"))
-    by_row = alive.filter(holds).select("c_seq")
-    by_insert = named.join(inserts, (F.col("i_name") == F.col("c_name")) & (F.col("i_seq") < F.col("c_seq"))).select(
-        "c_seq")
-    return by_row.unionByName(by_insert).distinct().select(F.col("c_seq").alias("seq"), F.lit(True).alias("conflict"))
+
+def changed_list(names: DataFrame, outcomes: DataFrame, base_id=None) -> tuple[DataFrame, DataFrame]:
+    """(list, inserted): the list after the changes as id, name and last_change, and the
+    seq and id of every inserted row.  New rows are numbered in seq order after ``base_id``,
+    by default the highest id, unless they had an id before."""
+    good = outcomes.filter(F.col("outcome").isin(*DONE.values()))
+    ins = good.filter(F.col("op") == "insert").select("seq", "name", "new_id")
+    fresh = assign_ids(ins.filter(F.col("new_id").isNull()).drop("new_id"), "id", ["seq"], max_id(names, "id") if base_id is None else base_id)
+    inserted = fresh.select("seq", "id", "name").unionByName(ins.filter(F.col("new_id").isNotNull()).select("seq", F.col("new_id").alias("id"), "name"))
+    rows = names.select("id", "name", F.lit(None).cast("string").alias("last_change")).unionByName(
+        inserted.select("id", "name", F.lit("inserted").alias("last_change")))
+    renamed = good.filter(F.col("op") == "rename").groupBy("id").agg(F.max_by("name", "seq").alias("new_name"))
+    kept = rows.join(good.filter(F.col("op") == "delete").select("id"), "id", "left_anti").join(renamed, "id", "left")
+    changed = F.col("new_name").isNotNull()
+    return kept.select("id", F.when(changed, F.col("new_name")).otherwise(F.col("name")).alias("name"),
+                       F.when(changed, "renamed").otherwise(F.col("last_change")).alias("last_change")), inserted.select("seq", "id")
 
 
 def merge_dimension(dim: DataFrame, changes: DataFrame, students: DataFrame, id_col: str = "class_id",
                     name_col: str = "class_name"):
-    """Applies ``changes`` (seq, op, id, name) in seq order.
+    """Applies ``changes`` (seq, op, id, name) in seq order, without a limit to the length of names.
 
     Returns (new table with ``last_change``, per-change outcomes).  Outcomes: 'inserted',
     'renamed', 'deleted', or the reason a change failed: 'empty_name', 'duplicate_name',
     'not_found', 'in_use'."""
-    d = dim.select(F.col(id_col).alias("row_id"), F.col(name_col).alias("row_name"))
-    used = students.select(F.col(id_col).alias("id")).distinct().withColumn("_used", F.lit(True))
-    c = (changes.join(d.select(F.col("row_id").alias("id"), F.lit(True).alias("_exists")), "id", "left")
-         .join(used, "id", "left"))
-    ok_static = (F.when(F.col("op") == "insert", F.coalesce(F.col("name"), F.lit("")) != "")
-                 .when(F.col("op") == "rename", F.col("_exists").isNotNull())
-                 .when(F.col("op") == "delete", F.col("_exists").isNotNull() & F.col("_used").isNull())
-                 .otherwise(False))
-    c = c.withColumn("eligible", ok_static)
-    deletes_first = c.filter((F.col("op") == "delete") & F.col("eligible")).select(
-        F.col("id").alias("gone_id"), F.col("seq").alias("gone_seq"))
-    # a rename or delete of a row that an earlier successful delete removed finds nothing
-    gone = (c.select("seq", "id").join(deletes_first, (F.col("gone_id") == F.col("id")) & (F.col("gone_seq") < F.col("seq")))
-            .select("seq").distinct().withColumn("_gone", F.lit(True)))
-    c = (c.join(gone, "seq", "left").withColumn("_gone", F.coalesce("_gone", F.lit(False)))
-         .withColumn("eligible", F.col("eligible") & ~F.col("_gone")))
-    has_dir = bool(changes.sparkSession.sparkContext.getCheckpointDir())
-    ok = c.withColumn("success", F.col("eligible"))
-    prev = None
-    while True:  # each round settles at least the first unsettled change of every chain
-        conflicts = _name_conflicts(c, ok.filter("success"), d)
-        nxt = c.join(conflicts, "seq", "left").withColumn(
-            "success", F.col("eligible") & F.col("conflict").isNull()).drop("conflict")
-        nxt = nxt.checkpoint() if has_dir else nxt.cache()
-        if prev is not None and nxt.join(prev.select("seq", F.col("success").alias("before")), "seq").filter(
-                F.col("success") != F.col("before")).count() == 0:
-            ok = nxt
-            break
-        prev = ok = nxt
-    outcome = (F.when(F.col("success"), F.when(F.col("op") == "insert", "inserted")
-                      .when(F.col("op") == "rename", "renamed").otherwise("deleted"))
-               .when((F.col("op") == "insert") & (F.coalesce(F.col("name"), F.lit("")) == ""), "empty_name")
-               .when(F.col("op").isin("rename", "delete") & (F.col("_exists").isNull() | F.col("_gone")), "not_found")
-               .when((F.col("op") == "delete") & F.col("_used").isNotNull(), "in_use")
-               .when(F.col("op") == "delete", "not_found")
-               .otherwise("duplicate_name"))
-    outcomes = ok.select("seq", "op", "id", "name", outcome.alias("outcome"))
-    good = outcomes.filter(F.col("outcome").isin("inserted", "renamed", "deleted"))
-    renamed = good.filter(F.col("op") == "rename").groupBy("id").agg(F.max_by("name", "seq").alias("new_name"))
-    deleted = good.filter(F.col("op") == "delete").select(F.col("id").alias("row_id"))
-    kept = (d.join(deleted, "row_id", "left_anti").join(renamed.withColumnRenamed("id", "row_id"), "row_id", "left")
-            .select(F.col("row_id").alias(id_col), F.coalesce("new_name", "row_name").alias(name_col),
-                    F.when(F.col("new_name").isNotNull(), "renamed").alias("last_change")))
-    inserted = assign_ids(good.filter(F.col("op") == "insert").select("seq", "name"), id_col, ["seq"],
-                          max_id(dim, id_col)).select(id_col, F.col("name").alias(name_col),
-                                                      F.lit("inserted").alias("last_change"))
-    return kept.unionByName(inserted), outcomes
+    names = dim.select(F.col(id_col).alias("id"), F.col(name_col).alias("name"))
+    outcomes = list_change_outcomes(names, changes, students.select(F.col(id_col).alias("id")), max_length=None)
+    table, _ = changed_list(names, outcomes)
+    reason = F.when(F.col("outcome").isin("empty", "duplicate"), F.concat("outcome", F.lit("_name"))).otherwise(F.col("outcome"))
+    return (table.select(F.col("id").alias(id_col), F.col("name").alias(name_col), "last_change"),
+            outcomes.select("seq", "op", "id", "name", reason.alias("outcome")))
