@@ -267,13 +267,22 @@ def device_sightings(parsed: DataFrame) -> DataFrame:
 
 
 def touch_devices(devices: DataFrame, parsed: DataFrame | None = None, sightings: DataFrame | None = None,
-                  forward_only: bool = False) -> DataFrame:
+                  given: DataFrame | None = None) -> DataFrame:
     """Upserts each reader's last-seen time with the latest receive time of its accepted
-    requests, or with ``forward_only`` only where that is later; readers without accepted requests keep their row, new readers get new ids."""
+    requests; readers without accepted requests keep their row, new readers get new ids.
+
+    ``given`` is the registry before the first batch of requests: a time that an earlier
+    batch wrote gives way only to a later one."""
     seen = device_sightings(parsed) if sightings is None else sightings
-    merged = devices.select("id", "device_id", "last_seen").join(seen, "device_id", "full_outer")
-    known = merged.filter(F.col("id").isNotNull()).select(
-        "id", "device_id", (F.greatest if forward_only else F.coalesce)("seen_at", "last_seen").alias("last_seen"))
+    stored = devices.select("id", "device_id", "last_seen")
+    if given is None:
+        stored = stored.withColumn("batch_seen", F.lit(None).cast("timestamp"))
+    else:
+        stored = stored.join(given.select("device_id", F.col("last_seen").alias("given_seen")), "device_id", "left").withColumn(
+            "batch_seen", F.when(~F.col("last_seen").eqNullSafe(F.col("given_seen")), F.col("last_seen"))).drop("given_seen")
+    merged = stored.join(seen, "device_id", "full_outer")
+    latest = F.when(F.col("seen_at").isNull(), F.col("last_seen")).otherwise(F.greatest("seen_at", "batch_seen"))
+    known = merged.filter(F.col("id").isNotNull()).select("id", "device_id", latest.alias("last_seen"))
     fresh = merged.filter(F.col("id").isNull()).select("device_id", F.col("seen_at").alias("last_seen"))
     fresh = assign_ids(fresh, "id", ["last_seen", "device_id"], max_id(devices, "id"))
     return known.unionByName(fresh.select("id", "device_id", "last_seen"))

@@ -510,6 +510,16 @@ def assign_cards(spark, root):
     return jobs.assign_cards_job(store, GRID_AS_OF_INSTANT)
 
 
+def apply_class_major_changes(spark, root):
+    """Applies inserts, renames and deletes of classes and majors in order; returns what became of each."""
+    return jobs.apply_class_major_changes_job(store_for(spark, root, "apply_class_major_changes"))
+
+
+def close_school_week(spark, root, month=REPORT_MONTH, secret=SIGNING_KEY):
+    """Brings one store up to date with all changes and tap requests; returns the month's counts per student."""
+    return jobs.close_school_week_job(store_for(spark, root, "close_school_week"), GRID_AS_OF_INSTANT, secret, *month)
+
+
 def partition_tap_history(spark, root):
     """Rewrites the tap history partitioned by tap date and checks the row count."""
     store = store_for(spark, root, "partition_tap_history")

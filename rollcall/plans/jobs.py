@@ -23,6 +23,8 @@ from pyspark.sql import types as T
 from rollcall.functions.clock import SCHOOL_ZONE, instant_literal, month_bounds
 from rollcall.operators.resolve import taps_between
 from rollcall.operators import daily, exports, forms, grid, ingest, merges, recap, registry
+from rollcall.plans import changes
+from rollcall.plans.changes import Draft
 from rollcall.plans.store import TableStore
 from rollcall.sources.tables import SCHEMAS, read_table
 
@@ -55,37 +57,19 @@ def ingest_batch(store: TableStore, requests: DataFrame, batch_id: int, secret:
 
     New cards and readers are added to the newest registries and keep the ids that they get
     here; taps are appended as a new load; rejects go to the quarantine."""
-    state = store.state()
-    done = state.setdefault("batches", {}).setdefault(stream, [])
+    draft = Draft(store)
+    done = draft.state.setdefault("batches", {}).setdefault(stream, [])
     if batch_id in done:
         return
-    spark = store.spark
     parsed = ingest.parse_requests(requests, secret).persist()
     try:
         counts = {r["outcome"]: r["requests"] for r in ingest.outcome_counts(parsed).collect()}
-        if "cards" in steps:
-            cards = store.table("cards", state)
-            if not ingest.first_sightings(parsed).join(cards.select("uid"), "uid", "left_anti").isEmpty():
-                state = store.write_snapshot("cards", ingest.register_cards(cards, parsed), state)
-        if "devices" in steps and counts.get("accepted"):
-            state = store.write_snapshot("devices", ingest.touch_devices(store.table("devices", state), parsed, forward_only=True), state)
-        if "taps" in steps:
-            if "max_tap_id" not in state:
-                state["max_tap_id"] = int(store.table("taps", state).select(
-                    F.coalesce(F.max("tap_id"), F.lit(0))).first()[0])
-            new = ingest.new_taps(None, parsed, base_id=state["max_tap_id"])
-            state = store.append_taps(new, state, f"{stream}-{batch_id}")
-            state["max_tap_id"] += int(counts.get("accepted", 0))
-        if "quarantine" in steps:
-            rejects = parsed.filter(F.col("outcome") != "accepted").select(
-                "body", "signature", "received_at", F.col("outcome").alias("reason"),
-                F.lit(batch_id).cast("long").alias("batch_id"))
-            state = store.append_rows("quarantine", rejects, state, f"{stream}-{batch_id}")
-        counters = state.setdefault("counters", {}).setdefault(stream, {})
+        changes.ingest(draft, parsed, counts, f"{stream}-{batch_id}", steps, batch_id)
+        counters = draft.state.setdefault("counters", {}).setdefault(stream, {})
         for k, v in counts.items():
             counters[k] = counters.get(k, 0) + int(v)
-        state["batches"][stream] = done + [batch_id]
-        store.commit(state)
+        draft.note("batches", draft.state["batches"] | {stream: done + [batch_id]})
+        draft.publish()
     finally:
         parsed.unpersist()
 
@@ -147,62 +131,88 @@ def materialize_statuses_job(store: TableStore, changed_at: dt.datetime, month:
     return store.table("statuses")
 
 
+def _edit_statuses(store: TableStore, changed_at: dt.datetime) -> None:
+    draft = Draft(store)
+    changes.edit_statuses(draft, draft.table("status_edits"), instant_literal(changed_at))
+    draft.publish()
+
+
 def apply_status_edits_job(store: TableStore, changed_at: dt.datetime) -> DataFrame:
-    """Applies the grid edits not applied before to the stored statuses."""
-    state = store.state()
-    edits = _unapplied(store, store.table("status_edits", state), state, "status_edits")
-    new = merges.apply_status_edits(store.table("statuses", state), edits, store.table("students", state),
-                                    instant_literal(changed_at))
-    state = store.write_snapshot("statuses", new, state)
-    store.commit(_mark_applied(store, state, "status_edits", edits))
+    """Applies the grid edits not applied before (see ``changes.edit_statuses``); returns the statuses."""
+    _edit_statuses(store, changed_at)
     return store.table("statuses")
 
 
 def declare_holidays_job(store: TableStore, changed_at: dt.datetime) -> DataFrame:
-    """Adds the declared holidays to the calendar and clears their statuses, in one commit."""
-    state = store.state()
-    edits = store.table("status_edits", state)
-    calendar = merges.declare_holidays(store.table("school_calendar", state), edits, instant_literal(changed_at))
-    statuses = merges.clear_declared_days(store.table("statuses", state), edits)
-    state = store.write_snapshot("school_calendar", calendar, state)
-    state = store.write_snapshot("statuses", statuses, state)
-    store.commit(state)
+    """The same as ``apply_status_edits_job``, but returns the calendar with the declared holidays."""
+    _edit_statuses(store, changed_at)
     return store.table("school_calendar")
 
 
 def apply_grid_edits_job(store: TableStore, changed_at: dt.datetime) -> DataFrame:
-    """Applies new grid edits to statuses and calendar together and records their outcomes;
-    edits already applied are skipped, so a rerun changes nothing."""
-    state = store.state()
-    edits = _unapplied(store, store.table("status_edits", state), state, "grid_edits")
-    if edits.limit(1).count() > 0:
-        students = store.table("students", state)
-        ts = instant_literal(changed_at)
-        outcomes = merges.grid_edit_outcomes(edits, students)
-        statuses = merges.apply_status_edits(store.table("statuses", state), edits, students, ts)
-        calendar = merges.declare_holidays(store.table("school_calendar", state), edits, ts)
-        state = store.write_snapshot("statuses", statuses, state)
-        state = store.write_snapshot("school_calendar", calendar, state)
-        state = store.append_rows("grid_edit_outcomes", outcomes, state, f"v{state.get('version', 0) + 1}")
-        store.commit(_mark_applied(store, state, "grid_edits", edits))
-    return store.appended("grid_edit_outcomes")
+    """The same as ``apply_status_edits_job``, but returns what became of every edit."""
+    _edit_statuses(store, changed_at)
+    return store.table("grid_edit_outcomes")
 
 
 def upsert_calendar_job(store: TableStore, changed_at: dt.datetime) -> DataFrame:
     """Applies new typed calendar changes, quarantining unreadable days with their seq."""
-    state = store.state()
-    changes = _unapplied(store, store.table("calendar_changes", state), state, "calendar_changes")
-    if changes.limit(1).count() > 0:
-        checked = merges.calendar_change_check(changes)
-        rejected = checked.filter(~F.col("valid")).select("seq", "day", "status", F.lit("day").alias("reason"))
-        calendar = merges.upsert_calendar(store.table("school_calendar", state), changes,
-                                          instant_literal(changed_at))
-        state = store.write_snapshot("school_calendar", calendar, state)
-        state = store.append_rows("calendar_rejects", rejected, state, f"v{state.get('version', 0) + 1}")
-        store.commit(_mark_applied(store, state, "calendar_changes", changes))
+    draft = Draft(store)
+    changes.change_calendar(draft, draft.table("calendar_changes"), instant_literal(changed_at))
+    draft.publish()
     return store.table("school_calendar")
 
 
+def apply_class_major_changes_job(store: TableStore) -> DataFrame:
+    """Applies new changes to the lists of classes and majors; returns what became of every change."""
+    draft = Draft(store)
+    for kind, source in (("class", "class_changes"), ("major", "major_changes")):
+        changes.change_list(draft, kind, draft.table(source))
+    draft.publish()
+    return store.table("class_change_outcomes").withColumn("list", F.lit("class")).unionByName(
+        store.table("major_change_outcomes").withColumn("list", F.lit("major"))).select("list", "seq", "op", "outcome")
+
+
+def close_school_week_job(store: TableStore, changed_at: dt.datetime, secret: str, year: int, month: int) -> DataFrame:
+    """Brings the store up to date with everything that came in: calendar changes, grid edits, student
+    forms and tap requests, in this order, then the statuses that all taps give.
+
+    Each step sees what the ones before wrote, and all of it is published at once.  Returns the month's
+    status counts per student.  A second run on the same input finds nothing to do."""
+    draft, now = Draft(store), instant_literal(changed_at)
+    changes.change_calendar(draft, draft.table("calendar_changes"), now)
+    changes.edit_statuses(draft, draft.table("status_edits"), now)
+    changes.apply_student_forms(draft, draft.table("student_forms"), now)
+    changes.ingest_new_files(draft, store.source_path("tap_requests"), secret, INGEST_STEPS)
+    changes.store_tap_statuses(draft, now)
+    draft.publish()
+    return recap.student_month_counts(store.table("students"), store.table("classes"), store.table("statuses"), year, month)
+
+
+def apply_changes_job(store: TableStore, changed_at: dt.datetime, calendar_changes: DataFrame, status_edits: DataFrame, student_forms: DataFrame) -> None:
+    """Applies one delivery of changes, however late some of them are, and publishes once."""
+    draft, now = Draft(store), instant_literal(changed_at)
+    changes.change_calendar(draft, calendar_changes, now)
+    changes.edit_statuses(draft, status_edits, now)
+    changes.apply_student_forms(draft, student_forms, now)
+    draft.publish()
+
+
+def stored_rows(store: TableStore) -> DataFrame:
+    """Every calendar day, status, student and card of a store in one list, with student numbers
+    instead of ids, so that stores can be compared."""
+    nis = store.table("students").select("student_id", "nis")
+    none, no_day = F.lit(None).cast("string"), F.lit(None).cast("date")
+
+    def rows(table: DataFrame, kind: str, item, day, value) -> DataFrame:
+        return table.select(F.lit(kind).alias("kind"), item.alias("item"), day.alias("day"), value.alias("value"))
+
+    return (rows(store.table("school_calendar"), "calendar", none, F.col("day"), F.col("status"))
+            .unionByName(rows(store.table("statuses").join(nis, "student_id", "left"), "status", F.col("nis"), F.col("day"), F.col("status")))
+            .unionByName(rows(store.table("students"), "student", F.col("nis"), no_day, F.col("name")))
+            .unionByName(rows(store.table("cards").join(nis, "student_id", "left"), "card", F.col("uid"), no_day, F.col("nis"))))
+
+
 # --- tap history ----------------------------------------------------------------------
 
 def partition_tap_history(spark: SparkSession, taps: DataFrame, store: TableStore) -> DataFrame:
@@ -299,77 +309,53 @@ def export_job(store: TableStore, name: str, build) -> DataFrame:
 
 # --- student forms ----------------------------------------------------------------------
 
+def _apply_forms(store: TableStore, changed_at: dt.datetime, action: str | None = None) -> None:
+    draft = Draft(store)
+    submitted = draft.table("student_forms")
+    changes.apply_student_forms(draft, submitted if action is None else submitted.filter(F.col("action") == action), instant_literal(changed_at))
+    draft.publish()
+
+
 def apply_student_forms_job(store: TableStore, changed_at: dt.datetime) -> DataFrame:
-    """Applies the forms not applied before to students and cards in one commit,
-    quarantining rejected forms with their outcome; returns every form's outcome."""
-    state = store.state()
-    pending = _unapplied(store, store.table("student_forms", state), state, "student_forms")
-    if pending.limit(1).count() > 0:
-        ts = instant_literal(changed_at)
-        outcomes, students, cards, resolved = forms.apply_forms(
-            store.table("students", state), store.table("cards", state), pending, store.table("classes", state),
-            store.table("majors", state), ts)
-        rejected = resolved.filter(~F.col("outcome").isin("inserted", "updated")).select(
-            *SCHEMAS["student_forms"].fieldNames(), F.col("outcome").alias("reason"))
-        tag = f"v{state.get('version', 0) + 1}"
-        state = store.write_snapshot("students", students, state)
-        state = store.write_snapshot("cards", cards, state)
-        state = store.append_rows("form_outcomes", outcomes, state, tag)
-        state = store.append_rows("form_rejects", rejected, state, tag)
-        store.commit(_mark_applied(store, state, "student_forms", pending))
-    return store.appended("form_outcomes")
+    """Applies the forms not applied before to students and cards; returns every form's outcome."""
+    _apply_forms(store, changed_at)
+    return store.table("form_outcomes")
 
 
 def enroll_students_job(store: TableStore, changed_at: dt.datetime) -> DataFrame:
-    """Applies new create forms: new students table, rejected forms quarantined, and the
-    inserted forms' card references kept for the card moves."""
-    state = store.state()
-    pending = _unapplied(store, store.table("student_forms", state), state, "enroll")
-    pending = pending.filter(F.col("action") == "create")
-    if pending.limit(1).count() > 0:
-        outcomes, students, new = forms.enroll_students(
-            store.table("students", state), pending, store.table("classes", state), store.table("majors", state),
-            instant_literal(changed_at))
-        tag = f"v{state.get('version', 0) + 1}"
-        state = store.write_snapshot("students", students, state)
-        state = store.append_rows("enroll_outcomes", outcomes, state, tag)
-        state = store.append_rows("enroll_rejects", outcomes.filter(F.col("outcome") != "inserted"), state, tag)
-        state = store.append_rows("card_handover", new.select("seq", "student_id", "card_ref"), state, tag)
-        store.commit(_mark_applied(store, state, "enroll", pending))
-    return store.appended("enroll_outcomes")
+    """Applies new create forms only; returns every form's outcome."""
+    _apply_forms(store, changed_at, "create")
+    return store.table("form_outcomes")
 
 
 def update_students_job(store: TableStore, changed_at: dt.datetime) -> DataFrame:
-    """Applies new update forms to the students table, quarantining rejected forms."""
-    state = store.state()
-    pending = _unapplied(store, store.table("student_forms", state), state, "update")
-    pending = pending.filter(F.col("action") == "update")
-    if pending.limit(1).count() > 0:
-        outcomes, students = forms.update_students(
-            store.table("students", state), pending, store.table("classes", state), store.table("majors", state),
-            instant_literal(changed_at))
-        tag = f"v{state.get('version', 0) + 1}"
-        state = store.write_snapshot("students", students, state)
-        state = store.append_rows("update_rejects", outcomes.filter(F.col("outcome") != "updated"), state, tag)
-        store.commit(_mark_applied(store, state, "update", pending))
+    """Applies new update forms only; returns the students table."""
+    _apply_forms(store, changed_at, "update")
     return store.table("students")
 
 
 def assign_cards_job(store: TableStore, changed_at: dt.datetime) -> DataFrame:
-    """Moves card ownership as the forms direct; creates link only when enrolled."""
-    state = store.state()
-    pending = _unapplied(store, store.table("student_forms", state), state, "assign")
-    if pending.limit(1).count() > 0:
-        ts = instant_literal(changed_at)
-        students, classes, majors = (store.table(n, state) for n in ("students", "classes", "majors"))
-        creates = forms.resolve_forms(pending.filter(F.col("action") == "create"), students, classes, majors)
-        new = forms.enrolled_students(creates, students, ts)
-        updates = forms.resolve_forms(pending.filter(F.col("action") == "update"), students, classes, majors)
-        cards = forms.card_moves(store.table("cards", state), updates, new, ts)
-        state = store.write_snapshot("cards", cards, state)
-        state = store.write_snapshot("card_owners_nis", new.select("student_id", "nis").unionByName(
-            students.select("student_id", "nis")), state)
-        store.commit(_mark_applied(store, state, "assign", pending))
-    owners = store.table("card_owners_nis")
-    return store.table("cards").join(owners, "student_id", "left").select(
+    """Moves card ownership as the forms direct; creates link only when enrolled.
+
+    On a store that keeps its students current with the forms, the cards have moved with them.  Elsewhere
+    only the cards change: students stay as given."""
+    draft = Draft(store)
+    if draft.appended("applied_student_forms") is not None:
+        _apply_forms(store, changed_at)
+        owners = store.table("students")
+    else:
+        submitted = draft.table("student_forms")
+        if not _unapplied(store, submitted, draft.state, "card_moves").isEmpty():
+            ts = instant_literal(changed_at)
+            students, classes, majors = (draft.table(n) for n in ("students", "classes", "majors"))
+            creates = forms.resolve_forms(submitted.filter(F.col("action") == "create"), students, classes, majors)
+            new = forms.enrolled_students(creates, students, ts)
+            updates = forms.resolve_forms(submitted.filter(F.col("action") == "update"), students, classes, majors)
+            # all forms so far move the cards as they were before the first one, so late forms fall into place
+            draft.write("cards", forms.card_moves(draft.before_forms("cards"), updates, new, ts))
+            draft.write("card_owners_nis", new.select("student_id", "nis").unionByName(students.select("student_id", "nis")))
+            draft.append("applied_card_moves", _unapplied(store, submitted, draft.state, "card_moves").select("seq"))
+            draft.publish()
+        owners = store.table("card_owners_nis")
+    return store.table("cards").join(owners.select("student_id", "nis"), "student_id", "left").select(
         "card_id", "uid", "student_id", F.col("nis").alias("owner_nis"))

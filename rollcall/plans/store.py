@@ -10,8 +10,8 @@ visible only through a commit:
   partitioned by tap date;
 * ``<root>/_log/<n>.json`` is the commit log.  Each entry holds the complete current
   state: the folder of every snapshot table, the committed tap loads, the ids of
-  applied input batches and running outcome counts.  An entry is created with an
-  exclusive create, so two writers cannot both commit version ``n``.
+  applied input batches and running outcome counts.  An entry is written under another
+  name and renamed, so it is never seen half-written and two writers cannot both commit version ``n``.
 
 Readers use the newest log entry only, so a job that dies before its commit leaves
 nothing visible and a rerun starts from the last commit.  Tables that were never
@@ -33,7 +33,7 @@ from rollcall.sources.tables import SCHEMAS, read_table, table_path
 
 STORE_CONF = "rollcall.store.dir"
 # raised by hand when stores of an earlier layout can no longer be read
-STORE_FORMAT = 2
+STORE_FORMAT = 3
 
 
 def store_base(spark: SparkSession) -> str:
@@ -95,11 +95,16 @@ class TableStore:
         new = dict(state)
         new["version"] = state.get("version", 0) + 1
         path = self._Path(f"{self._log_dir()}/{new['version']:010d}.json")
-        out = self._fs.create(path, False)
+        written = self._Path(f"{self._log_dir()}/{uuid.uuid4().hex}.part")
+        out = self._fs.create(written, False)
         try:
             out.write(bytearray(json.dumps(new, sort_keys=True).encode("utf-8")))
         finally:
             out.close()
+        # the entry gets its name when it is complete; renaming fails where the name is taken
+        sc, fs = self.spark.sparkContext, self.spark.sparkContext._jvm.org.apache.hadoop.fs
+        context = fs.FileContext.getFileContext(written.getFileSystem(sc._jsc.hadoopConfiguration()).getUri(), sc._jsc.hadoopConfiguration())
+        context.rename(written, path, sc._gateway.new_array(fs.Options.Rename, 0))
         return new
 
     # --- tables -------------------------------------------------------------------

@@ -43,6 +43,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("seq", L), ("student_id", L), ("year", I), ("month", I), ("day_of_month", I), ("status", S),
     ),
     "calendar_changes": _schema(("seq", L), ("day", S), ("status", S)),
+    "class_changes": _schema(("seq", L), ("op", S), ("id", L), ("name", S)),
+    "major_changes": _schema(("seq", L), ("op", S), ("id", L), ("name", S)),
     "student_forms": _schema(
         ("seq", L), ("action", S), ("student_id", L), ("nis", S), ("name", S), ("gender", S),
         ("birth_place", S), ("birth_date", S), ("address", S), ("guardian", S), ("phone", S), ("status", S),

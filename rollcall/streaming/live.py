@@ -287,13 +287,14 @@ def live_statuses(store: TableStore, source: str, changed_at: dt.datetime,
 def live_device_last_seen(store: TableStore, source: str, secret: str, as_of: dt.datetime, ttl_seconds: int = 30,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Keeps each reader's last-seen time from accepted requests; returns it with online state.
-    A batch only moves times forward, and a new reader keeps the id that it gets first."""
+    A time that a batch wrote only moves forward, and a new reader keeps the id that it gets first."""
     spark = store.spark
     requests = file_stream(spark, source, SCHEMAS["tap_requests"], max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         def write(state):
-            devices = ingest.touch_devices(store.table("devices", state), ingest.parse_requests(batch, secret), forward_only=True)
+            devices = ingest.touch_devices(store.table("devices", state), ingest.parse_requests(batch, secret),
+                                           given=read_table(spark, store.base_root, "devices"))
             return store.write_snapshot("devices", devices, state)
         _commit_batch(store, "device_last_seen", batch_id, write)
 
