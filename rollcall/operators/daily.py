@@ -16,11 +16,24 @@ from pyspark.sql import functions as F
 from rollcall.functions.clock import diff_micros, hm, hms, hms_of_duration, micros_of_day, month_bounds, wall_text
 from rollcall.functions.periods import in_cohort
 from rollcall.operators.resolve import owners, student_days, taps_between
-from rollcall.policy import DEFAULT_POLICY, Policy
+from rollcall.policy import DEFAULT_POLICY, Policy, clock_seconds
 
 # Placeholder owner name shown for a card that nobody owns yet ("not registered")
 UNREGISTERED_NAME = "Belum Terdaftar"
 
+# DuckDB statement of who is in school and who has gone home at each quarter of an hour
+PRESENCE_TIMELINE_SQL = """
+WITH t AS (
+  SELECT c.student_id, CAST(t.tap_ts AS DATE) AS day, min(t.tap_ts) AS came,
+    min(t.tap_ts) FILTER (CAST(t.tap_ts AS TIME) >= TIME '14:00:00') AS went
+  FROM taps t JOIN cards c ON c.uid = t.uid AND c.student_id IS NOT NULL JOIN students s ON s.student_id = c.student_id
+  GROUP BY 1, 2
+), slots AS (SELECT day, day + to_minutes(CAST(360 + 15 * k AS BIGINT)) AS at FROM (SELECT DISTINCT day FROM t), range(49) r(k))
+SELECT s.day, strftime(s.at, '%H:%M') AS slot, count(*) FILTER (t.came <= s.at AND (t.went IS NULL OR t.went > s.at)) AS inside,
+  count(*) FILTER (t.went <= s.at) AS gone_home
+FROM slots s JOIN t ON t.day = s.day GROUP BY s.day, s.at
+"""
+
 # DuckDB statement of the name-grouped timesheet over the tap, card and student tables
 TIMESHEET_SQL = """
 WITH d AS (
@@ -186,6 +199,36 @@ def _timesheet_columns(policy: Policy) -> list:
     ]
 
 
+def presence_timeline(taps: DataFrame, cards: DataFrame, students: DataFrame, policy: Policy = DEFAULT_POLICY,
+                      start: str = "06:00:00", end: str = "18:00:00", step_minutes: int = 15) -> DataFrame:
+    """How many students are in school and how many have gone home at each step of the clock, for every day with taps.
+
+    A student changes the counts at most twice a day: with the first tap, and with the first one from the
+    check-out cut-off.  Only these changes are counted per step; a day's steps are running sums of them."""
+    step, first, last = step_minutes * 60_000_000, clock_seconds(start) * 1_000_000, clock_seconds(end) * 1_000_000
+    steps, at = (last - first) // step, micros_of_day("tap_ts")
+    per_card = taps.groupBy("uid", F.to_date("tap_ts").alias("day")).agg(
+        F.min(at).alias("came"), F.min(F.when(at >= policy.micros("checkout_from"), at)).alias("went"))
+    per_student = per_card.join(owners(cards, students, ()), "uid").groupBy("student_id", "day").agg(F.min("came").alias("came"), F.min("went").alias("went"))
+
+    def change(when: str, inside: int, home: int):
+        number = F.when(F.col(when).isNotNull(), F.greatest(F.lit(0), F.ceil((F.col(when) - first) / step)).cast("long"))
+        return F.struct(number.alias("step"), F.lit(inside).cast("long").alias("inside"), F.lit(home).cast("long").alias("home"))
+
+    changes = per_student.select("day", F.explode(F.filter(F.array(change("came", 1, 0), change("went", -1, 1)), lambda c: c["step"].isNotNull())).alias("c"))
+    changes = changes.filter((F.col("c.step") <= steps) | (F.col("c.inside") == 1)).groupBy("day", F.least("c.step", F.lit(steps + 1)).alias("step")).agg(
+        F.sum("c.inside").alias("inside"), F.sum("c.home").alias("home"))
+    days = changes.groupBy("day").agg(F.collect_list(F.struct("step", "inside", "home")).alias("changes")).select(
+        "day", "changes", F.explode(F.sequence(F.lit(0), F.lit(steps))).alias("step"))
+
+    def total(name: str):
+        return F.aggregate("changes", F.lit(0).cast("long"), lambda t, c: t + F.when(c["step"] <= F.col("step"), c[name]).otherwise(0))
+
+    minute = F.lit(first // 60_000_000) + F.col("step") * step_minutes
+    return days.select("day", F.format_string("%02d:%02d", F.floor(minute / 60).cast("long"), (minute % 60).cast("long")).alias("slot"),
+                       total("inside").alias("inside"), total("home").alias("gone_home"))
+
+
 def _with_micros(df: DataFrame) -> DataFrame:
     return df.select("*", micros_of_day("tin").alias("in_m"), micros_of_day("tout").alias("out_m"),
                      diff_micros("tin", "tout").alias("work_m"))

@@ -15,8 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.clock import local_date
+from rollcall.functions.clock import SCHOOL_ZONE, diff_micros, instant_micros, local_date, ntz_literal
 from rollcall.functions.ids import assign_ids, max_id
+from rollcall.functions.ranks import value_at_rank
 from rollcall.functions.signing import signature_matches, signature_matches_batched
 
 OUTCOMES = ("accepted", "signature", "payload", "time")
@@ -164,6 +165,16 @@ SELECT id, device_id, last_seen,
 FROM t
 """
 
+# DuckDB statement of how long accepted taps took to reach the server, per reader and school-zone day
+READER_DELIVERY_DELAY_SQL = _PARSED + """, d AS (
+  SELECT CAST(timezone('UTC', received_at) + INTERVAL 7 HOUR AS DATE) AS day, device_id,
+    (epoch_us(received_at) - epoch_us(tap_ts) + 25200000000) AS delay
+  FROM p WHERE outcome = 'accepted')
+SELECT day, device_id, count(*) AS requests, list_sort(list(delay))[CAST(ceil(count(*) / 2) AS BIGINT)] / 1000000 AS median_delay,
+  max(delay) / 1000000 AS longest_delay, count(*) FILTER (delay < 0) AS ahead
+FROM d GROUP BY day, device_id
+"""
+
 # DuckDB statement of the authentic requests received more than once with identical body and signature
 RETRY_DUPLICATES_SQL = f"""
 SELECT body, signature, count(*) AS copies, min(received_at) AS first_received, max(received_at) AS last_received
@@ -192,6 +203,15 @@ def _field(m, keys, name: str):
     return present, is_text, text
 
 
+def _with_repeated_keys(text, keys):
+    """The fields of one JSON object that repeats a key, which VARIANT does not allow; the last value counts.
+    The brackets make anything after the object an error or a second element."""
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,variant>>", {"allowSingleQuotes": "false"})
+    entries = F.map_entries(F.get(parsed, F.lit(0)))
+    last = F.filter(entries, lambda e, i: ~F.exists(F.slice(entries, i + 2, F.size(entries)), lambda later: later["key"] == e["key"]))
+    return F.when((F.size(keys) > F.size(F.array_distinct(keys))) & (F.size(parsed) == 1), F.map_from_entries(last))
+
+
 def parse_requests(requests: DataFrame, secret: str) -> DataFrame:
     """Outcome and decoded fields of every request row (duplicates kept).
 
@@ -200,10 +220,11 @@ def parse_requests(requests: DataFrame, secret: str) -> DataFrame:
     valid = signature_matches("body", "signature", secret)
     text = F.try_validate_utf8(F.col("body").cast("string"))  # NULL unless the bytes are UTF-8
     v = F.try_parse_json(text)
-    m = F.try_variant_get(v, "$", "map<string,variant>")
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)) & m.isNotNull()
+    keys = F.json_object_keys(text)
+    whole = F.when(F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)), F.try_variant_get(v, "$", "map<string,variant>"))
+    m = F.when(v.isNull(), _with_repeated_keys(text, keys)).otherwise(whole)
     df = requests.select("body", "signature", "received_at", valid.alias("_valid"), m.alias("_m"),
-                         is_object.alias("_obj"), F.json_object_keys(text).alias("_keys"))
+                         keys.alias("_keys")).withColumn("_obj", F.col("_m").isNotNull())
     types_ok = F.lit(True)
     fields = {}
     for name in BODY_FIELDS:
@@ -300,6 +321,20 @@ def request_reject_report(parsed: DataFrame) -> DataFrame:
         "day", "device_id", "outcome", "requests", (F.col("requests") / F.col("_all")).alias("share"))
 
 
+def reader_delivery_delay(parsed: DataFrame) -> DataFrame:
+    """Per reader and receive day: how long accepted taps took to reach the server, in seconds.
+
+    ``ahead`` counts the taps whose reader's clock ran ahead of the server.  The median is the value at
+    the middle position, the lower one of two, found without sorting a reader's taps."""
+    tapped = F.convert_timezone(F.lit(SCHOOL_ZONE), F.lit("UTC"), F.col("tap_ts"))
+    delay = instant_micros("received_at") - diff_micros(ntz_literal("1970-01-01 00:00:00"), tapped)
+    rows = parsed.filter(F.col("outcome") == "accepted").select(local_date("received_at").alias("day"), "device_id", delay.alias("delay")).checkpoint()
+    keys = ["day", "device_id"]
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("requests"), F.max("delay").alias("longest"), F.count_if(F.col("delay") < 0).alias("ahead"))
+    return counts.join(value_at_rank(rows, keys, "delay", F.ceil(F.col("n") / 2)), keys).select(
+        *keys, "requests", (F.col("delay") / 1_000_000).alias("median_delay"), (F.col("longest") / 1_000_000).alias("longest_delay"), "ahead")
+
+
 def retry_duplicates(requests: DataFrame, secret: str) -> DataFrame:
     """Authentic requests whose exact body and signature arrived more than once."""
     return (

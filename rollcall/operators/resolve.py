@@ -145,8 +145,10 @@ def daily_first_last(taps: DataFrame, cards: DataFrame, students: DataFrame, by:
     """First and last tap and tap count per student (``by='id'``) or per name (``by='name'``,
     namesakes merged) and day over the whole history."""
     if by == "id":
-        return student_days(taps, cards, students, student_cols=(), counts=True).select(
-            "student_id", "day", "first_tap", "last_tap", "taps")
+        # a student with several cards has one row per card so far
+        return student_days(taps, cards, students, student_cols=(), counts=True).groupBy("student_id", "day").agg(
+            F.min("first_tap").alias("first_tap"), F.max("last_tap").alias("last_tap"),
+            F.sum("taps").cast("long").alias("taps"))
     if by == "name":
         return student_days(taps, cards, students, student_cols=("name",), counts=True).groupBy("name", "day").agg(
             F.min("first_tap").alias("first_tap"), F.max("last_tap").alias("last_tap"),

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.operators import daily, exports, grid, ingest, patterns, quality, recap, registry, resolve, risk
+from rollcall.operators import daily, encounters, exports, grid, ingest, patterns, quality, recap, registry, resolve, risk
 from rollcall.plans import jobs
 from rollcall.plans.store import store_for
 from rollcall.sources.tables import TableSource
@@ -331,6 +331,18 @@ def absence_risk_scores(spark, root, term=TERM, cutoff=RISK_CUTOFF):
     return risk.absence_risk_scores(spark, t.taps, t.cards, t.students, t.school_calendar, term[0], cutoff, term[1])
 
 
+def proxy_tap_pairs(spark, root):
+    """Pairs of students whose cards are tapped within seconds of each other on several days."""
+    t = _t(spark, root)
+    return encounters.proxy_tap_pairs(t.taps, t.cards, t.students)
+
+
+def presence_timeline(spark, root):
+    """Students in school and gone home at each quarter of an hour, for every day with taps."""
+    t = _t(spark, root)
+    return daily.presence_timeline(t.taps, t.cards, t.students)
+
+
 def early_leave_days(spark, root):
     """Per student and month, the days left before the early-leave cut-off and the time left early."""
     t = _t(spark, root)
@@ -397,6 +409,11 @@ def touch_devices_snapshot(spark, root, secret=SIGNING_KEY):
     return ingest.touch_devices(t.devices, parsed_requests(spark, root, secret))
 
 
+def reader_delivery_delay(spark, root, secret=SIGNING_KEY):
+    """How long accepted taps took to reach the server, per reader and day."""
+    return ingest.reader_delivery_delay(parsed_requests(spark, root, secret))
+
+
 def request_reject_report(spark, root, secret=SIGNING_KEY):
     """Rejected requests per school day, reader and reason, with their share of the day."""
     return ingest.request_reject_report(parsed_requests(spark, root, secret))

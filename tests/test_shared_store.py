@@ -29,7 +29,10 @@ def test_unusual_bodies(spark):
     at = dt.datetime(2024, 12, 12)
     cases = {body("A"): ("accepted", "A"), body("A", "2024-12-12 07:00:00\\n"): ("time", "A"), b"\xff\xfe{}": ("payload", None),
              b'{"uid":"A","UID":"B","device_id":"d","waktu":"2024-12-12 07:00:00"}': ("accepted", "B"),
-             b'{"UID":"B","uid":"A","device_id":"d","waktu":"2024-12-12 07:00:00"}': ("accepted", "A")}
+             b'{"UID":"B","uid":"A","device_id":"d","waktu":"2024-12-12 07:00:00"}': ("accepted", "A"),
+             b'{"uid":"A","uid":"B","device_id":"d","waktu":"2024-12-12 07:00:00"}': ("accepted", "B"),
+             b'{"uid":"A","uid":1,"device_id":"d","waktu":"2024-12-12 07:00:00"}': ("payload", None),
+             b'{"uid":"A","uid":"B"}{}': ("payload", None), b'{"uid":"A","uid":"B"},{"uid":"C"}': ("payload", None)}
     found = {bytes(r.body): (r.outcome, r.uid) for r in ingest.parse_requests(requests(spark, cases, at), KEY).collect()}
     assert found == cases
     unsigned = ingest.parse_requests(requests(spark, [b"\xff\xfe"], at, "other"), KEY).collect()
