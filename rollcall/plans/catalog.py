@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.operators import daily, encounters, exports, grid, ingest, patterns, quality, recap, registry, resolve, risk
+from rollcall.operators import daily, encounters, exports, grid, ingest, notices, patterns, quality, recap, registry, resolve, risk
 from rollcall.plans import jobs
 from rollcall.plans.store import store_for
 from rollcall.sources.tables import TableSource
@@ -234,6 +234,12 @@ def status_key_conflicts(spark, root):
     return quality.status_key_conflicts(_t(spark, root).statuses)
 
 
+def status_tap_conflicts(spark, root):
+    """Stored statuses that the taps contradict, for staff to correct."""
+    t = _t(spark, root)
+    return notices.status_tap_conflicts(t.statuses, t.taps, t.cards, t.students)
+
+
 def unknown_card_activity(spark, root):
     """Tap uids without an owned card, with their activity span."""
     t = _t(spark, root)
@@ -537,6 +543,16 @@ def close_school_week(spark, root, month=REPORT_MONTH, secret=SIGNING_KEY):
     return jobs.close_school_week_job(store_for(spark, root, "close_school_week"), GRID_AS_OF_INSTANT, secret, *month)
 
 
+def promote_school_year(spark, root, school_year="2024-2025"):
+    """Moves active students up one grade and marks the last grade as graduated, once per school year."""
+    return jobs.promote_school_year_job(store_for(spark, root, "promote_school_year"), school_year, GRID_AS_OF_INSTANT)
+
+
+def guardian_absence_notices(spark, root, day=REPORT_DAY):
+    """Writes the notices about students absent without an explanation on the report day, none twice."""
+    return jobs.guardian_notices_job(store_for(spark, root, "guardian_absence_notices"), day)
+
+
 def partition_tap_history(spark, root):
     """Rewrites the tap history partitioned by tap date and checks the row count."""
     store = store_for(spark, root, "partition_tap_history")

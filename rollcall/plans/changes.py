@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.ids import max_id
-from rollcall.operators import dimensions, forms, merges
+from rollcall.operators import dimensions, forms, merges, promotion
 from rollcall.operators import ingest as ingest_ops
 from rollcall.operators.grid import HOLIDAY
 from rollcall.plans.store import TableStore
@@ -70,6 +70,18 @@ class Draft:
         origins.setdefault(name, self.state["tables"].get(name))
         return self.store.table(name, {"tables": {name: origins[name]}})
 
+    def close_forms(self) -> None:
+        """From now on the student forms so far are settled: the tables they led to are the new start, and
+        forms that still arrive from before are set apart."""
+        applied = self.appended("applied_student_forms")
+        if applied is not None:
+            self.state["forms_closed_at"] = applied.agg(F.max("seq")).first()[0]
+            appends = self.state["appends"]
+            appends.setdefault("closed_student_forms", []).extend(appends.pop("applied_student_forms"))
+            self.append("closed_form_outcomes", self.table("form_outcomes"))
+        for name in ("students", "cards"):
+            self.state.get("origins", {}).pop(name, None)
+
     def last_id(self, name: str) -> Column:
         """The highest id of a table that is in use now or mentioned anywhere in the given tables."""
         known = self.state.setdefault("mentioned_ids", {})
@@ -137,9 +149,19 @@ def _times_kept(table: DataFrame, current: DataFrame, key: str) -> DataFrame:
 def apply_student_forms(draft: Draft, submitted: DataFrame, changed_at) -> None:
     """Applies enrolment and update forms to students and cards.  ``form_outcomes`` says what became of
     every form so far, ``form_rejects`` holds the failed ones with their reason."""
+    closed = draft.appended("closed_student_forms")
+    if closed is not None:
+        submitted = submitted.join(closed.select("seq"), "seq", "left_anti")
     new = _pending(draft, "student_forms", submitted)
     if new is None:
         return
+    if closed is not None:
+        in_time = F.col("seq") > draft.state["forms_closed_at"]
+        draft.append("closed_form_outcomes", new.filter(~in_time).select("seq", "action", "nis", F.lit("late").alias("outcome")))
+        draft.append("closed_student_forms", new.filter(~in_time))
+        new = new.filter(in_time)
+        if new.isEmpty():
+            return
     every, ids = _with_applied(draft, "student_forms", new).drop("is_new"), draft.appended("enrolled_ids")
     every = every.withColumn("new_id", F.lit(None).cast("long")) if ids is None else every.join(ids, "seq", "left")
     students, cards, now = draft.before_forms("students"), draft.before_forms("cards"), draft.table("cards")
@@ -159,6 +181,17 @@ def apply_student_forms(draft: Draft, submitted: DataFrame, changed_at) -> None:
     draft.append("applied_student_forms", new)
 
 
+def promote(draft: Draft, school_year: str, changed_at) -> None:
+    """Moves every active student up one grade, once per ``school_year``; ``promotion_<year>`` says who moved where."""
+    if school_year in draft.state.get("promoted_years", []):
+        return
+    draft.close_forms()
+    students, report = promotion.promote_students(draft.table("students"), draft.table("classes"), changed_at)
+    draft.write(f"promotion_{school_year}", report)
+    draft.write("students", students)
+    draft.note("promoted_years", [*draft.state.get("promoted_years", []), school_year])
+
+
 def change_list(draft: Draft, kind: str, changes: DataFrame) -> None:
     """Applies inserts, renames and deletes to the list of classes or majors (``kind``: 'class' or 'major').
 

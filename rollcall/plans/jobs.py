@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from rollcall.functions.clock import SCHOOL_ZONE, instant_literal, month_bounds
 from rollcall.operators.resolve import taps_between
-from rollcall.operators import daily, exports, forms, grid, ingest, merges, recap, registry
+from rollcall.operators import daily, exports, forms, grid, ingest, merges, notices, recap, registry
 from rollcall.plans import changes
 from rollcall.plans.changes import Draft
 from rollcall.plans.store import TableStore
@@ -198,6 +198,27 @@ def apply_changes_job(store: TableStore, changed_at: dt.datetime, calendar_chang
     draft.publish()
 
 
+def promote_school_year_job(store: TableStore, school_year: str, changed_at: dt.datetime) -> DataFrame:
+    """Promotes the students at the end of ``school_year``; a second run for the same year moves nobody."""
+    draft = Draft(store)
+    changes.promote(draft, school_year, instant_literal(changed_at))
+    draft.publish()
+    return store.table(f"promotion_{school_year}")
+
+
+def guardian_notices_job(store: TableStore, day: dt.date) -> DataFrame:
+    """Adds the day's absence notices to the outbox, none twice however often the day is run; returns the
+    day's notices.  Those without a phone are kept in it with that outcome."""
+    draft = Draft(store)
+    tables = (draft.table(n) for n in ("students", "cards", "taps", "statuses", "school_calendar"))
+    found, sent = notices.guardian_absence_notices(*tables, day).withColumn("day", F.lit(day)).checkpoint(), draft.appended("guardian_notices")
+    new = found if sent is None else found.join(sent.select("day", "student_id"), ["day", "student_id"], "left_anti").select(*found.columns)
+    if sent is None or not new.isEmpty():
+        draft.append("guardian_notices", new)
+    draft.publish()
+    return store.appended("guardian_notices").filter(F.col("day") == F.lit(day)).drop("day")
+
+
 def stored_rows(store: TableStore) -> DataFrame:
     """Every calendar day, status, student and card of a store in one list, with student numbers
     instead of ids, so that stores can be compared."""

@@ -156,3 +156,29 @@ def test_a_name_in_the_log_is_taken_once(spark, data_dir, scratch):
     with pytest.raises(Exception, match="(?i)exist"):
         store.commit(state)
     assert store.state()["version"] == 1
+
+
+def test_promotion_happens_once_and_closes_the_forms(spark, data_dir, scratch):
+    store = TableStore(spark, scratch, f"{data_dir}/sf0.01")
+    forms_ = store.table("student_forms")
+    late = forms_.orderBy("seq").first().seq
+    jobs.apply_changes_job(store, AT, *(store.table(n).limit(0) for n in ("calendar_changes", "status_edits")), forms_.filter(F.col("seq") != late))
+    before = {r.student_id: r for r in store.table("students").collect()}
+    report = jobs.promote_school_year_job(store, "2024-2025", AT).collect()
+    assert len(report) == len(before) and {r.outcome for r in report} == {"promoted", "graduated", "unchanged"}
+    promoted = {r.student_id: (r.class_id, r.status) for r in store.table("students").collect()}
+    moved = {r.student_id for r in report if r.outcome != "unchanged"}
+    assert {i for i, v in promoted.items() if v != (before[i].class_id, before[i].status)} == moved
+    version = store.state()["version"]
+    assert jobs.promote_school_year_job(store, "2024-2025", AT).collect() == report and store.state()["version"] == version
+    jobs.apply_student_forms_job(store, AT)
+    assert [(r.seq, r.outcome) for r in store.appended("closed_form_outcomes").collect() if r.outcome == "late"] == [(late, "late")]
+    assert {r.student_id: (r.class_id, r.status) for r in store.table("students").collect()} == promoted
+
+
+def test_no_notice_is_written_twice(spark, data_dir, scratch):
+    store = TableStore(spark, scratch, f"{data_dir}/sf0.01")
+    day = dt.date(2024, 12, 12)
+    first = jobs.guardian_notices_job(store, day).collect()
+    assert first and sorted(jobs.guardian_notices_job(store, day).collect()) == sorted(first)
+    assert store.appended("guardian_notices").count() == len(first)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 import oracle
-from rollcall.operators import daily, encounters, exports, forms, grid, ingest, merges, patterns, quality, recap, registry, resolve
+from rollcall.operators import daily, encounters, exports, forms, grid, ingest, merges, notices, patterns, promotion, quality, recap, registry, resolve
 from rollcall.plans import catalog
 
 PAIRS = {
@@ -48,6 +48,8 @@ PAIRS = {
     "early_leave_days": patterns.EARLY_LEAVE_DAYS_SQL,
     "cohort_lateness_by_weekday": patterns.COHORT_LATENESS_BY_WEEKDAY_SQL,
     "reader_silent_days": patterns.READER_SILENT_DAYS_SQL, "proxy_tap_pairs": encounters.PROXY_TAP_PAIRS_SQL,
+    "promote_school_year": promotion.PROMOTE_SCHOOL_YEAR_SQL, "guardian_absence_notices": notices.GUARDIAN_ABSENCE_NOTICES_SQL,
+    "status_tap_conflicts": notices.STATUS_TAP_CONFLICTS_SQL,
     "presence_timeline": daily.PRESENCE_TIMELINE_SQL, "reader_delivery_delay": ingest.READER_DELIVERY_DELAY_SQL,
 }
 
