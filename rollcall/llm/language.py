@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,14 +14,32 @@ from .words import text_slices
 #: Ranks in a profile.
 RANKS = 400
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+#: Characters that are looked at together; longer texts are cut at a blank.
+PIECE = 1 << 20
 #: ASCII letters and all bytes beyond ASCII stay; anything else parts words.
 _SPELLED = np.array([b if chr(b).isalpha() and b < 128 or b >= 128 else 32 for b in range(256)], dtype=np.uint8)
 
 
+def merged(one: tuple[np.ndarray, np.ndarray], two: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Sequences and counts of two texts together."""
+    sequences, place = np.unique(np.concatenate([one[0], two[0]]), return_inverse=True)
+    return sequences, np.bincount(place, np.concatenate([one[1], two[1]])).astype(np.int64)
+
+
 def letter_sequences(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The sequences of one to three bytes of lower-cased words, with a blank before and after each
     word, as numbers, and how often each occurs."""
+    cut = text.find(" ", PIECE)
+    if cut < 0:
+        return _sequences(text)
+    found = _sequences(text[:cut])
+    while cut >= 0:
+        at, cut = cut, text.find(" ", cut + PIECE)
+        found = merged(found, _sequences(text[at:cut if cut >= 0 else None]))
+    return found
+
+
+def _sequences(text: str) -> tuple[np.ndarray, np.ndarray]:
     spelled = _SPELLED[np.frombuffer(f" {text} ".lower().encode(), np.uint8)].astype(np.uint32)
     spelled = spelled[np.r_[True, (spelled[1:] != 32) | (spelled[:-1] != 32)]]
     two = spelled[:-1] << 8 | spelled[1:]
@@ -46,11 +63,7 @@ def language_profiles(docs: DataFrame, text_col: str = "text", lang_col: str = "
                 by_lang.setdefault(lang, []).append(text.decode())
             for lang, own in by_lang.items():
                 found = letter_sequences(" ".join(own))
-                if lang in seen:
-                    both = np.concatenate([seen[lang][0], found[0]])
-                    sequences, place = np.unique(both, return_inverse=True)
-                    found = sequences, np.bincount(place, np.concatenate([seen[lang][1], found[1]])).astype(np.int64)
-                seen[lang] = found
+                seen[lang] = merged(seen[lang], found) if lang in seen else found
         for lang, (sequences, counts) in seen.items():
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(counts), pa.string()), pa.array(sequences.astype(np.int64)), pa.array(counts.astype(np.int64))],
                                              ["lang", "sequence", "n"])
@@ -77,7 +90,7 @@ class LanguageGuess:
 
     def __call__(self, text: str | None) -> tuple[str, float]:
         """The language and a score: 0.5 for a tie with the second language, up to 1."""
-        if not text or not self.languages or not _LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         own = _ranked(text)
         place = np.searchsorted(self.known, own)

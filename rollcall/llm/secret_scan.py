@@ -88,10 +88,10 @@ def mask_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     All rows and columns stay; null texts stay null."""
     found = scan_secrets(docs, id_col, text_col, owner_col).select(F.col("row").alias("_row"), F.array_sort(F.concat("base", "added")).alias("_spans"))
     found = found.filter("size(_spans) > 0").dropDuplicates(["_row"])
-    text = F.col(text_col)
+    text, spans = docs[text_col], found["_spans"]
     state = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
-    masked = F.aggregate("_spans", state, lambda s, x: F.when(x["start"] < s["at"], F.struct(F.greatest(s["at"], x["end"]).alias("at"), s["out"].alias("out"))).otherwise(
+    masked = F.aggregate(spans, state, lambda s, x: F.when(x["start"] < s["at"], F.struct(F.greatest(s["at"], x["end"]).alias("at"), s["out"].alias("out"))).otherwise(
         F.struct(x["end"].alias("at"), F.concat(s["out"], F.substring(text, (s["at"] + 1).cast("int"), (x["start"] - s["at"]).cast("int")), F.lit(mask)).alias("out"))),
         lambda s: F.concat(s["out"], F.substring(text, (s["at"] + 1).cast("int"), F.lit(2**31 - 1))))
     return docs.join(found, _row_key(docs[id_col], docs[text_col], docs[owner_col]) == found["_row"], "left").select(
-        *(F.when(F.col("_spans").isNull(), text).otherwise(masked).alias(c) if c == text_col else docs[c] for c in docs.columns))
+        *(F.when(spans.isNull(), text).otherwise(masked).alias(c) if c == text_col else docs[c] for c in docs.columns))

@@ -328,5 +328,5 @@ def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: st
     found = SharedTables(docs.sparkSession).keep(found)
     kept = semi_join(docs, found.filter(F.col("component_id") == F.col(id_col)), id_col)
     if found.groupBy(id_col).count().filter("count > 1").isEmpty():
-        return kept.union(docs.filter(F.col(id_col).isNull()))
-    return kept.dropDuplicates([id_col, text_col]).union(docs.filter(F.col(id_col).isNull()))
+        return kept.unionByName(docs.filter(F.col(id_col).isNull()))
+    return kept.dropDuplicates([id_col, text_col]).unionByName(docs.filter(F.col(id_col).isNull()))
