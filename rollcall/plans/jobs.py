@@ -258,8 +258,6 @@ def partition_tap_history(spark: SparkSession, taps: DataFrame, store: TableStor
 def export_dir(store: TableStore) -> str:
     """A fresh folder for one run's workbooks: under ``rollcall.export.dir`` if set, else in the store."""
     base = store.spark.conf.get(EXPORT_CONF, None) or f"{store.root}/exports"
-    if base.startswith("file:"):
-        base = base[len("file:"):]
     return f"{base.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
 
 

@@ -4,25 +4,30 @@ The school's reports are fixed one-sheet layouts: a merged title in row 1, heade
 in row 2 and data from row 3.  That needs only the Office Open XML parts below,
 written with ``zipfile`` and escaped XML.  Rows are grouped by cohort with
 ``applyInPandas``, so every workbook is built by one Python worker from its own
-cohort's rows (a class holds at most a few hundred students) and the driver only
-sees the manifest.  The output folder must be a shared, mounted file system that
-every executor can write to.
+cohort's rows (a class holds at most a few hundred students).
+
+The files are written by Spark, so they can go to any store that Spark writes to, and a failed
+or repeated task leaves none behind.  When all are complete, they are renamed into place.
 """
 
 from __future__ import annotations
 
 import io
-import os
 import re
+import uuid
 import zipfile
 from typing import Callable, Sequence
 from xml.sax.saxutils import escape
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rollcall.functions.shipping import ship_package_with_tasks
 
+# the archive's comment, so that a workbook can be written as a line of text
+LINE_END = b"\n"
+
 _INVALID_XML = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f]")
 
 _CONTENT_TYPES = (
@@ -96,6 +101,7 @@ def workbook_bytes(sheet: str, title: str, headers: Sequence[str], rows: Sequenc
     )
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        z.comment = LINE_END
         z.writestr("[Content_Types].xml", _CONTENT_TYPES)
         z.writestr("_rels/.rels", _ROOT_RELS)
         z.writestr("xl/workbook.xml", workbook_xml)
@@ -142,26 +148,48 @@ def write_cohort_workbooks(df: DataFrame, cohort_cols: Sequence[str], out_dir: s
     def build(pdf: pd.DataFrame) -> pd.DataFrame:
         key = {c: pdf[c].iloc[0] for c in cohort_cols}
         folder, file_name, sheet, title, headers, rows = layout(key, pdf)
-        target = os.path.join(out_dir, folder)
-        os.makedirs(target, exist_ok=True)
-        path = os.path.join(target, file_name)
-        data = workbook_bytes(sheet, title, headers, rows)
-        tmp = f"{path}.part-{os.getpid()}"
-        with open(tmp, "wb") as fh:
-            fh.write(data)
-        os.replace(tmp, path)
-        return pd.DataFrame([{**key, "file_name": file_name, "students": len(rows)}])
+        content = workbook_bytes(sheet, title, headers, rows).removesuffix(LINE_END)
+        return pd.DataFrame([{**key, "file_name": file_name, "students": len(rows), "_path": f"{folder}/{file_name}", "_content": content}])
 
     ship_package_with_tasks()
-    return df.groupBy(*cohort_cols).applyInPandas(build, manifest_schema)
+    spark, staged = df.sparkSession, f"{out_dir.rstrip('/')}/_staged-{uuid.uuid4().hex}"
+    try:
+        df.groupBy(*cohort_cols).applyInPandas(build, f"{manifest_schema}, _path string, _content binary").write.parquet(f"{staged}/built")
+        built = spark.read.parquet(f"{staged}/built").withColumn("_file", F.sha2("_path", 256))
+        (built.select("_file", F.col("_content").cast("string")).write.option("maxRecordsPerFile", 1).option("compression", "none")
+         .option("lineSep", LINE_END.decode()).partitionBy("_file").text(f"{staged}/files"))
+        manifest = built.drop("_content").collect()
+        _publish(df, f"{staged}/files", {r["_file"]: r["_path"] for r in manifest}, out_dir.rstrip("/"))
+    finally:
+        _hadoop_path(df, staged)[1].delete(_hadoop_path(df, staged)[0], True)
+    return spark.createDataFrame([r[:-2] for r in manifest], manifest_schema)
+
+
+def _hadoop_path(df: DataFrame, path: str):
+    """A path and its file system."""
+    spark = df.sparkSession
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def _publish(df: DataFrame, staged: str, paths: dict[str, str], out_dir: str) -> None:
+    """Gives the written files their names; cohorts whose names differ only in characters that no path
+    may have get numbered ones."""
+    for file, path in paths.items():
+        folder, fs = _hadoop_path(df, f"{staged}/_file={file}")
+        parts = sorted(str(p.getPath()) for p in fs.listStatus(folder))
+        stem, _, kind = path.rpartition(".")
+        fs.mkdirs(_hadoop_path(df, f"{out_dir}/{path}")[0].getParent())
+        for number, part in enumerate(parts, 1):
+            target = f"{out_dir}/{path}" if number == 1 else f"{out_dir}/{stem} ({number}).{kind}"
+            if not fs.rename(_hadoop_path(df, part)[0], _hadoop_path(df, target)[0]):
+                raise FileExistsError(target)
 
 
 def write_cohort_tables(df: DataFrame, cohort_cols: Sequence[str], out_dir: str, fmt: str,
                         order_by: Sequence[str] = ("name",)) -> DataFrame:
     """Writes the rows as one CSV or Parquet folder per cohort (``partitionBy``), each sorted
     within its files, and returns the manifest: cohort columns and ``students`` (rows)."""
-    from pyspark.sql import functions as F
-
     if fmt not in ("csv", "parquet"):
         raise ValueError("fmt must be 'csv' or 'parquet'")
     writer = (df.repartition(*cohort_cols).sortWithinPartitions(*cohort_cols, *order_by)

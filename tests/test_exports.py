@@ -7,8 +7,9 @@ import glob
 import os
 
 import golden
+import pytest
 from rollcall.operators import exports, grid, recap, registry
-from rollcall.sinks.workbook import column_letter, read_sheet
+from rollcall.sinks.workbook import column_letter, read_sheet, safe_part, write_cohort_workbooks
 
 
 def test_column_letters():
@@ -60,6 +61,25 @@ def test_matrix_and_roster_workbooks(spark, scratch):
     assert cells[0] == ["Report Harian Kelas X - IPA (2024-01-01 s/d 2024-01-31)"]
 
 
+def test_workbooks_go_to_any_store_or_not_at_all(spark, scratch):
+    rows = spark.createDataFrame([("a/b", 1), ("a_b", 2), ("c", 3)], "class_name string, n long")
+
+    def layout(key, pdf):
+        if key["class_name"] == "c" and len(pdf) > 1:
+            raise ValueError("made up for the test")
+        return safe_part(key["class_name"]), "ß.xlsx", "S", "T", ["n"], [[int(n)] for n in pdf["n"]]
+
+    schema = "class_name string, file_name string, students long"
+    with pytest.raises(Exception, match="made up for the test"):
+        write_cohort_workbooks(rows.union(rows), ["class_name"], f"file://{scratch}/out", layout, schema)
+    assert os.listdir(f"{scratch}/out") == []
+    manifest = write_cohort_workbooks(rows, ["class_name"], f"file://{scratch}/out", layout, schema)
+    assert sorted(r.class_name for r in manifest.collect()) == ["a/b", "a_b", "c"]
+    found = {p: read_sheet(p)[2] for p in glob.glob(f"{scratch}/out/*/*.xlsx")}
+    assert sorted(found.values()) == [["1"], ["2"], ["3"]] and found[f"{scratch}/out/c/ß.xlsx"] == ["3"]
+    assert sorted(os.listdir(f"{scratch}/out")) == ["a_b", "c"]
+
+
 def test_recap_as_partitioned_csv(spark, scratch):
     g = golden.frames(spark)
     rec = recap.monthly_recap(g["statuses"], g["students"], g["classes"], g["majors"], 2024, 1)
