@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.clock import diff_micros, micros_of_day, month_bounds, seconds_of_day
 from rollcall.operators.resolve import arrivals, student_days, taps_between
-from rollcall.policy import DEFAULT_POLICY, Policy
+from rollcall.policy import DEFAULT_POLICY, Policy, clock_seconds
 
 # calendar status of a holiday, and of a day that is a school day even on a weekend (make-up day)
 HOLIDAY, MAKE_UP_DAY = "LIBUR", "MASUK"
@@ -399,49 +399,51 @@ def device_silence_gaps(taps: DataFrame, min_gap_seconds: int = 7200, open_from:
     """Stretches of ``min_gap_seconds`` or more between consecutive taps of a reader on
     the same date, both taps within school hours (inclusive).
 
-    Only pairs on the same date count, so the window is partitioned by reader and
-    date: a reader's history is spread over as many tasks as it has days."""
-    from rollcall.policy import clock_seconds
+    The day is cut into slots of the least gap, so a gap can only lie between slots: the first
+    and last tap of each slot are enough, and however busy a reader is, its day is a few rows."""
     lo, hi = clock_seconds(open_from) * 1_000_000, clock_seconds(open_until) * 1_000_000
-    t = taps.select("device_id", "tap_id", "tap_ts", F.to_date("tap_ts").alias("day"))
-    w = Window.partitionBy("device_id", "day").orderBy("tap_ts", "tap_id")
-    pairs = t.withColumn("gap_start", F.lag("tap_ts").over(w)).filter(F.col("gap_start").isNotNull())
-    gap = diff_micros("gap_start", "tap_ts")
+    least = min_gap_seconds * 1_000_000
+    slots = taps.groupBy("device_id", F.to_date("tap_ts").alias("day"), F.floor(micros_of_day("tap_ts") / least).alias("slot")).agg(
+        F.min("tap_ts").alias("gap_end"), F.max("tap_ts").alias("last"))
+    pairs = slots.withColumn("gap_start", F.lag("last").over(Window.partitionBy("device_id", "day").orderBy("slot")))
+    gap = diff_micros("gap_start", "gap_end")
     return (
-        pairs.filter((micros_of_day("gap_start") >= lo) & (micros_of_day("tap_ts") <= hi)
-                     & (gap >= F.lit(min_gap_seconds * 1_000_000)))
-        .select("device_id", "day", "gap_start", F.col("tap_ts").alias("gap_end"),
+        pairs.filter((micros_of_day("gap_start") >= lo) & (micros_of_day("gap_end") <= hi) & (gap >= F.lit(least)))
+        .select("device_id", "day", "gap_start", "gap_end",
                 F.floor(gap / F.lit(1_000_000)).cast("long").alias("gap_seconds"))
     )
 
 
 def double_tap_bursts(taps: DataFrame, window_seconds: int = 60) -> DataFrame:
     """Per card uid and day: all taps and the repeats - taps whose previous tap of the
-    same uid (by time, then tap_id) was on the same reader at most ``window_seconds`` earlier.
+    same uid (by time, then tap_id) was on the same reader at most ``window_seconds`` (up to an hour) earlier.
 
-    The order is evaluated per (uid, day), so a card with a large share of all taps is
-    split by day; the one pair that can cross midnight is checked by joining each day's
-    first tap with the same uid's last tap of the day before."""
+    The order is evaluated per uid and hour, so a card with a large share of all taps is split by
+    hour; the one pair that can cross into the next hour is checked by joining each hour's first
+    tap with the same uid's last tap of the hour before."""
+    if window_seconds > 3600:
+        raise ValueError("taps of the hour before the last one are not looked at")
     limit = F.lit(window_seconds * 1_000_000)
-    t = taps.select("uid", "device_id", "tap_id", "tap_ts", F.to_date("tap_ts").alias("day"))
-    w = Window.partitionBy("uid", "day").orderBy("tap_ts", "tap_id")
+    hour = F.datediff(F.to_date("tap_ts"), F.lit(dt.date(1970, 1, 1))) * 24 + F.hour("tap_ts")
+    t = taps.select("uid", "device_id", "tap_id", "tap_ts", hour.alias("hour"))
+    w = Window.partitionBy("uid", "hour").orderBy("tap_ts", "tap_id")
     flagged = (t.withColumn("prev_ts", F.lag("tap_ts").over(w)).withColumn("prev_dev", F.lag("device_id").over(w))
                .withColumn("rep", (F.col("prev_dev") == F.col("device_id"))
                            & (diff_micros("prev_ts", "tap_ts") <= limit)))
     order_key = F.struct("tap_ts", "tap_id")
-    per_day = flagged.groupBy("uid", "day").agg(
+    per_hour = flagged.groupBy("uid", "hour").agg(
         F.count(F.lit(1)).alias("taps"), F.count_if("rep").alias("inner_repeats"),
         F.min_by(F.struct("tap_ts", "device_id"), order_key).alias("first"),
         F.max_by(F.struct("tap_ts", "device_id"), order_key).alias("last"),
     )
-    before = per_day.select("uid", F.date_add("day", 1).alias("day"), F.col("last").alias("prev_last"))
-    joined = per_day.join(before, ["uid", "day"], "left")
+    before = per_hour.select("uid", (F.col("hour") + 1).alias("hour"), F.col("last").alias("prev_last"))
+    joined = per_hour.join(before, ["uid", "hour"], "left")
     cross = F.coalesce(
         (F.col("prev_last.device_id") == F.col("first.device_id"))
         & (diff_micros(F.col("prev_last.tap_ts"), F.col("first.tap_ts")) <= limit), F.lit(False))
     return (
-        joined.select("uid", "day", "taps",
-                      (F.col("inner_repeats") + F.when(cross, 1).otherwise(0)).cast("long").alias("repeats"))
+        joined.groupBy("uid", F.to_date("first.tap_ts").alias("day"))
+        .agg(F.sum("taps").alias("taps"), F.sum(F.col("inner_repeats") + F.when(cross, 1).otherwise(0)).alias("repeats"))
         .filter(F.col("repeats") > 0)
     )
 

@@ -255,7 +255,7 @@ def store_tap_statuses(draft: Draft, changed_at) -> None:
     inputs = ("taps", "cards", "students", "school_calendar", "statuses")
 
     def versions() -> list:
-        return [*(draft.state["tables"].get(n) for n in inputs[1:]), len(draft.state.get("tap_loads", []))]
+        return [*(draft.state["tables"].get(n) for n in inputs[1:]), draft.state.get("max_tap_id")]
 
     if draft.state.get("tap_statuses_of") == versions():
         return

@@ -7,7 +7,8 @@ visible only through a commit:
 * a snapshot table (cards, devices, statuses, calendar, students, classes, ...) is
   rewritten whole into ``<root>/<table>/v-<n>-<token>/``;
 * the tap history grows by appended loads, ``<root>/taps/tap_date=<d>/load=<id>/``,
-  partitioned by tap date;
+  partitioned by tap date; whenever ``MERGED_LOADS`` loads of one size class have gathered, they are
+  written again as one, so readers meet few loads and files however often taps arrive;
 * ``<root>/_log/<n>.json`` is the commit log.  Each entry holds the complete current
   state: the folder of every snapshot table, the committed tap loads, the ids of
   applied input batches and running outcome counts.  An entry is written under another
@@ -34,6 +35,8 @@ from rollcall.sources.tables import SCHEMAS, read_table, table_path
 STORE_CONF = "rollcall.store.dir"
 # raised by hand when stores of an earlier layout can no longer be read
 STORE_FORMAT = 3
+# loads of taps that are merged into one; each tap is written again once per such power of loads
+MERGED_LOADS = 16
 
 
 def store_base(spark: SparkSession) -> str:
@@ -141,11 +144,13 @@ class TableStore:
             return base
         if "tap_date" not in base.columns:
             base = base.withColumn("tap_date", F.to_date("tap_ts"))
+        return base.select(*cols, "tap_date").unionByName(self._tap_loads(loads).select(*cols, "tap_date"))
+
+    def _tap_loads(self, loads: list[str]) -> DataFrame:
         schema = T.StructType(SCHEMAS["taps"].fields + [T.StructField("tap_date", T.DateType()),
                                                         T.StructField("load", T.StringType())])
-        appended = (self.spark.read.schema(schema).option("basePath", f"{self.root}/taps")
-                    .parquet(f"{self.root}/taps").filter(F.col("load").isin(loads)))
-        return base.select(*cols, "tap_date").unionByName(appended.select(*cols, "tap_date"))
+        return (self.spark.read.schema(schema).option("basePath", f"{self.root}/taps")
+                .parquet(f"{self.root}/taps").filter(F.col("load").isin(loads)))
 
     def append_taps(self, new_taps: DataFrame, state: dict, load_id: str) -> dict:
         """Appends taps under one new load folder per tap date; existing files are never touched."""
@@ -154,9 +159,22 @@ class TableStore:
          .withColumn("tap_date", F.to_date("tap_ts")).withColumn("load", F.lit(load))
          .write.mode("append").partitionBy("tap_date", "load").parquet(f"{self.root}/taps"))
         new = json.loads(json.dumps(state))
-        new["tap_loads"] = list(state.get("tap_loads", [])) + [load]
+        new["tap_loads"] = self._merge_loads(list(state.get("tap_loads", [])) + [load])
         return new
 
+    def _merge_loads(self, loads: list[str]) -> list[str]:
+        """Writes full size classes again as one load of the next class; ``<class>+<id>`` names such a load."""
+        size = 0
+        while True:
+            same = [x for x in loads if (int(x.split("+")[0]) if "+" in x else 0) == size]
+            if len(same) < MERGED_LOADS:
+                return loads
+            size += 1
+            merged = f"{size}+{uuid.uuid4().hex[:12]}"
+            (self._tap_loads(same).withColumn("load", F.lit(merged)).hint("rebalance", "tap_date")
+             .write.mode("append").partitionBy("tap_date", "load").parquet(f"{self.root}/taps"))
+            loads = [x for x in loads if x not in same] + [merged]
+
     def append_rows(self, name: str, df: DataFrame, state: dict, load_id: str) -> dict:
         """Appends rows of an append-only side table (quarantine, ledgers) as a committed load."""
         path = f"{self.root}/{name}/load={load_id}-{uuid.uuid4().hex[:8]}"
@@ -193,9 +211,9 @@ class TableStore:
         days; the days it does not contain keep their current folder."""
         version = f"v-{state.get('version', 0) + 1:06d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{name}/{version}"
-        # one task per day writes that day's folder, so a day is one file rather than one per task;
-        # the rows are kept for the day list that follows the write
-        out = df.withColumn("_part", F.date_format(F.col(day_col), "yyyy-MM-dd")).repartition("_part").persist()
+        # a day's rows come together, so that it is one file rather than one per task, but a day too
+        # large for one task is split; the rows are kept for the day list that follows the write
+        out = df.withColumn("_part", F.date_format(F.col(day_col), "yyyy-MM-dd")).hint("rebalance", "_part").persist()
         try:
             out.write.mode("errorifexists").partitionBy("_part").parquet(path)
             days = [r[0] for r in out.select("_part").distinct().collect()]

@@ -81,3 +81,14 @@ def test_card_offer(spark):
 
 def test_stored_tables_are_read_from_the_base_folder_first(spark, sf0001, scratch):
     assert TableStore(spark, scratch, sf0001).table("cards").count() == read_table(spark, sf0001, "cards").count()
+
+
+def test_many_small_loads_are_merged(spark, sf0001, scratch):
+    store = TableStore(spark, scratch, sf0001)
+    taps, state = store.table("taps").limit(5).select("tap_id", "uid", "device_id", "tap_ts").checkpoint(), store.state()
+    before = store.table("taps").count()
+    for k in range(18):
+        state = store.append_taps(taps.withColumn("tap_id", F.col("tap_id") + 10**15 * (k + 1)), state, f"load-{k}")
+    assert len(state["tap_loads"]) == 3
+    found = store.table("taps", state)
+    assert found.count() == before + 90 and found.select("tap_id").distinct().count() == before + 90
