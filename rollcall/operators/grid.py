@@ -290,7 +290,7 @@ def attendance_grid(taps: DataFrame, cards: DataFrame, students: DataFrame, stat
         if classes is None:
             raise ValueError("the export grid needs classes for the class name")
         out = (out.join(students.select("student_id", "class_id"), "student_id", "inner")
-               .join(F.broadcast(classes), "class_id", "inner")
+               .join(classes, "class_id", "inner")
                .select("class_name", "student_id", "name", "day", "check_in", "status", "cell"))
     return out
 

@@ -249,7 +249,7 @@ def daily_attendance_rate(spark: SparkSession, taps: DataFrame, cards: DataFrame
     days = school_days(spark, calendar, start, end)
     cohort = (
         students.groupBy("class_id", "major_id").agg(F.count(F.lit(1)).alias("enrolled"))
-        .join(F.broadcast(classes), "class_id", "inner").join(F.broadcast(majors), "major_id", "inner")
+        .join(classes, "class_id", "inner").join(majors, "major_id", "inner")
     )
     # every cohort row carries the term's dates; the school-day filter is an equi-join on day
     grid = cohort.select("class_id", "major_id", "class_name", "major_name", "enrolled",
@@ -280,7 +280,7 @@ def chronic_absence(spark: SparkSession, taps: DataFrame, cards: DataFrame, stud
     out = (
         students.select("student_id", "name", "class_id")
         .join(pres, "student_id", "left")
-        .join(F.broadcast(classes), "class_id", "left")
+        .join(classes, "class_id", "left")
         .select("student_id", "name", "class_name", n.alias("school_days"),
                 F.coalesce("present_days", F.lit(0)).cast("long").alias("present_days"))
         .withColumn("absent_share", (F.col("school_days") - F.col("present_days")) / F.col("school_days"))
@@ -329,7 +329,7 @@ def weekly_lateness_trend(taps: DataFrame, cards: DataFrame, students: DataFrame
     arr = arrivals(taps, cards, students, policy=policy, student_cols=("class_id",))
     week = F.date_sub("day", (F.dayofweek("day") + 5) % 7)
     return (
-        arr.join(F.broadcast(classes), "class_id", "inner")
+        arr.join(classes, "class_id", "inner")
         .groupBy("class_name", week.alias("week"))
         .agg(F.count(F.lit(1)).alias("arrivals"), F.count_if("late").alias("late"))
         .withColumn("late_share", F.col("late") / F.col("arrivals"))
@@ -343,7 +343,7 @@ def late_students_ranking(taps: DataFrame, cards: DataFrame, students: DataFrame
     arr = arrivals(taps_between(taps, first, nxt), cards, students, policy=policy,
                    student_cols=("name", "class_id"))
     late = (arr.groupBy("student_id", "name", "class_id").agg(F.count_if("late").alias("late_days"))
-            .filter(F.col("late_days") > 0).join(F.broadcast(classes), "class_id", "inner"))
+            .filter(F.col("late_days") > 0).join(classes, "class_id", "inner"))
     w = Window.partitionBy("class_name").orderBy(F.desc("late_days"))
     return (late.withColumn("rank", F.rank().over(w).cast("int")).filter(F.col("rank") <= top)
             .select("class_name", "rank", "student_id", "name", "late_days"))
@@ -373,7 +373,7 @@ def approx_arrival_quantiles(taps: DataFrame, cards: DataFrame, students: DataFr
         "secs", F.col("arrival_micros") / F.lit(1_000_000.0))
     q = F.percentile_approx("secs", [0.5, 0.9], accuracy)
     return (
-        arr.join(F.broadcast(classes), "class_id", "inner").groupBy("class_name")
+        arr.join(classes, "class_id", "inner").groupBy("class_name")
         .agg(F.count(F.lit(1)).alias("arrivals"), q.alias("q"))
         .select("class_name", "arrivals", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
     )
@@ -468,7 +468,7 @@ def cohort_lateness_by_weekday(taps: DataFrame, cards: DataFrame, students: Data
     arr = arrivals(taps, cards, students, policy=policy, student_cols=("class_id",))
     weekday = ((F.dayofweek("day") + 5) % 7 + 1).cast("int")
     return (
-        arr.join(F.broadcast(classes), "class_id", "inner")
+        arr.join(classes, "class_id", "inner")
         .groupBy("class_name", weekday.alias("weekday"))
         .agg(F.count(F.lit(1)).alias("arrivals"), F.count_if("late").alias("late"))
         .withColumn("late_share", F.col("late") / F.col("arrivals"))

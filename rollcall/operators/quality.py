@@ -125,8 +125,8 @@ def table_constraint_report(cards: DataFrame, students: DataFrame, classes: Data
                     "card_owner_exists"),
         _repeated_rows(students, ["nis"], "nis_unique"),
         _count_rows(students.filter(F.length("name") > 100), "name_length"),
-        _count_rows(students.join(F.broadcast(classes.select("class_id")), "class_id", "left_anti"), "class_exists"),
-        _count_rows(students.join(F.broadcast(majors.select("major_id")), "major_id", "left_anti"), "major_exists"),
+        _count_rows(students.join(classes.select("class_id"), "class_id", "left_anti"), "class_exists"),
+        _count_rows(students.join(majors.select("major_id"), "major_id", "left_anti"), "major_exists"),
         _repeated_rows(classes, ["class_name"], "class_name_unique"),
         _repeated_rows(majors, ["major_name"], "major_name_unique"),
         _count_rows(statuses.filter(F.length("status") > 10), "status_length"),

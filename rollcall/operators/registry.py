@@ -77,8 +77,8 @@ def student_directory(students: DataFrame, classes: DataFrame, majors: DataFrame
     """Students with class name, major name and (when ``cards`` is given) their card, ordered by
     name; ``student_id`` limits it to one student, as the edit form reads it."""
     s = students if student_id is None else students.filter(F.col("student_id") == F.lit(student_id))
-    out = (s.join(F.broadcast(classes.select("class_id", "class_name")), "class_id", "left")
-           .join(F.broadcast(majors.select("major_id", "major_name")), "major_id", "left"))
+    out = (s.join(classes.select("class_id", "class_name"), "class_id", "left")
+           .join(majors.select("major_id", "major_name"), "major_id", "left"))
     if cards is not None:
         out = out.join(cards.filter(F.col("student_id").isNotNull()).select("student_id", "card_id", "uid"),
                        "student_id", "left")
@@ -98,8 +98,8 @@ def student_roster(students: DataFrame, classes: DataFrame, majors: DataFrame, c
     if major_id is not None:
         s = s.filter(F.col("major_id") == F.lit(major_id))
     return (
-        s.join(F.broadcast(classes.select("class_id", "class_name")), "class_id", "inner")
-        .join(F.broadcast(majors.select("major_id", "major_name")), "major_id", "inner")
+        s.join(classes.select("class_id", "class_name"), "class_id", "inner")
+        .join(majors.select("major_id", "major_name"), "major_id", "inner")
         .select("student_id", "nis", "name", "gender", "birth_place", "birth_date", "address", "guardian",
                 "phone", "status", "class_name", "major_name")
         .orderBy("class_name", "major_name", "name", "student_id")

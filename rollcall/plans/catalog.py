@@ -621,7 +621,7 @@ def live_presence(spark, root):
 def live_presence_watermarked(spark, root):
     """Daily presence from the tap stream with a two-day lateness bound."""
     store = store_for(spark, root, "live_presence_watermarked")
-    return live.live_presence_watermarked(store, store.source_path("taps"))
+    return live.live_presence_watermarked(store, store.source_path("taps"), latest=GRID_AS_OF + dt.timedelta(days=1))
 
 
 def live_latest_taps(spark, root, n=50):

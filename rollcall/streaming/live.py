@@ -163,16 +163,15 @@ def live_absentees(store: TableStore, day: dt.date) -> DataFrame:
 
 
 def live_presence_watermarked(store: TableStore, source: str, lateness: str = "2 days",
-                              max_files_per_trigger: int | None = None, policy: Policy = DEFAULT_POLICY,
-                              latest: dt.datetime | None = None) -> DataFrame:
+                              max_files_per_trigger: int | None = None, policy: Policy = DEFAULT_POLICY, *,
+                              latest: dt.datetime) -> DataFrame:
     """Daily presence with a lateness bound: a day's rows are final once the event-time
     watermark passes the day's end, and taps arriving later than ``lateness`` are dropped.
     State stays bounded to the open days.
 
-    Taps dated after ``latest`` (by default a day from now) come from faulty reader clocks.
+    Taps dated after ``latest`` come from faulty reader clocks.
     They do not move the watermark; their days are read from the files at the end."""
     spark = store.spark
-    latest = latest or dt.datetime.now() + dt.timedelta(days=1)
     taps = file_stream(spark, source, SCHEMAS["taps"], max_files_per_trigger)
     # the wall clock read as UTC: one-day windows then align with the school's midnight
     event_time = F.make_timestamp(F.year("tap_ts"), F.month("tap_ts"), F.dayofmonth("tap_ts"), F.hour("tap_ts"),
