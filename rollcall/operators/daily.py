@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.clock import diff_micros, hm, hms, hms_of_duration, micros_of_day, month_bounds, wall_text
-from rollcall.functions.periods import in_cohort
 from rollcall.operators.resolve import owners, student_days, taps_between
 from rollcall.policy import DEFAULT_POLICY, Policy, clock_seconds
 

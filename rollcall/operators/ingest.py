@@ -219,12 +219,13 @@ def parse_requests(requests: DataFrame, secret: str) -> DataFrame:
     'signature' or 'payload'), tap_ts (the wall-clock time, NULL unless accepted)."""
     valid = signature_matches("body", "signature", secret)
     text = F.try_validate_utf8(F.col("body").cast("string"))  # NULL unless the bytes are UTF-8
-    v = F.try_parse_json(text)
-    keys = F.json_object_keys(text)
+    # the parsed body and its keys are columns of their own, so that each body is parsed once
+    df = requests.select("body", "signature", "received_at", valid.alias("_valid"), text.alias("_text"),
+                         F.try_parse_json(text).alias("_v"), F.json_object_keys(text).alias("_keys"))
+    v = F.col("_v")
     whole = F.when(F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)), F.try_variant_get(v, "$", "map<string,variant>"))
-    m = F.when(v.isNull(), _with_repeated_keys(text, keys)).otherwise(whole)
-    df = requests.select("body", "signature", "received_at", valid.alias("_valid"), m.alias("_m"),
-                         keys.alias("_keys")).withColumn("_obj", F.col("_m").isNotNull())
+    m = F.when(v.isNull(), _with_repeated_keys(F.col("_text"), F.col("_keys"))).otherwise(whole)
+    df = df.withColumn("_m", m).withColumn("_obj", F.col("_m").isNotNull())
     types_ok = F.lit(True)
     fields = {}
     for name in BODY_FIELDS:

@@ -419,31 +419,19 @@ def double_tap_bursts(taps: DataFrame, window_seconds: int = 60) -> DataFrame:
     same uid (by time, then tap_id) was on the same reader at most ``window_seconds`` (up to an hour) earlier.
 
     The order is evaluated per uid and hour, so a card with a large share of all taps is split by
-    hour; the one pair that can cross into the next hour is checked by joining each hour's first
-    tap with the same uid's last tap of the hour before."""
+    hour.  Taps near the end of an hour are also shown to the next one, as possible predecessors only."""
     if window_seconds > 3600:
         raise ValueError("taps of the hour before the last one are not looked at")
-    limit = F.lit(window_seconds * 1_000_000)
+    limit, at = window_seconds * 1_000_000, micros_of_day("tap_ts")
     hour = F.datediff(F.to_date("tap_ts"), F.lit(dt.date(1970, 1, 1))) * 24 + F.hour("tap_ts")
-    t = taps.select("uid", "device_id", "tap_id", "tap_ts", hour.alias("hour"))
+    shown = F.when(at % 3_600_000_000 >= 3_600_000_000 - limit, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    t = taps.select("uid", "device_id", "tap_id", "tap_ts", hour.alias("hour"), F.explode(shown).alias("later")).withColumn("hour", F.col("hour") + F.col("later"))
     w = Window.partitionBy("uid", "hour").orderBy("tap_ts", "tap_id")
-    flagged = (t.withColumn("prev_ts", F.lag("tap_ts").over(w)).withColumn("prev_dev", F.lag("device_id").over(w))
-               .withColumn("rep", (F.col("prev_dev") == F.col("device_id"))
-                           & (diff_micros("prev_ts", "tap_ts") <= limit)))
-    order_key = F.struct("tap_ts", "tap_id")
-    per_hour = flagged.groupBy("uid", "hour").agg(
-        F.count(F.lit(1)).alias("taps"), F.count_if("rep").alias("inner_repeats"),
-        F.min_by(F.struct("tap_ts", "device_id"), order_key).alias("first"),
-        F.max_by(F.struct("tap_ts", "device_id"), order_key).alias("last"),
-    )
-    before = per_hour.select("uid", (F.col("hour") + 1).alias("hour"), F.col("last").alias("prev_last"))
-    joined = per_hour.join(before, ["uid", "hour"], "left")
-    cross = F.coalesce(
-        (F.col("prev_last.device_id") == F.col("first.device_id"))
-        & (diff_micros(F.col("prev_last.tap_ts"), F.col("first.tap_ts")) <= limit), F.lit(False))
+    before = F.lag(F.struct("tap_ts", "device_id")).over(w)
+    repeat = (F.col("before.device_id") == F.col("device_id")) & (diff_micros("before.tap_ts", "tap_ts") <= limit)
     return (
-        joined.groupBy("uid", F.to_date("first.tap_ts").alias("day"))
-        .agg(F.sum("taps").alias("taps"), F.sum(F.col("inner_repeats") + F.when(cross, 1).otherwise(0)).alias("repeats"))
+        t.withColumn("before", before).filter("later = 0").groupBy("uid", F.to_date("tap_ts").alias("day"))
+        .agg(F.count(F.lit(1)).alias("taps"), F.count_if(repeat).alias("repeats"))
         .filter(F.col("repeats") > 0)
     )
 

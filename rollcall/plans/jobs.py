@@ -26,7 +26,7 @@ from rollcall.operators import daily, exports, forms, grid, ingest, merges, noti
 from rollcall.plans import changes
 from rollcall.plans.changes import Draft
 from rollcall.plans.store import TableStore
-from rollcall.sources.tables import SCHEMAS, read_table
+from rollcall.sources.tables import SCHEMAS
 
 INGEST_STEPS = frozenset({"cards", "taps", "devices", "quarantine"})
 EXPORT_CONF = "rollcall.export.dir"
@@ -373,7 +373,7 @@ def assign_cards_job(store: TableStore, changed_at: dt.datetime) -> DataFrame:
             # all forms so far move the cards as they were before the first one, so late forms fall into place
             draft.write("cards", forms.card_moves(draft.before_forms("cards"), updates, new, ts))
             draft.write("card_owners_nis", new.select("student_id", "nis").unionByName(students.select("student_id", "nis")))
-            draft.append("applied_card_moves", _unapplied(store, submitted, draft.state, "card_moves").select("seq"))
+            draft.state = _mark_applied(store, draft.state, "card_moves", _unapplied(store, submitted, draft.state, "card_moves"))
             draft.publish()
         owners = store.table("card_owners_nis")
     return store.table("cards").join(owners.select("student_id", "nis"), "student_id", "left").select(
