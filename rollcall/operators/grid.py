@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.clock import hm, month_bounds
-from rollcall.operators.daily import in_cohort, in_default_cohort
+from rollcall.functions.periods import in_cohort
+from rollcall.operators.daily import in_default_cohort
 from rollcall.operators.resolve import arrivals, taps_between
 from rollcall.policy import DEFAULT_POLICY, Policy
 
