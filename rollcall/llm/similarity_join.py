@@ -13,8 +13,9 @@ for a similarity s, where a text of n n-grams shares at least s * n of them with
   to a group; the texts then hold the same n-grams in one group, whose combination is a key.
 - Where links are counted, all texts of one combination are compared, in blocks of bounded size.
 - Where only the components are asked for, each text of a combination is first compared with one text
-  only; what is still in different components afterwards is compared in full, so a large group of near
-  copies costs a comparison per member, not per pair.
+  only; what is still in different components afterwards is compared in full, but for pairs whose rare
+  n-grams, of which they have none in common, rule them out.  A large group of near copies so costs a
+  comparison per member, not per pair.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ from .words import SPACED, hashed_runs, hashed_words, mix, text_slices
 
 #: Share of the hash space whose n-grams serve as single keys, and the texts from which one is frequent.
 SINGLE_SHARE, FREQUENT = 0.3, 8
+#: Single keys that a task looks through together for frequent ones.
+KEYS_AT_ONCE = 1 << 20
 #: Groups beyond those that partners can differ in, as a share of these, because some groups stay empty.
 SPARE = 0.08
 #: Texts of one combination that a task compares with the others at once, about.
@@ -119,32 +122,60 @@ def _with_sets(docs: DataFrame, id_col: str, text_col: str, size: int, whole: bo
 
 
 def _single_keys(sets: DataFrame) -> DataFrame:
-    """One row per single key and set; copies within a task are dropped before the shuffle."""
+    """One row per single key and set; copies within a task are dropped before the shuffle.  Of a key that is
+    frequent within ``KEYS_AT_ONCE`` keys, only so many rows go out that its receiver knows it as frequent.
+    How many such keys a set has besides is one row, with that number below zero as ``n``."""
+
+    def sent(key: np.ndarray, held: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        order = np.argsort(key, kind="stable")
+        key, held, n = key[order], held[order], n[order]
+        starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+        needed = np.arange(len(key)) - np.repeat(starts, np.diff(np.r_[starts, len(key)])) < FREQUENT
+        often, times = np.unique(held[~needed], return_counts=True)
+        columns = (key[needed], often), (held[needed], often), (n[needed], -times.astype(np.int32))
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns], ["key", "set_key", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
+        waiting, keys = [], 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                rows = [(k, n, h) for k, n, h in zip(*(c.to_pylist() for c in part.columns), strict=True)
-                        if not (k in seen or seen.add(k))]
-                lengths = [len(h) // 8 for _, _, h in rows]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.frombuffer(b"".join(h for _, _, h in rows), np.int64)),
-                     pa.array(np.repeat(np.array([k for k, _, _ in rows], np.int64), lengths)),
-                     pa.array(np.repeat(np.array([n for _, n, _ in rows], np.int32), lengths))], ["key", "set_key", "n"])
+            for k, n, h in zip(*batch.columns, strict=True):
+                k = k.as_py()
+                if k not in seen and len(h.as_buffer()):
+                    seen.add(k)
+                    own = np.frombuffer(h.as_buffer(), np.int64)
+                    waiting.append((own.copy(), k, n.as_py()))
+                    keys += len(own)
+                if keys >= KEYS_AT_ONCE:
+                    yield sent(*_spread(waiting))
+                    waiting, keys = [], 0
+        if keys:
+            yield sent(*_spread(waiting))
 
     return sets.select("set_key", "n", "hashes").mapInArrow(run, "key long, set_key long, n int")
 
 
+def _spread(sets: list[tuple[np.ndarray, int, int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys of all sets, with the set and its size beside each."""
+    keys, held, n = zip(*sets, strict=True)
+    lengths = [len(k) for k in keys]
+    return np.concatenate(keys), np.repeat(np.array(held, np.int64), lengths), np.repeat(np.array(n, np.int32), lengths)
+
+
 def _rare_pairs(keys: DataFrame, s: Fraction) -> DataFrame:
-    """``a, b, shared``: sets that share rare keys and how many; with ``b`` null, a set's frequent keys."""
+    """``a, b, shared``: sets that share rare keys and how many; with ``b`` null, a set's frequent keys.  Copies
+    of a set in several tasks can raise that number, which only leaves more sets to the later steps."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = [[c.to_numpy() for c in batch.columns] for batch in batches]
+        columns = [[c.to_numpy() for c in batch.columns] for batch in batches if batch.num_rows]
         if not columns:
             return
         key, held, n = (np.concatenate(c) for c in zip(*columns, strict=True))
+        counted = n < 0
+        yield frequent(held[counted], -n[counted].astype(np.int64))
+        key, held, n = key[~counted], held[~counted], n[~counted]
+        if not len(key):
+            return
         order = np.lexsort((held, key))
         key, held, n = key[order], held[order], n[order]
         new = np.r_[True, (key[1:] != key[:-1]) | (held[1:] != held[:-1])]
@@ -158,9 +189,11 @@ def _rare_pairs(keys: DataFrame, s: Fraction) -> DataFrame:
             at = at[np.minimum(x, y) * s.denominator >= np.maximum(x, y) * s.numerator]
             found.append(np.stack([held[at], held[at + apart]]))
         pairs, shared = np.unique(np.concatenate(found, axis=1), axis=1, return_counts=True)
-        often, times = np.unique(held[size >= FREQUENT], return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1]), pa.array(shared)], ["a", "b", "shared"])
-        yield pa.RecordBatch.from_arrays([pa.array(often), pa.nulls(len(often), pa.int64()), pa.array(times)], ["a", "b", "shared"])
+        yield frequent(*np.unique(held[size >= FREQUENT], return_counts=True))
+
+    def frequent(held: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(held), pa.nulls(len(held), pa.int64()), pa.array(times)], ["a", "b", "shared"])
 
     return keys.repartition("key").mapInArrow(run, "a long, b long, shared long").groupBy("a", "b").agg(F.sum("shared").alias("shared"))
 
@@ -227,10 +260,10 @@ def _by_single_keys(sets: DataFrame, nodes: DataFrame, s: Fraction, tables: Shar
     shared = tables.keep(_rare_pairs(_single_keys(sets), s))
     often = shared.filter("b is null").select(F.col("a").alias("set_key"), F.col("shared").alias("often"))
     nodes = tables.keep(nodes.join(often, "set_key", "left").withColumn(
-        "rare", F.col("single") - F.coalesce("often", F.lit(0))).drop("single", "often"))
+        "rare", F.greatest(F.lit(0), F.col("single") - F.coalesce("often", F.lit(0)))).drop("single", "often"))
     lacking = F.col("n") - F.ceil(F.col("n") * s.numerator / s.denominator)
     poor = nodes.filter((F.col("n") > 1) & (F.col("rare") <= lacking)).select(
-        "set_key", "n", (F.col("rare") * (s.numerator + s.denominator) <= F.col("n") * (s.denominator - s.numerator)).alias("small"))
+        "set_key", "n", "rare", (F.col("rare") * (s.numerator + s.denominator) <= F.col("n") * (s.denominator - s.numerator)).alias("small"))
 
     # A pair lacks at most (1 - s) / (1 + s) of both sizes; more rare keys on one side only rule it out.
     a, b = (nodes.select(F.col("set_key").alias(x), F.col("n").alias(f"n_{x}"), F.col("rare").alias(f"rare_{x}")) for x in "ab")
@@ -262,9 +295,13 @@ def _components(links: DataFrame, combinations: DataFrame, known: DataFrame, s:
     placed = _placed(combinations, component)
     apart = placed.join(placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.bool_or("small").alias("any"))
                         .filter("low < high and any").select("key"), "key")
+    apart = apart.withColumn("common", (F.col("n") - F.col("rare")) * (s.numerator + s.denominator))
     x, y = apart.filter("small").alias("x"), apart.alias("y")
+    # Pairs that share a rare key were compared before, so the others have none of their rare keys in common.
+    overlap = (F.col("x.n") + F.col("y.n")) * s.numerator
     across = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component")) & (F.col("x.n") <= F.col("y.n"))
-                    & (F.col("x.n") * s.denominator >= F.col("y.n") * s.numerator)).select(
+                    & (F.col("x.n") * s.denominator >= F.col("y.n") * s.numerator)
+                    & (F.col("x.common") >= overlap) & (F.col("y.common") >= overlap)).select(
         F.least("x.set_key", "y.set_key").alias("a"), F.greatest("x.set_key", "y.set_key").alias("b")).distinct()
     late = tables.keep(_verified(across, known, s))
     if not late.isEmpty():
