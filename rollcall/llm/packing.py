@@ -11,6 +11,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .tables import SharedTables
+from .token_counts import count_tokens
+
 #: Lengths are rounded up to 1/64 of their size, so the histogram has at most 64 bars per doubling.
 FINENESS = 64
 
@@ -60,3 +63,10 @@ def pack(docs: DataFrame, length: Column, id_col: str = "doc_id", buckets: int =
     return placed.withColumn("_number", number).select(
         F.col("_id").alias(id_col), F.col("_length").alias("length"), F.col("_boundary").alias("boundary"),
         F.concat_ws("-", "_boundary", "_share", F.floor(F.col("_number") / held)).alias("batch"), (F.col("_number") % held).cast("int").alias("slot"))
+
+
+def pack_tokens(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``pack`` by the tokens of the vocabulary file ``tokenizer``, with one more for each document's end.  The
+    texts are tokenized once; null and empty ones are only an end."""
+    counted = SharedTables(docs.sparkSession).keep(count_tokens(docs, tokenizer, id_col=id_col, text_col=text_col).select(id_col, "n_tokens"))
+    return pack(counted, F.col("n_tokens") + 1, id_col)

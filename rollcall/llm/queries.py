@@ -11,7 +11,7 @@ from .decontamination import contamination
 from .fingerprints import fingerprint_edits
 from .language import identify_language, language_profiles
 from .language_model import score_texts
-from .packing import pack
+from .packing import pack_tokens
 from .secret_scan import scan_secrets, span_report
 from .similarity_join import link_similar
 from .source_mix import mix_sources
@@ -26,9 +26,13 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _tokenizer() -> str:
+    return f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share most of their word 5-grams."""
-    return link_similar(_table(spark, folder, "documents"))
+    return link_similar(_table(spark, folder, "documents"), count_links=False)
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,19 +59,19 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def length_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Batches of documents for a byte-level model, whose tokens are UTF-8 bytes and an end."""
-    return pack(_table(spark, folder, "documents"), F.octet_length("text") + 1)
+    """Batches of documents within a budget of tokens, an end after each document included."""
+    return pack_tokens(_table(spark, folder, "documents"), _tokenizer())
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document, and whether it is longer than a context of 2,048."""
-    return count_tokens(_table(spark, folder, "documents"), f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    return count_tokens(_table(spark, folder, "documents"), _tokenizer())
 
 
 def document_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the token ids of all documents, reads them back and reports each document's place and checksum."""
     path = SharedTables(spark).path("token-ids")
-    write_token_files(_table(spark, folder, "documents"), path, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", end_id=2)
+    write_token_files(_table(spark, folder, "documents"), path, _tokenizer(), end_id=2)
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
