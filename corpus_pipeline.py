@@ -7,12 +7,13 @@ masked, and the rest is packed into batches.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rollcall.llm.decontamination import drop_contaminated
 from rollcall.llm.language import drop_unidentified, language_profiles
-from rollcall.llm.packing import pack
+from rollcall.llm.packing import pack_tokens
 from rollcall.llm.secret_scan import mask_secrets
 from rollcall.llm.similarity_join import keep_one_of_each_group
 from rollcall.llm.tables import SharedTables
@@ -39,8 +40,8 @@ def masked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The batch and slot of every document, for a byte-level model."""
-    return pack(docs, F.octet_length("text") + 1)
+    """The batch and slot of every document within a budget of tokens."""
+    return pack_tokens(docs, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
 
 
 STAGES = [
