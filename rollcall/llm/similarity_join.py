@@ -36,6 +36,8 @@ from .words import SPACED, hashed_runs, hashed_words, mix, text_slices
 SINGLE_SHARE, FREQUENT = 0.3, 8
 #: Single keys that a task looks through together for frequent ones.
 KEYS_AT_ONCE = 1 << 20
+#: Keys of a text by which its pairs are kept from meeting more than once.
+LEAST_KEYS = 16
 #: Groups beyond those that partners can differ in, as a share of these, because some groups stay empty.
 SPARE = 0.08
 #: Texts of one combination that a task compares with the others at once, about.
@@ -295,13 +297,17 @@ def _components(links: DataFrame, combinations: DataFrame, known: DataFrame, s:
     placed = _placed(combinations, component)
     apart = placed.join(placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.bool_or("small").alias("any"))
                         .filter("low < high and any").select("key"), "key")
-    apart = apart.withColumn("common", (F.col("n") - F.col("rare")) * (s.numerator + s.denominator))
+    apart = tables.keep(apart.withColumn("common", (F.col("n") - F.col("rare")) * (s.numerator + s.denominator)))
+    # Most pairs meet in many keys; where their least keys show that, they are paired in the least of these only.
+    least = apart.groupBy("set_key").agg(F.slice(F.sort_array(F.collect_list("key")), 1, LEAST_KEYS).alias("least"))
+    apart = apart.join(least, "set_key")
     x, y = apart.filter("small").alias("x"), apart.alias("y")
     # Pairs that share a rare key were compared before, so the others have none of their rare keys in common.
     overlap = (F.col("x.n") + F.col("y.n")) * s.numerator
     across = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component")) & (F.col("x.n") <= F.col("y.n"))
                     & (F.col("x.n") * s.denominator >= F.col("y.n") * s.numerator)
-                    & (F.col("x.common") >= overlap) & (F.col("y.common") >= overlap)).select(
+                    & (F.col("x.common") >= overlap) & (F.col("y.common") >= overlap)
+                    & F.coalesce(F.array_min(F.array_intersect("x.least", "y.least")) == F.col("x.key"), F.lit(True))).select(
         F.least("x.set_key", "y.set_key").alias("a"), F.greatest("x.set_key", "y.set_key").alias("b")).distinct()
     late = tables.keep(_verified(across, known, s))
     if not late.isEmpty():
