@@ -34,8 +34,10 @@ from .words import SPACED, hashed_runs, hashed_words, mix, text_slices
 
 #: Share of the hash space whose n-grams serve as single keys, and the texts from which one is frequent.
 SINGLE_SHARE, FREQUENT = 0.3, 8
+#: Bytes of text that a task turns into n-grams at once, about.
+TEXT_AT_ONCE = 2 << 20
 #: Single keys that a task looks through together for frequent ones.
-KEYS_AT_ONCE = 1 << 20
+KEYS_AT_ONCE = 1 << 18
 #: Keys of a text by which its pairs are kept from meeting more than once.
 LEAST_KEYS = 16
 #: Groups beyond those that partners can differ in, as a share of these, because some groups stay empty.
@@ -109,7 +111,7 @@ def _with_sets(docs: DataFrame, id_col: str, text_col: str, size: int, whole: bo
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bound = np.uint64(int(SINGLE_SHARE * 2**64))
-        for batch, texts in text_slices(batches, "text"):
+        for batch, texts in text_slices(batches, "text", TEXT_AT_ONCE):
             keys, counts, hashes = [], [], []
             for ngrams in ngram_sets(texts, size):
                 keys.append(set_key(ngrams))

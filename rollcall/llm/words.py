@@ -96,15 +96,15 @@ def hashed_runs(words: np.ndarray, length: int) -> np.ndarray:
     return mix(out)
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, list[bytes | None]]]:
-    """The batches cut so that each holds about ``SLICE_BYTES`` of text, or one longer text, each
+def text_slices(batches: Iterator[pa.RecordBatch], column: str, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes | None]]]:
+    """The batches cut so that each holds about ``slice_bytes`` of text, or one longer text, each
     with the UTF-8 bytes of its texts."""
     for batch in batches:
         texts = batch.column(batch.schema.get_field_index(column)).cast(pa.large_binary()).to_pylist()
         start = size = 0
         for i, text in enumerate(texts):
             size += len(text or b"")
-            if size >= SLICE_BYTES or i == len(texts) - 1:
+            if size >= slice_bytes or i == len(texts) - 1:
                 yield batch.slice(start, i + 1 - start), texts[start:i + 1]
                 start, size = i + 1, 0
 
