@@ -87,3 +87,18 @@ def test_tap_history_partitions(spark, sf001):
     want = {r.d: (r.n, r.lo, r.hi) for r in taps.groupBy(F.to_date("tap_ts").alias("d")).agg(
         F.count(F.lit(1)).alias("n"), F.min("tap_id").alias("lo"), F.max("tap_id").alias("hi")).collect()}
     assert out == want
+
+
+def test_meetings_of_pairs_are_spread_by_their_number(spark, monkeypatch):
+    from rollcall.operators import encounters
+
+    # made-up taps: students 1 to 6 within a few seconds on three days, student 7 a minute later
+    taps = spark.sql("""SELECT 1L AS tap_id, concat('u', s) AS uid, 'd1' AS device_id,
+        CAST(concat('2024-01-0', d, ' 07:0', if(s = 7, 1, 0), ':0', s % 4) AS timestamp_ntz) AS tap_ts
+        FROM (SELECT explode(sequence(1, 7)) AS s), (SELECT explode(sequence(1, 3)) AS d)""")
+    cards = spark.sql("SELECT s AS card_id, concat('u', s) AS uid, s AS student_id FROM (SELECT explode(sequence(1L, 7L)) AS s)")
+    students = spark.sql("SELECT s AS student_id, 'n' AS name, 1L AS class_id, 1L AS major_id FROM (SELECT explode(sequence(1L, 7L)) AS s)")
+    monkeypatch.setattr(encounters, "MEETINGS_PER_TASK", 5)
+    found = encounters.proxy_tap_pairs(taps, cards, students)
+    assert found.rdd.getNumPartitions() == 23
+    assert sorted((r.student_a, r.student_b, r.days) for r in found.collect()) == [(a, b, 3) for a in range(1, 7) for b in range(a + 1, 7)]
