@@ -252,6 +252,12 @@ def first_sightings(parsed: DataFrame) -> DataFrame:
             .groupBy("uid").agg(F.min("received_at").alias("first_seen")))
 
 
+def unregistered(seen: DataFrame, cards: DataFrame) -> DataFrame:
+    """The sightings whose uid no card has.  Every batch of requests asks this, so the registry is sorted
+    where it is and not sent through the driver each time."""
+    return seen.join(cards.select("uid").hint("merge"), "uid", "left_anti")
+
+
 def register_cards(cards: DataFrame, parsed: DataFrame | None = None, sightings: DataFrame | None = None,
                    base_id=None) -> DataFrame:
     """The card registry plus one unowned card for every uid of an authentic, decodable
@@ -260,7 +266,7 @@ def register_cards(cards: DataFrame, parsed: DataFrame | None = None, sightings:
     New cards are created at the earliest receive time of their uid and numbered after
     the current highest card_id in that order."""
     seen = first_sightings(parsed) if sightings is None else sightings
-    new = seen.join(cards.select("uid"), "uid", "left_anti")
+    new = unregistered(seen, cards)
     new = assign_ids(new, "card_id", ["first_seen", "uid"], max_id(cards, "card_id") if base_id is None else base_id)
     new = new.select("card_id", "uid", F.lit(None).cast("long").alias("student_id"),
                      F.col("first_seen").alias("created_at"), F.col("first_seen").alias("updated_at"))

@@ -185,3 +185,14 @@ def test_forms_chain_of_number_moves(spark):
         7: "updated"}
     assert {r.card_id: r.student_id for r in new_cards.collect()} == {100: None, 101: 2}
     assert sorted(r.nis for r in table.collect()) == ["N1", "N2", "N3", "N9"]
+
+
+def test_few_rows_are_numbered_in_one_range(spark, monkeypatch):
+    from rollcall.functions import ids
+
+    df = spark.createDataFrame([(k // 3,) for k in range(90)], "k int")
+    assert ids.in_ranges(df, ["k"]).rdd.getNumPartitions() == 1
+    monkeypatch.setattr(ids, "ROWS_PER_RANGE", 10)
+    assert ids.in_ranges(df, ["k"]).rdd.getNumPartitions() == 10
+    out = assign_ids(df, "new_id", ["k"], 5).orderBy("new_id").collect()
+    assert [(r.new_id, r.k) for r in out] == [(6 + k, k // 3) for k in range(90)]
