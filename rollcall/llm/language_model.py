@@ -9,12 +9,14 @@ the counts are summed in as many parts of the hash space, so both grow in number
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .words import SPACED, hashed_runs, hashed_words
+from .words import SPACED, hashed_runs, hashed_words, text_slices
 
 #: Bytes of text in a block, about.
 BLOCK_TEXT = 8 << 20
@@ -38,6 +40,18 @@ def _unpacked(data: bytes, count: int, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(8, -1).T).view(kind).ravel()
 
 
+def compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``id, taught, block, text`` with each text compressed, and its ``bytes``: texts are sent whole to their block."""
+    for batch, texts in text_slices(batches, "text"):
+        small = pa.array([pa.compress(t, "zstd", asbytes=True) if t else b"" for t in texts], pa.binary())
+        yield pa.RecordBatch.from_arrays([*batch.columns[:3], small, pa.array([len(t) for t in texts], pa.int64())], ["id", "taught", "block", "text", "bytes"])
+
+
+def restored(table: pa.Table) -> list[bytes]:
+    """The texts of ``compressed`` rows."""
+    return [pa.decompress(t, n, "zstd", asbytes=True) if n else b"" for t, n in zip(table["text"].to_pylist(), table["bytes"].to_pylist(), strict=True)]
+
+
 def _keys(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Keys of the words with an end after each text, of the pairs and of the triples that start at each
     word (0 where the text ends before), and offsets.  Only the keys of words are odd."""
@@ -52,7 +66,7 @@ def _keys(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 def _asked(table: pa.Table, parts: int) -> pa.Table:
     """What a block asks each part of the hash space: its keys there, and how often its training texts hold them."""
-    texts, taught = table["text"].cast(pa.large_binary()).to_pylist(), table["taught"].to_pylist()
+    texts, taught = restored(table), table["taught"].to_pylist()
     own, others = (np.concatenate(_keys([t for t, x in zip(texts, taught, strict=True) if x == kind])[:3]) for kind in (True, False))
     own, times = np.unique(own, return_counts=True)
     keys = np.unique(np.r_[own, others])
@@ -87,7 +101,7 @@ def _scored(table: pa.Table, answers: pa.Table) -> pa.Table:
     answers = answers.sort_by("part")
     counts = np.concatenate([_unpacked(x, n, np.int64) for x, n in zip(answers["counts"].to_pylist(), answers["size"].to_pylist(), strict=True)])
     distinct, total = (int(np.sum(answers[c].to_numpy())) for c in ("words", "tokens"))
-    *keys, offsets = _keys(table["text"].cast(pa.large_binary()).to_pylist())
+    *keys, offsets = _keys(restored(table))
     _, place = np.unique(np.concatenate(keys), return_inverse=True)
     word, pair, triple = counts[place].reshape(3, -1)
 
@@ -112,10 +126,11 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     parts = 1 + int(docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) // BLOCK_TEXT
-    rows = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.coalesce(training, F.lit(False)).alias("taught"),
-                       F.pmod(F.xxhash64(id_col, text), F.lit(parts)).cast("long").alias("block"))
+    kind = docs.schema[id_col].dataType.simpleString()
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(training, F.lit(False)).alias("taught"),
+                       F.pmod(F.xxhash64(id_col, text), F.lit(parts)).cast("long").alias("block"), text.alias("text")).mapInArrow(
+        compressed, f"id {kind}, taught boolean, block long, text binary, bytes long")
     asked = rows.groupBy("block").applyInArrow(lambda table: _asked(table, parts), "block long, part long, size long, keys binary, counts binary")
     answers = asked.groupBy("part").applyInArrow(_answered, "block long, part long, size long, counts binary, words long, tokens long")
-    kind = docs.schema[id_col].dataType.simpleString()
     return rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         _scored, f"id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double").withColumnRenamed("id", id_col)

@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,3 +39,11 @@ def test_sequences_of_rare_words_count(spark, monkeypatch):
         assert found[i].score == pytest.approx(sum(math.log10(chance(tuple(t[max(0, k - 2):k]), w)) for k, w in enumerate(t)))
         assert found[i].base_score == pytest.approx(sum(math.log10((seen[w,] + 0.5) / (total + 0.5 * (distinct + 1))) for w in t))
     assert found[taught].score > found[taught + 1].score + 1
+
+
+def test_texts_are_sent_compressed():
+    texts = ["the same few words again and again " * 40, "", "zwölf Boxkämpfer"]
+    batch = pa.RecordBatch.from_pydict({"id": [1, 2, 3], "taught": [True] * 3, "block": [0] * 3, "text": texts})
+    sent = pa.Table.from_batches(language_model.compressed(iter([batch])))
+    assert language_model.restored(sent) == [t.encode() for t in texts]
+    assert len(sent["text"][0].as_py()) < len(texts[0]) / 10
