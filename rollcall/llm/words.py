@@ -12,12 +12,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
 SLICE_BYTES = 8 << 20
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
+AS_WRITTEN = np.arange(256, dtype=np.uint8)
 
 #: Bytes of words that white space separates: all but space, tab, line breaks and form feeds.
 SPACED = np.ones(256, dtype=bool)
@@ -56,8 +58,9 @@ def _power_table(base: int, length: int) -> np.ndarray:
     return table
 
 
-def hashed_words(texts: list[bytes | None], word_bytes: np.ndarray, beginning: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of ``texts`` with A-Z lower-cased, and offsets: the words of text i are
+def hashed_words(texts: list[bytes | None], word_bytes: np.ndarray, beginning: int | None = None,
+                 letters: np.ndarray = LOWER) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of ``texts`` with A-Z lower-cased, unless ``letters`` is ``AS_WRITTEN``, and offsets: the words of text i are
     ``hashes[offsets[i]:offsets[i + 1]]``.  A null text has no words.  With ``beginning``, only that many
     bytes of each word count."""
     data = np.frombuffer(b"\n".join([t or b"" for t in texts]) + b"\n", dtype=np.uint8)
@@ -66,12 +69,12 @@ def hashed_words(texts: list[bytes | None], word_bytes: np.ndarray, beginning: i
     while at < len(data):
         stop = min(at + BLOCK_BYTES, len(data))
         while True:  # a block ends behind a separator; the last byte of all is one
-            gaps = np.flatnonzero(~word_bytes[LOWER[data[max(at, stop - BLOCK_BYTES):stop]]])
+            gaps = np.flatnonzero(~word_bytes[letters[data[max(at, stop - BLOCK_BYTES):stop]]])
             if len(gaps):
                 stop = max(at, stop - BLOCK_BYTES) + int(gaps[-1]) + 1
                 break
             stop = min(stop + BLOCK_BYTES, len(data))
-        block = LOWER[data[at:stop]]
+        block = letters[data[at:stop]]
         inside = np.zeros(len(block) + 1, dtype=bool)
         inside[1:] = word_bytes[block]
         edges = np.flatnonzero(inside[1:] != inside[:-1])
@@ -100,13 +103,13 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, slice_bytes: int
     """The batches cut so that each holds about ``slice_bytes`` of text, or one longer text, each
     with the UTF-8 bytes of its texts."""
     for batch in batches:
-        texts = batch.column(batch.schema.get_field_index(column)).cast(pa.large_binary()).to_pylist()
-        start = size = 0
-        for i, text in enumerate(texts):
-            size += len(text or b"")
-            if size >= slice_bytes or i == len(texts) - 1:
-                yield batch.slice(start, i + 1 - start), texts[start:i + 1]
-                start, size = i + 1, 0
+        at, start = batch.schema.get_field_index(column), 0
+        behind = np.cumsum(pc.fill_null(pc.binary_length(batch.column(at)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        while start < batch.num_rows:
+            before = behind[start - 1] if start else 0
+            part = batch.slice(start, int(np.searchsorted(behind, before + slice_bytes)) + 1 - start)
+            yield part, part.column(at).cast(pa.large_binary()).to_pylist()
+            start += part.num_rows
 
 
 class Tally:
