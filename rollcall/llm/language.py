@@ -121,8 +121,7 @@ def drop_unidentified(docs: DataFrame, profiles: dict[str, list[int]], text_col:
     guess = LanguageGuess(profiles)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(batch.schema.get_field_index(text_col))
-            yield batch.filter(pa.array([guess(text.as_py())[0] != UNKNOWN for text in texts], pa.bool_()))
+        for batch, texts in text_slices(batches, text_col):
+            yield batch.filter(pa.array([guess(text and text.decode())[0] != UNKNOWN for text in texts], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

@@ -101,7 +101,8 @@ def hashed_runs(words: np.ndarray, length: int) -> np.ndarray:
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes | None]]]:
     """The batches cut so that each holds about ``slice_bytes`` of text, or one longer text, each
-    with the UTF-8 bytes of its texts."""
+    with the UTF-8 bytes of its texts.  Behind the last one, memory that the batches took goes back to the
+    system, because the worker lives on."""
     for batch in batches:
         at, start = batch.schema.get_field_index(column), 0
         behind = np.cumsum(pc.fill_null(pc.binary_length(batch.column(at)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
@@ -110,6 +111,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, slice_bytes: int
             part = batch.slice(start, int(np.searchsorted(behind, before + slice_bytes)) + 1 - start)
             yield part, part.column(at).cast(pa.large_binary()).to_pylist()
             start += part.num_rows
+    pa.default_memory_pool().release_unused()
 
 
 class Tally:
