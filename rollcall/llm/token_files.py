@@ -8,21 +8,28 @@ are rows of Parquet files, which any store that Spark writes to can hold.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import cache
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .words import text_slices
+
 BLOCK_IDS = 1 << 16
 #: Ids from which a chunk is closed; a longer document is a chunk by itself.
 CHUNK_IDS = 1 << 18
 #: Words from which a worker begins to forget those it no longer meets.
 KEPT_WORDS = 300_000
+#: Bytes of texts that are encoded at once.
+TEXT_AT_ONCE = 4 << 20
 
 CHUNKS = "part int, first long, n_ids long, doc_ids array<long>, lengths array<long>, planes array<binary>"
 
@@ -31,50 +38,85 @@ class WordEncoder:
     """The tokenizers library with its results kept per word, for tokenizers that drop white space: there
     a text's ids are its words' ids in a row.  Ids are little-endian unsigned 32-bit numbers.
 
-    When enough words are kept, those not used again until the next time are forgotten."""
+    Where the tokenizer ignores case and keeps marks apart from letters, so do the words, which leaves far fewer
+    to learn.  When enough words are kept, those not used again until the next time are forgotten."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self._library, self._ids, self._before = Tokenizer.from_file(path), {}, {}
         self._model = self._library.model
-        a, b, stop, comma, plain = (self._library.encode(t, add_special_tokens=False).ids for t in ("a", "b", ".", ",", "plainly"))
-        if self._library.encode(" a \n b ", add_special_tokens=False).ids != a + b:
+        self._names = [i.to_bytes(4, "little") for i in range(max(self._library.get_vocab().values()) + 1)]
+        if self._encoded(" a \n b ") != self._encoded("a") + self._encoded("b"):
             raise ValueError("encoding by words needs a tokenizer that drops white space")
-        #: Whether a full stop or comma behind a letter is a token by itself, and whether letters a-z go to the model as they are.
-        self._cuts_marks = self._library.encode("a. b,", add_special_tokens=False).ids == a + stop + b + comma
-        self._plain_letters = [t.id for t in self._model.tokenize("plainly")] == plain
-
-    def _learn(self, words: list[bytes]) -> None:
-        marked = [w for w in words if w[-1:] in b".," and w[-2:-1].isalpha()] if self._cuts_marks else []
-        stems = ({*words, *(w[:-1] for w in marked), *(w[-1:] for w in marked)} - set(marked)).difference(self._ids)
-        plain = [w for w in stems if w.isalpha() and w.islower()] if self._plain_letters else []
-        for word in plain:
-            self._ids[word] = b"".join([t.id.to_bytes(4, "little") for t in self._model.tokenize(word.decode())])
-        others = list(stems.difference(plain))
+        added = [t.content for t in self._library.get_added_tokens_decoder().values()]
+        #: Latin letters that the tokenizer treats one by one, with the model's spelling of each.
+        self._spelling = {} if any(t.isalpha() for t in added) else self._find_letters()
+        self._letters = frozenset(map(chr, self._spelling))
+        self._ignores_case = all(self._spelling.get(ord(c)) == c.lower() for c in ascii_letters)
+        #: Marks that are apart from a letter before them, whatever follows.
+        marks = [c for c in punctuation if c != "'" and self._encoded(f"a{c} a{c}a a{c}{c}1") == self._encoded(f"a {c} a {c}a a {c}{c}1")]
+        self._marked = f"([{''.join(sorted(self._letters))}])([{re.escape(''.join(marks))}])" if self._letters and marks else None
+        #: Texts to be left as they are: with added tokens, or with accents that compose with small letters only.
+        self._fixed = "|".join([r"\p{M}", *map(re.escape, added)])
+
+    def _encoded(self, text: str) -> list[int]:
+        return self._library.encode(text, add_special_tokens=False).ids
+
+    def _find_letters(self) -> dict[int, str]:
+        normalizer, split, spelling = self._library.normalizer, self._library.pre_tokenizer, {}
+        for letter in filter(str.isalpha, map(chr, range(0x250))) if split else ():
+            alone, inside = ([piece for piece, _ in split.pre_tokenize_str(normalizer.normalize_str(t) if normalizer else t)]
+                             for t in (letter, f"a{letter}a"))
+            if inside == [f"a{''.join(alone)}a"] and self._encoded(f"a{letter}a") == [t.id for t in self._model.tokenize(inside[0])]:
+                spelling[ord(letter)] = "".join(alone)
+        return spelling
+
+    def _learn(self, words: list[str]) -> None:
+        others = []
+        for word in words:
+            if self._letters.issuperset(word):
+                found = self._model.tokenize(word if word.isascii() and word.islower() else word.translate(self._spelling))
+                self._ids[word] = b"".join([self._names[t.id] for t in found])
+            else:
+                others.append(word)
         for at in range(0, len(others), 200):
             self._encode_together(others[at:at + 200])
-        for word in marked:
-            self._ids[word] = self._ids[word[:-1]] + self._ids[word[-1:]]
 
-    def _encode_together(self, words: list[bytes]) -> None:
+    def _encode_together(self, words: list[str]) -> None:
         """Encodes the words as one text; each token belongs to the word that its first character is in."""
-        texts = [w.decode() for w in words]
-        found = self._library.encode(" ".join(texts), add_special_tokens=False)
-        behind = np.cumsum([len(t) + 1 for t in texts])
+        found = self._library.encode(" ".join(words), add_special_tokens=False)
+        behind = np.cumsum([len(w) + 1 for w in words])
         ends = (4 * np.searchsorted([start for start, _ in found.offsets], behind)).tolist()
         ids = np.array(found.ids, "<u4").tobytes()
         self._ids.update(zip(words, map(ids.__getitem__, map(slice, [0, *ends], ends)), strict=False))
 
+    def _find(self, words: list[str]) -> list[bytes]:
+        """The ids of each of the different words."""
+        found = list(map(self._ids.get, words))
+        missing = [w for w, ids in zip(words, found, strict=True) if ids is None]
+        kept = list(map(self._before.get, missing))
+        self._ids.update((w, ids) for w, ids in zip(missing, kept, strict=True) if ids is not None)
+        self._learn([w for w, ids in zip(missing, kept, strict=True) if ids is None])
+        return [self._ids[w] if ids is None else ids for w, ids in zip(words, found, strict=True)]
+
+    def _words(self, texts: list[bytes]) -> pa.LargeListArray:
+        whole = plain = pa.array(texts, pa.large_binary()).cast(pa.large_string())
+        if self._ignores_case:
+            plain = pc.ascii_lower(plain)
+        if self._marked:
+            plain = pc.replace_substring_regex(plain, self._marked, r"\1 \2")
+        return pc.ascii_split_whitespace(pc.if_else(pc.match_substring_regex(whole, self._fixed, ignore_case=True), whole, plain))
+
     def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each text.  A word is looked up once for all texts."""
         if len(self._ids) > KEPT_WORDS:
             self._ids, self._before = {}, self._ids
-        words = [text.split() for text in texts]
-        missing = set().union(*words).difference(self._ids)
-        new = list(missing.difference(self._before))
-        self._ids.update((w, self._before[w]) for w in missing.difference(new))
-        self._learn(new)
-        return [b"".join(map(self._ids.__getitem__, own)) for own in words]
+        split = self._words(texts)
+        words = split.flatten().dictionary_encode()
+        found = self._find(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        ids = pa.array(found, pa.large_binary()).take(words.indices)
+        return pc.binary_join(type(split).from_arrays(split.offsets, ids), pa.scalar(b"", ids.type)).to_pylist()
 
 
 @cache
@@ -111,17 +153,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
                 ("part", pa.int32()), ("first", pa.int64()), ("n_ids", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
                 ("lengths", pa.list_(pa.int64())), ("planes", pa.list_(pa.binary()))]))
 
-        for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                rows = batch.slice(at, 200)
-                texts = [x.as_buffer().to_pybytes() if x.is_valid else b"" for x in rows.column(1)]
-                for name, found in zip(rows.column(0).to_pylist(), encoder.encode(texts), strict=True):
-                    names.append(name)
-                    ids.append(found + end)
-                    size += len(found) + 4
-                    if size >= 4 * CHUNK_IDS:
-                        yield chunk()
-                        first, names, ids, size = first + size // 4, [], [], 0
+        for rows, texts in text_slices(batches, "text", TEXT_AT_ONCE):
+            for name, found in zip(rows.column(0).to_pylist(), encoder.encode([t or b"" for t in texts]), strict=True):
+                names.append(name)
+                ids.append(found + end)
+                size += len(found) + 4
+                if size >= 4 * CHUNK_IDS:
+                    yield chunk()
+                    first, names, ids, size = first + size // 4, [], [], 0
         if names:
             yield chunk()
 
